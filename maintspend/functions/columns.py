@@ -114,3 +114,13 @@ def not_cancelled(status: Column) -> Column:
 def day_start(value) -> Column:
     """Midnight of a date or timestamp literal, as a timestamp."""
     return F.to_timestamp(F.to_date(F.lit(value)))
+
+
+def round_half_up(value: Column, digits: int) -> Column:
+    """Round to ``digits`` decimals with halves going up, on the decimal value.
+
+    Spark's ``round`` on a double rounds its shortest decimal text, so a value
+    computed as 26.349999999999998 for 26.35 would go down; passing through a
+    nine-decimal DECIMAL first removes that binary noise.
+    """
+    return F.round(value.cast("decimal(38,9)"), digits).cast("double")

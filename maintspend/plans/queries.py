@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import datetime as dt
+
 from maintspend.operators import evolution as evo
+from maintspend.operators import leak, light
 from maintspend.operators import pricing
 from maintspend.operators.filters import ItemFilter
 from maintspend.operators.flatten import flatten_items as _flatten, flatten_rejects as _rejects
@@ -121,3 +124,158 @@ def kpi_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_report(spark: SparkSession, folder: str) -> DataFrame:
     return evo.kpi_report(evolution_month(spark, folder), evo.report_months(DEFAULT.as_of, 12))
+
+
+# --- traffic light -------------------------------------------------------------
+
+def _scored(items: DataFrame) -> DataFrame:
+    return light.light_scored(light.light_keys(items, pricing.ref_total(items)))
+
+
+def approval_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return light.approval_channel(load(spark, folder)[1])
+
+
+def light_keys(spark: SparkSession, folder: str) -> DataFrame:
+    items = load(spark, folder)[1]
+    return light.light_keys(items, pricing.ref_total(items))
+
+
+def light_scored(spark: SparkSession, folder: str) -> DataFrame:
+    return _scored(load(spark, folder)[1])
+
+
+def light_advice(spark: SparkSession, folder: str) -> DataFrame:
+    return light.light_advice(_scored(load(spark, folder)[1]))
+
+
+def light_page(spark: SparkSession, folder: str) -> DataFrame:
+    return light.light_page(_scored(load(spark, folder)[1]), page=2, size=DEFAULT.page_size)
+
+
+def light_by_color(spark: SparkSession, folder: str) -> DataFrame:
+    return light.light_by_color(_scored(load(spark, folder)[1]), ["RED"], 1, DEFAULT.page_size)
+
+
+def light_opportunities(spark: SparkSession, folder: str) -> DataFrame:
+    return light.light_opportunities(_scored(load(spark, folder)[1]), 1, DEFAULT.page_size)
+
+
+def light_key_count(spark: SparkSession, folder: str) -> DataFrame:
+    return light.light_key_count(_scored(load(spark, folder)[1]), DEFAULT.page_size)
+
+
+def light_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return light.light_summary(_scored(load(spark, folder)[1]))
+
+
+def light_summary_month(spark: SparkSession, folder: str) -> DataFrame:
+    items = load(spark, folder)[1]
+    return light.light_summary_month(items, pricing.ref_total(items), dt.datetime(2025, 11, 1))
+
+
+def light_trend(spark: SparkSession, folder: str) -> DataFrame:
+    items = load(spark, folder)[1]
+    return light.light_trend(items, pricing.ref_total(items), DEFAULT.as_of)
+
+
+def light_summary_page(spark: SparkSession, folder: str) -> DataFrame:
+    return light.light_summary_page(_scored(load(spark, folder)[1]), DEFAULT.page_size)
+
+
+def light_samples(spark: SparkSession, folder: str) -> DataFrame:
+    return light.light_samples(_scored(load(spark, folder)[1]))
+
+
+def light_share(spark: SparkSession, folder: str) -> DataFrame:
+    return light.light_share(light.light_summary(_scored(load(spark, folder)[1])))
+
+
+def drilldown_key(spark: SparkSession, folder: str) -> DataFrame:
+    return light.drilldown_key(load(spark, folder)[1], "Oil Filter", "OIL CHANGE")
+
+
+# --- leakage -----------------------------------------------------------------
+
+def _leak_flags(ex: Extracts, items: DataFrame, flt: ItemFilter = ItemFilter()) -> tuple[DataFrame, DataFrame]:
+    scope = leak.scope_rows(items, ex.leak_parts, flt)
+    return scope, leak.order_flags(scope, DEFAULT.leak_min_listed)
+
+
+def _recent_vehicles() -> ItemFilter:
+    """Last 30 days by day of tx_ts, both ends inclusive, vehicles only."""
+    start = days_before(DEFAULT.as_of, DEFAULT.recent_days)
+    return ItemFilter(date_from=start.strftime("%Y-%m-%d"), date_to=DEFAULT.as_of.strftime("%Y-%m-%d"),
+                      asset_type="VEHICLES")
+
+
+def leak_profile(spark: SparkSession, folder: str) -> DataFrame:
+    ex, items = load(spark, folder)
+    return leak.leak_profile(_leak_flags(ex, items)[1])
+
+
+def leak_orders(spark: SparkSession, folder: str) -> DataFrame:
+    ex, items = load(spark, folder)
+    return leak.leak_orders(_leak_flags(ex, items)[1])
+
+
+def leak_stats(spark: SparkSession, folder: str) -> DataFrame:
+    ex, items = load(spark, folder)
+    flt = ItemFilter(since=days_before(DEFAULT.as_of, DEFAULT.recent_days), asset_type="VEHICLES")
+    return leak.leak_stats(_leak_flags(ex, items, flt)[1])
+
+
+def leak_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    ex, items = load(spark, folder)
+    scope, flags = _leak_flags(ex, items, ItemFilter(asset_type="VEHICLES"))
+    return leak.leak_monthly(scope, flags, DEFAULT.as_of)
+
+
+def leak_top_merchant(spark: SparkSession, folder: str) -> DataFrame:
+    ex, items = load(spark, folder)
+    scope, flags = _leak_flags(ex, items, _recent_vehicles())
+    return leak.leak_top_entities(scope, flags, leak.merchant_entity())
+
+
+def leak_top_approver(spark: SparkSession, folder: str) -> DataFrame:
+    ex, items = load(spark, folder)
+    scope, flags = _leak_flags(ex, items, _recent_vehicles())
+    return leak.leak_top_entities(scope, flags, leak.approver_entity())
+
+
+def leak_items(spark: SparkSession, folder: str) -> DataFrame:
+    ex, items = load(spark, folder)
+    return leak.leak_items(items, _leak_flags(ex, items)[1])
+
+
+def leak_grouped(spark: SparkSession, folder: str) -> DataFrame:
+    ex, items = load(spark, folder)
+    return leak.leak_grouped(items, _leak_flags(ex, items)[1])
+
+
+def leak_master_detail(spark: SparkSession, folder: str) -> DataFrame:
+    ex, items = load(spark, folder)
+    flt = _recent_vehicles()
+    return leak.leak_master_detail(flt.apply(items), _leak_flags(ex, items, flt)[1])
+
+
+def leak_detail_group(spark: SparkSession, folder: str) -> DataFrame:
+    ex, items = load(spark, folder)
+    flags = _leak_flags(ex, items)[1]
+    return leak.leak_detail_group(items, flags, leak.top_leak_group(items, flags))
+
+
+def order_detail(spark: SparkSession, folder: str) -> DataFrame:
+    ex, items = load(spark, folder)
+    return leak.order_detail(items, leak.top_leak_order(_leak_flags(ex, items)[1]))
+
+
+def order_items(spark: SparkSession, folder: str) -> DataFrame:
+    ex, items = load(spark, folder)
+    return leak.order_items(items, leak.top_leak_order(_leak_flags(ex, items)[1]))
+
+
+def order_preventive_items(spark: SparkSession, folder: str) -> DataFrame:
+    ex, items = load(spark, folder)
+    return leak.order_preventive_items(items, leak.top_leak_order(_leak_flags(ex, items)[1]),
+                                       ex.leak_parts)
