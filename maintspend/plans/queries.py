@@ -8,18 +8,23 @@ the dashboard, the reports and the tests call.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import datetime as dt
-
+from maintspend.operators import catalog, leak, legacy, light, offenders, pricing, refsets, review
 from maintspend.operators import evolution as evo
-from maintspend.operators import leak, light
-from maintspend.operators import pricing
 from maintspend.operators.filters import ItemFilter
-from maintspend.operators.flatten import flatten_items as _flatten, flatten_rejects as _rejects
+from maintspend.operators.flatten import ITEM_COLUMNS
+from maintspend.operators.flatten import flatten_items as _flatten
+from maintspend.operators.flatten import flatten_rejects as _rejects
+from maintspend.plans import sync
 from maintspend.plans.instances import DEFAULT, days_before
-from maintspend.sources.extracts import Extracts, read_extracts
+from maintspend.plans.store import ItemStore
+from maintspend.session import checkpoint_dir
+from maintspend.sources.extracts import Extracts, as_of_extracts, read_extracts
 
 
 def load(spark: SparkSession, folder: str) -> tuple[Extracts, DataFrame]:
@@ -279,3 +284,200 @@ def order_preventive_items(spark: SparkSession, folder: str) -> DataFrame:
     ex, items = load(spark, folder)
     return leak.order_preventive_items(items, leak.top_leak_order(_leak_flags(ex, items)[1]),
                                        ex.leak_parts)
+
+
+# --- review, option lists, legacy views, rankings ------------------------------
+
+def _review(spark: SparkSession, folder: str, **filters) -> DataFrame:
+    return review.review_rows(load(spark, folder)[1], **filters)
+
+
+def review_options(spark: SparkSession, folder: str) -> DataFrame:
+    return review.review_options(_review(spark, folder))
+
+
+def review_count(spark: SparkSession, folder: str) -> DataFrame:
+    return review.review_count(_review(spark, folder, parts=["Oil Filter"]))
+
+
+def review_log_page(spark: SparkSession, folder: str) -> DataFrame:
+    return review.review_log_page(_review(spark, folder), 1, DEFAULT.review_page_size)
+
+
+def review_log_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    return review.review_log_page(_review(spark, folder), 1, DEFAULT.review_page_size,
+                                  reason="Manual review")
+
+
+def review_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    return review.review_reasons(_review(spark, folder))
+
+
+def message_log(spark: SparkSession, folder: str) -> DataFrame:
+    return review.message_log(load(spark, folder)[1])
+
+
+def opt_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.opt_customers(load(spark, folder)[1])
+
+
+def opt_months(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.opt_months(load(spark, folder)[1])
+
+
+def opt_parts(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.opt_parts(load(spark, folder)[1])
+
+
+def opt_labor(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.opt_labor(load(spark, folder)[1])
+
+
+def opt_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.opt_keys(load(spark, folder)[1])
+
+
+def opt_plans(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.opt_plans(sync.preventive_header(load(spark, folder)[1]))
+
+
+def value_range(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.value_range(load(spark, folder)[1])
+
+
+def tooltip_top(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.tooltip_top(load(spark, folder)[1])
+
+
+def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.date_bounds(catalog.opt_months(load(spark, folder)[1]))
+
+
+def legacy_auto_rate(spark: SparkSession, folder: str) -> DataFrame:
+    ex, items = load(spark, folder)
+    return legacy.legacy_auto_rate(items, sync.preventive_header(items), ex.auto_labor)
+
+
+def outside_auto_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    ex, items = load(spark, folder)
+    return legacy.outside_auto_monthly(items, ex.auto_labor)
+
+
+def drilldown_auto_manual(spark: SparkSession, folder: str) -> DataFrame:
+    ex, items = load(spark, folder)
+    return legacy.drilldown_auto_manual(items, ex.auto_labor, "Oil Filter", "OIL CHANGE")
+
+
+def ref_auto_labor(spark: SparkSession, folder: str) -> DataFrame:
+    return refsets.ref_auto_labor(read_extracts(spark, folder).auto_labor)
+
+
+def top_offenders_savings(spark: SparkSession, folder: str) -> DataFrame:
+    items = load(spark, folder)[1]
+    since = days_before(DEFAULT.as_of, DEFAULT.recent_days)
+    return offenders.top_offenders_savings(items, pricing.savings_per_item(items), since)
+
+
+def top_silent_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    return offenders.top_silent_merchants(load(spark, folder)[1],
+                                          days_before(DEFAULT.as_of, DEFAULT.silent_days))
+
+
+def top_silent_merchants_text(spark: SparkSession, folder: str) -> DataFrame:
+    return offenders.top_silent_merchants_text(load(spark, folder)[1],
+                                               days_before(DEFAULT.as_of, DEFAULT.silent_days))
+
+
+# --- sync ----------------------------------------------------------------------
+
+def fresh_store(spark: SparkSession) -> ItemStore:
+    """A new, empty store under the session's shared checkpoint folder."""
+    return ItemStore(spark, f"{checkpoint_dir(spark).rstrip('/')}/maintspend-store-{uuid.uuid4().hex}")
+
+
+def table_extent(spark: SparkSession, folder: str) -> DataFrame:
+    return sync.table_extent(load(spark, folder)[1])
+
+
+def load_window(spark: SparkSession, folder: str) -> DataFrame:
+    return sync.load_window(load(spark, folder)[1], "full", as_of=DEFAULT.as_of, days=DEFAULT.sync_days)
+
+
+def dedup_keep_last(spark: SparkSession, folder: str) -> DataFrame:
+    deliveries = _flatten(read_extracts(spark, folder), lineage=True, every_delivery=True)
+    return sync.dedup_keep_last(deliveries)
+
+
+def retention(spark: SparkSession, folder: str) -> DataFrame:
+    return sync.retention(load(spark, folder)[1], DEFAULT.as_of, DEFAULT.sync_days)
+
+
+def preventive_header(spark: SparkSession, folder: str) -> DataFrame:
+    return sync.preventive_header(load(spark, folder)[1])
+
+
+def allowlist_filter(spark: SparkSession, folder: str) -> DataFrame:
+    return sync.allowlist_filter(read_extracts(spark, folder))
+
+
+def odometer_parse(spark: SparkSession, folder: str) -> DataFrame:
+    return sync.odometer_parse(read_extracts(spark, folder))
+
+
+def sync_full_load(spark: SparkSession, folder: str) -> DataFrame:
+    return sync.sync_full_load(read_extracts(spark, folder), fresh_store(spark), DEFAULT.as_of,
+                               DEFAULT.sync_days)
+
+
+def sync_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    store = fresh_store(spark)
+    sync.sync_full_load(read_extracts(spark, folder), store, DEFAULT.as_of, DEFAULT.sync_days)
+    return store.read_table("sync_metadata")
+
+
+def _stored_then(spark: SparkSession, folder: str, days: int) -> tuple[Extracts, ItemStore]:
+    ex, store = read_extracts(spark, folder), fresh_store(spark)
+    sync.sync_full_load(ex, store, DEFAULT.previous_as_of, days)
+    return ex, store
+
+
+def sync_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    ex, store = _stored_then(spark, folder, DEFAULT.sync_days)
+    return sync.sync_incremental(ex, store, DEFAULT.as_of, DEFAULT.sync_days)
+
+
+def sync_command_line(spark: SparkSession, folder: str) -> DataFrame:
+    days = DEFAULT.command_line_days
+    ex, store = _stored_then(spark, folder, days)
+    return sync.sync_incremental(ex, store, DEFAULT.as_of, days)
+
+
+def sync_plan(spark: SparkSession, folder: str) -> DataFrame:
+    _, store = _stored_then(spark, folder, DEFAULT.sync_days)
+    return sync.plan_frame(spark, sync.plan_for(store.items(), DEFAULT.as_of, DEFAULT.sync_days))
+
+
+def freshness_check(spark: SparkSession, folder: str) -> DataFrame:
+    ex, store = _stored_then(spark, folder, DEFAULT.sync_days)
+    local = store.items().filter(F.col("kind") == "CORRECTIVE")
+    return sync.freshness_check(ex, local, DEFAULT.as_of, DEFAULT.freshness_days)
+
+
+def merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored = items as delivered before the previous sync date; the batch = every
+    order with an item delivery since then, as it is now."""
+    ex = read_extracts(spark, folder)
+    cutoff = DEFAULT.previous_as_of
+    base = _flatten(as_of_extracts(ex, cutoff, strict=True))
+    touched = ex.items.filter(F.col("extracted_at") >= F.lit(cutoff).cast("timestamp")) \
+        .select("service_sk").distinct()
+    staging = _flatten(ex, lineage=True).join(touched, "service_sk", "left_semi").select(*ITEM_COLUMNS)
+    store = fresh_store(spark)
+    store.replace_items(base)
+    return store.replace_items(sync.merge_orders(store.items(), store.stage("staging", staging)))
+
+
+def pricing_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    store = fresh_store(spark)
+    store.replace_items(load(spark, folder)[1])
+    return sync.pricing_rebuild(store)
