@@ -121,16 +121,19 @@ def order_context(orders: DataFrame, ex: Extracts) -> DataFrame:
     )
 
 
-def flatten_items(ex: Extracts, lineage: bool = False, every_delivery: bool = False) -> DataFrame:
+def flatten_items(ex: Extracts, lineage: bool = False, every_delivery: bool = False,
+                  keep_cancelled: bool = False) -> DataFrame:
     """One flat row per current item of an allow-listed customer's current order.
 
-    Items cancelled at item level are dropped. With ``every_delivery`` each item
-    delivery is flattened (against the current orders) instead of the newest
-    one only. With ``lineage`` the columns ``item_sk``, ``service_sk`` and
-    ``extracted_at`` are kept.
+    Items cancelled at item level are dropped, or with ``keep_cancelled`` kept
+    and marked in ``item_cancelled``. With ``every_delivery`` each item delivery
+    is flattened (against the current orders) instead of the newest one only.
+    With ``lineage`` the columns ``item_sk``, ``service_sk`` and ``extracted_at``
+    are kept.
     """
     items = ex.items.select(*_ITEM_FIELDS) if every_delivery else current_items(ex.items)
-    items = items.filter(F.col("cancellation_ts").isNull())
+    if not keep_cancelled:
+        items = items.filter(F.col("cancellation_ts").isNull())
     parts = ex.parts.select("part_sk", "part_name")
     labors = ex.labors.select("labor_sk", "labor_name")
     it = items.join(parts, "part_sk", "left").join(labors, "labor_sk", "left")
@@ -158,6 +161,8 @@ def flatten_items(ex: Extracts, lineage: bool = False, every_delivery: bool = Fa
     ]
     if lineage:
         cols += LINEAGE_COLUMNS
+    if keep_cancelled:
+        cols.append(F.col("cancellation_ts").isNotNull().alias("item_cancelled"))
     return flat.select(*cols)
 
 

@@ -26,11 +26,9 @@ from maintspend.functions.columns import (
 )
 from maintspend.operators.filters import NO_FILTER, ItemFilter
 from maintspend.operators.flatten import with_items
-from maintspend.operators.ranking import top_rows
+from maintspend.operators.ranking import newest_first, top_rows
 from maintspend.operators.refsets import bounded_broadcast
 
-NEWEST_FIRST = [F.col("tx_ts").desc_nulls_last(), F.col("order_id").asc_nulls_last(),
-                F.col("item_id").asc_nulls_last()]
 
 
 def scope_rows(items: DataFrame, leak_parts: DataFrame, flt: ItemFilter = NO_FILTER) -> DataFrame:
@@ -132,7 +130,7 @@ _ITEM_VIEW = ["order_id", "item_id", "customer_name", "merchant", "part", "labor
 def leak_items(items: DataFrame, flags: DataFrame, limit: int = 100) -> DataFrame:
     """Newest corrective items of leak orders."""
     rows = leak_corrective_rows(items, flags).select(*_ITEM_VIEW)
-    return top_rows(rows, NEWEST_FIRST, limit, "row_no")
+    return top_rows(rows, newest_first(), limit, "row_no")
 
 
 def leak_grouped(items: DataFrame, flags: DataFrame, top: int = 200) -> DataFrame:
@@ -200,7 +198,7 @@ def leak_detail_group(items: DataFrame, flags: DataFrame, group: DataFrame, limi
     """Newest valued corrective items of leak orders of one customer group."""
     rows = leak_corrective_rows(items, flags).join(group, "customer_group", "left_semi") \
         .filter(F.coalesce(F.col("approved"), F.lit(0.0)) > 0).select(*_ITEM_VIEW)
-    return top_rows(rows, NEWEST_FIRST, limit, "row_no")
+    return top_rows(rows, newest_first(), limit, "row_no")
 
 
 def top_leak_order(flags: DataFrame) -> DataFrame:

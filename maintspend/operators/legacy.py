@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from maintspend.functions.columns import CORRECTIVE, not_cancelled, safe_ratio
 from maintspend.operators.flatten import with_items
-from maintspend.operators.ranking import top_rows
+from maintspend.operators.ranking import newest_first, top_rows
 from maintspend.operators.refsets import with_auto_labor_flag
 
 
@@ -84,9 +84,7 @@ def drilldown_auto_manual(items: DataFrame, auto_labor: DataFrame, part: str, la
     shaped = with_auto_labor_flag(rows, auto_labor).select(
         "order_id", "item_id", "customer_name", "approved", "tx_ts", "log_message",
         F.when(F.col("_auto_labor"), F.lit("Automática")).otherwise(F.lit("Manual")).alias("approval"))
-    order = [F.col("tx_ts").desc_nulls_last(), F.col("order_id").asc_nulls_last(),
-             F.col("item_id").asc_nulls_last()]
-    return top_rows(shaped, order, limit, "row_no").drop("item_id")
+    return top_rows(shaped, newest_first(), limit, "row_no").drop("item_id")
 
 
 # DuckDB statement of the value outside the auto-approved labour types, used in tests.

@@ -59,3 +59,9 @@ def number_rows(df: DataFrame, order: Sequence[Column], position: str = "row_no"
         .join(F.broadcast(offsets), "_part")
         .select((F.coalesce(F.col("_before"), F.lit(0)) + local + 1).alias(position), *df.columns)
     )
+
+
+def newest_first() -> list[Column]:
+    """Log order: tx_ts descending (nulls last), then order_id and item_id."""
+    return [F.col("tx_ts").desc_nulls_last(), F.col("order_id").asc_nulls_last(),
+            F.col("item_id").asc_nulls_last()]

@@ -10,10 +10,8 @@ from pyspark.sql.window import Window
 
 from maintspend.functions.columns import CORRECTIVE, MANUAL_REASON, human_approver
 from maintspend.operators.flatten import with_items
-from maintspend.operators.ranking import page_rows, top_rows
+from maintspend.operators.ranking import newest_first, page_rows, top_rows
 
-NEWEST_FIRST = [F.col("tx_ts").desc_nulls_last(), F.col("order_id").asc_nulls_last(),
-                F.col("item_id").asc_nulls_last()]
 
 LOG_COLUMNS = ["order_id", "item_id", "customer_name", "part", "labor_type", "approver", "quoted",
                "approved", "tx_ts", "reason"]
@@ -55,13 +53,13 @@ def review_log_page(rows: DataFrame, page: int = 1, size: int = 15,
     logged = with_reason(rows)
     if reason is not None:
         logged = logged.filter(F.col("reason") == reason)
-    return page_rows(logged.select(*LOG_COLUMNS), NEWEST_FIRST, page, size)
+    return page_rows(logged.select(*LOG_COLUMNS), newest_first(), page, size)
 
 
 def review_reasons(rows: DataFrame, window: int = 500, keep: int = 20, width: int = 50) -> DataFrame:
     """Distinct non-blank reasons of the newest ``window`` log rows, in order of
     first appearance; labels cut to ``width`` characters."""
-    newest = top_rows(with_reason(rows).select(*LOG_COLUMNS), NEWEST_FIRST, window)
+    newest = top_rows(with_reason(rows).select(*LOG_COLUMNS), newest_first(), window)
     first = newest.filter(F.trim(F.col("reason")) != "").groupBy("reason") \
         .agg(F.min("position").alias("_first"))
     kept = first.orderBy("_first").limit(keep)
@@ -77,7 +75,7 @@ def message_log(items: DataFrame, limit: int = 100) -> DataFrame:
                         & (F.trim(F.col("log_message")) != "")).select(
         "order_id", "item_id", "customer_name", "part", "labor_type", "approved", "tx_ts",
         "log_message")
-    return top_rows(rows, NEWEST_FIRST, limit, "row_no")
+    return top_rows(rows, newest_first(), limit, "row_no")
 
 
 _REVIEW_ROWS_SQL = """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC wall-clock timestamps, AQE for runtime
@@ -36,14 +38,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and checkpoints there, so that work survives
-    the loss of an executor. The folder must be on storage that every node sees;
-    it is read from the session and never invented here.
+    the loss of an executor. On a cluster the folder must be on storage that
+    every node sees and is read from the session, never invented. Only a
+    single-machine session (``local`` master) without the setting gets a fresh
+    folder of its own.
     """
+    sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
+    if path:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(path)
+        return path
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(for example an object-store or HDFS path) before running this job"
         )
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="maintspend-"))
+    return sc.getCheckpointDir()
