@@ -20,7 +20,8 @@ from maintspend.operators.filters import ItemFilter
 from maintspend.operators.flatten import ITEM_COLUMNS
 from maintspend.operators.flatten import flatten_items as _flatten
 from maintspend.operators.flatten import flatten_rejects as _rejects
-from maintspend.plans import sync
+from maintspend.operators import export
+from maintspend.plans import reports, sync
 from maintspend.plans.instances import DEFAULT, days_before
 from maintspend.plans.store import ItemStore
 from maintspend.session import checkpoint_dir
@@ -481,3 +482,35 @@ def pricing_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     store = fresh_store(spark)
     store.replace_items(load(spark, folder)[1])
     return sync.pricing_rebuild(store)
+
+
+# --- exports, snapshots, scheduled jobs ------------------------------------------
+
+def export_wide(spark: SparkSession, folder: str) -> DataFrame:
+    return export.export_wide(load(spark, folder)[1])
+
+
+def export_selected(spark: SparkSession, folder: str) -> DataFrame:
+    requested, n = ["approved", "order_id", "tx_text", "bogus", "customer_name"], 500_000
+    wide = export.export_wide(load(spark, folder)[1], limit=min(n, export.MAX_EXPORT_ROWS))
+    return export.export_selected(wide, requested, n)
+
+
+def kpi_snapshot_append(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.kpi_snapshot_append(load(spark, folder)[1], fresh_store(spark), "dashboard",
+                                       DEFAULT.as_of)
+
+
+def snapshot_trend(spark: SparkSession, folder: str) -> DataFrame:
+    months = [dt.datetime(2025, m, 1) for m in range(1, 13)]
+    return reports.light_snapshot_trend(load(spark, folder)[1], months)
+
+
+def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    ex, store = _stored_then(spark, folder, DEFAULT.sync_days)
+    return reports.nightly_refresh(ex, store, DEFAULT)
+
+
+def monthly_report(spark: SparkSession, folder: str) -> DataFrame:
+    ex, items = load(spark, folder)
+    return reports.monthly_report(ex, items, DEFAULT)
