@@ -133,13 +133,21 @@ def merge_orders(stored: DataFrame, staging: DataFrame) -> DataFrame:
     """Replace every stored order that ``staging`` contains by its staged rows.
 
     Items missing from a staged order disappear; a null staged order id removes
-    nothing; stored rows with a null order id stay. Columns are matched by name:
+    nothing; stored rows with a null order id stay (once, if a staged row equals
+    them). Columns are matched by name:
     the result has the stored columns, then staging's new ones, with nulls where a
     side lacks a column. Applying the same staging twice gives the same table.
     """
     staged_ids = staging.filter(F.col("order_id").isNotNull()).select("order_id").distinct()
-    kept = stored.join(staged_ids, "order_id", "left_anti").select(*stored.columns)
-    return kept.unionByName(staging, allowMissingColumns=True)
+    kept = stored.filter(F.col("order_id").isNotNull()) \
+        .join(staged_ids, "order_id", "left_anti").select(*stored.columns)
+    # Rows without an order id cannot be matched to an order: they stay, except
+    # that a stored row equal to a staged one counts once, so that merging the
+    # same batch again changes nothing.
+    staged_null = staging.filter(F.col("order_id").isNull()) \
+        .unionByName(stored.limit(0), allowMissingColumns=True).select(*stored.columns)
+    kept_null = stored.filter(F.col("order_id").isNull()).exceptAll(staged_null)
+    return kept.unionByName(kept_null).unionByName(staging, allowMissingColumns=True)
 
 
 def retention(items: DataFrame, as_of: dt.datetime, days: int) -> DataFrame:
