@@ -78,10 +78,10 @@ def last_approval_step(history: DataFrame) -> DataFrame:
 
 def order_context(orders: DataFrame, ex: Extracts) -> DataFrame:
     """Current orders of allow-listed customers with every order-level attribute."""
-    customers = ex.customers.join(
-        active_customer_codes(ex.allowlist), "customer_code", "left_semi"
-    ).select("customer_sk", "customer_code", F.col("short_name").alias("customer_short"),
-             "group_code")
+    # A semi join needs no distinct list: repeated allow-list rows match once.
+    active = ex.allowlist.filter(F.col("active")).select("customer_code")
+    customers = ex.customers.join(active, "customer_code", "left_semi").select(
+        "customer_sk", "customer_code", F.col("short_name").alias("customer_short"), "group_code")
     workshops = ex.workshops.select(
         "merchant_sk", F.col("short_name").alias("ws_short"), "corporate_name",
         F.col("state_code").alias("ws_state"),

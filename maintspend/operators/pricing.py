@@ -109,6 +109,10 @@ def with_savings(items: DataFrame, labor_bench: DataFrame, part_bench: DataFrame
     sav_labor = max(0, median_labor − labor_value), sav_part likewise,
     sav_total = max(0, quoted − approved) + sav_labor + sav_part.
     """
+    # The benchmark tables are small in practice, but computed inline their size is
+    # only known at run time: AQE turns these joins into broadcast joins from the
+    # runtime statistics. Benchmarks read back from storage are broadcast by the
+    # planner's file-size check.
     lab = _unique_on_blank_key(labor_bench, LABOR_KEYS, "median_labor")
     prt = _unique_on_blank_key(part_bench, PART_KEYS, "median_part")
     eligible = (F.col("status") == APPROVED) & (
