@@ -38,8 +38,9 @@ def nightly_refresh(ex: Extracts, store: ItemStore, p: RunParams = DEFAULT) -> D
     store.write_table("light_summary", light.light_summary(scored))
     store.write_table("evolution_month", evo.evolution(items, "month", p.as_of, labor_bench=labor,
                                                        part_bench=part))
-    recent = ItemFilter(since=days_before(p.as_of, p.recent_days), asset_type="VEHICLES")
-    scope = leak.scope_rows(items, ex.leak_parts, recent)
+    since = days_before(p.as_of, p.recent_days)
+    recent_items = store.items(start=since)          # only the newest month partitions
+    scope = leak.scope_rows(recent_items, ex.leak_parts, ItemFilter(asset_type="VEHICLES"))
     store.write_table("leak_stats", leak.leak_stats(leak.order_flags(scope, p.leak_min_listed)))
     vehicles = leak.scope_rows(items, ex.leak_parts, ItemFilter(asset_type="VEHICLES"))
     store.write_table("leak_monthly", leak.leak_monthly(

@@ -10,6 +10,7 @@ replaced whole on every sync.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 
@@ -59,11 +60,22 @@ class ItemStore:
     def has_items(self) -> bool:
         return self.current_version() is not None
 
-    def items(self) -> DataFrame:
+    def items(self, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
+        """The current item table; with ``start`` / ``end`` only rows with
+        start <= tx_ts < end, read from the matching month partitions only (the
+        month bounds are added as partition filters, which Catalyst cannot derive
+        from the tx_ts range by itself)."""
         version = self.current_version()
         if version is None:
             return self.spark.createDataFrame([], ITEM_SCHEMA)
         stored = self.spark.read.schema(_STORED_SCHEMA).parquet(self.path(f"items/{version}"))
+        month, tx = F.col("tx_month"), F.col("tx_ts")
+        if start is not None:
+            stored = stored.filter((month >= start.strftime("%Y-%m"))
+                                   & (tx >= F.lit(start).cast("timestamp")))
+        if end is not None:
+            stored = stored.filter((month <= end.strftime("%Y-%m"))
+                                   & (tx < F.lit(end).cast("timestamp")))
         return stored.select(*ITEM_COLUMNS)
 
     def replace_items(self, rows: DataFrame) -> DataFrame:
