@@ -301,3 +301,4 @@ EVOLUTION_FORTNIGHT_SQL = _evolution_sql(
     "TIMESTAMP '2024-01-01', tx_ts) / (14 * 86400000000.0)) AS INTEGER))")
 EVOLUTION_30D_WEEK_SQL = _evolution_sql(
     "date_trunc('week', tx_ts)", "AND tx_ts >= TIMESTAMP '2025-12-02 00:00:00'")
+

@@ -296,3 +296,25 @@ SELECT CASE WHEN merchant IS NULL OR merchant = '' THEN 'Não Informado' ELSE me
              / count(DISTINCT order_id), 1) AS leak_pct
 FROM pr GROUP BY 1 HAVING count(DISTINCT CASE WHEN is_leak THEN order_id END) > 0
 ORDER BY leak_orders DESC, entity LIMIT 5""")
+
+
+def leak_by_region(scope: DataFrame, flags: DataFrame) -> DataFrame:
+    """Per region and asset family of the profile orders' rows: profile orders, leak
+    orders and leak percentage (2 decimals)."""
+    rows = _profile_rows(scope, flags).select("region_code", "asset_family", "order_id", "is_leak")
+    per = rows.groupBy("region_code", "asset_family", "order_id").agg(F.max("is_leak").alias("is_leak"))
+    agg = per.groupBy("region_code", "asset_family").agg(
+        F.count(F.lit(1)).alias("profile_orders"), F.count_if("is_leak").alias("leak_orders"))
+    return agg.withColumn("leak_pct", round_half_up(
+        F.lit(100.0) * safe_ratio(F.col("leak_orders"), F.col("profile_orders")), 2))
+
+
+# DuckDB statement of the leakage per region and asset family, used in tests.
+LEAK_BY_REGION_SQL = with_items(_SCOPE_SQL.format(where="") + """
+, pr AS (SELECT s.*, NOT f.has_preventive AS is_leak FROM scope s JOIN flags f USING (order_id)
+         WHERE f.listed_items >= 2)
+SELECT region_code, asset_family, count(DISTINCT order_id) AS profile_orders,
+       count(DISTINCT CASE WHEN is_leak THEN order_id END) AS leak_orders,
+       round(100.0 * count(DISTINCT CASE WHEN is_leak THEN order_id END)
+             / count(DISTINCT order_id), 2) AS leak_pct
+FROM pr GROUP BY 1, 2""")

@@ -20,6 +20,8 @@ from maintspend.functions.columns import (
     safe_ratio,
     short_label,
 )
+from maintspend.operators.flatten import with_items
+from maintspend.operators.pricing import with_savings
 from maintspend.operators.ranking import top_rows
 
 
@@ -86,3 +88,40 @@ def top_silent_merchants_text(items: DataFrame, since: dt.datetime, min_orders:
         F.count(F.lit(1)).alias("orders"),
         F.count_if(F.col("auto_items") == F.col("items")).alias("silent_orders"))
     return _rank_silent(per_merchant, min_orders, top)
+
+
+def savings_by_merchant(items: DataFrame, labor_bench: DataFrame, part_bench: DataFrame) -> DataFrame:
+    """Per workshop over the given items (dated, not cancelled): quoted and approved
+    volume, savings (computed on the same rows against the benchmarks), savings
+    rate and distinct orders. One pass; per (workshop, order) first."""
+    rows = with_savings(items.filter(F.col("tx_ts").isNotNull() & not_cancelled(F.col("status"))),
+                        labor_bench, part_bench)
+    z = F.lit(0.0)
+    per_order = rows.groupBy("merchant", "order_id").agg(
+        F.sum(F.coalesce(F.col("quoted"), z)).alias("quoted"),
+        F.sum(F.coalesce(F.col("approved"), z)).alias("approved"),
+        F.sum(F.coalesce(F.col("sav_total"), z)).alias("sav"))
+    agg = per_order.groupBy("merchant").agg(
+        F.sum("quoted").alias("quoted_vol"), F.sum("approved").alias("approved_vol"),
+        F.sum("sav").alias("savings"), F.count("order_id").alias("orders"))
+    return agg.withColumn("rate", safe_ratio(F.col("savings"), F.col("approved_vol") + F.col("savings")))
+
+
+def _savings_by_merchant_sql() -> str:
+    from maintspend.operators.pricing import _SAVINGS_BODY
+
+    return with_items(_SAVINGS_BODY + """
+, r AS (SELECT i.*, s.sav_total FROM items i
+        LEFT JOIN savings s ON i.order_id IS NOT DISTINCT FROM s.order_id
+                           AND i.item_id IS NOT DISTINCT FROM s.item_id
+        WHERE i.tx_ts IS NOT NULL AND i.status <> 'CANCELLED')
+SELECT merchant, sum(coalesce(quoted, 0)) AS quoted_vol, sum(coalesce(approved, 0)) AS approved_vol,
+       sum(coalesce(sav_total, 0)) AS savings, count(DISTINCT order_id) AS orders,
+       CASE WHEN sum(coalesce(approved, 0)) + sum(coalesce(sav_total, 0)) <> 0
+            THEN sum(coalesce(sav_total, 0))
+                 / (sum(coalesce(approved, 0)) + sum(coalesce(sav_total, 0))) ELSE 0 END AS rate
+FROM r GROUP BY merchant""")
+
+
+# DuckDB statement of the savings per workshop, used in tests.
+SAVINGS_BY_MERCHANT_SQL = _savings_by_merchant_sql()

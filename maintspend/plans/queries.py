@@ -514,3 +514,21 @@ def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_report(spark: SparkSession, folder: str) -> DataFrame:
     ex, items = load(spark, folder)
     return reports.monthly_report(ex, items, DEFAULT)
+
+
+# --- further views ---------------------------------------------------------------
+
+def savings_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
+    items = load(spark, folder)[1]
+    return offenders.savings_by_merchant(items, pricing.ref_labor(items), pricing.ref_part(items))
+
+
+def light_history(spark: SparkSession, folder: str) -> DataFrame:
+    items = load(spark, folder)[1]
+    return light.light_history(items, pricing.ref_total(items))
+
+
+def leak_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    ex, items = load(spark, folder)
+    scope, flags = _leak_flags(ex, items)
+    return leak.leak_by_region(scope, flags)

@@ -138,7 +138,7 @@ def test_number_rows_matches_a_single_sort(spark):
     assert [r["position"] for r in page] == list(range(21, 31))
 
 
-def test_store_reads_a_time_range_from_month_partitions(spark):
+def test_store_reads_a_time_range_from_month_partitions(spark, capsys):
     store = ItemStore(spark, os.path.join(tempfile.mkdtemp(prefix="store-"), "root"))
     store.replace_items(items_df(spark, [
         {"order_id": "A", "item_id": "1", "tx_ts": ts("2025-11-30 23:00")},
@@ -146,6 +146,7 @@ def test_store_reads_a_time_range_from_month_partitions(spark):
         {"order_id": "C", "item_id": "1", "tx_ts": None}]))
     recent = store.items(start=dt.datetime(2025, 12, 1))
     assert [r["order_id"] for r in recent.collect()] == ["B"]
-    plan = recent._jdf.queryExecution().executedPlan().toString()
-    assert "tx_month" in plan and "2025-12" in plan
+    recent.explain()
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(tx_month" in plan and "2025-12" in plan
     assert store.items().count() == 3
