@@ -318,3 +318,63 @@ SELECT region_code, asset_family, count(DISTINCT order_id) AS profile_orders,
        round(100.0 * count(DISTINCT CASE WHEN is_leak THEN order_id END)
              / count(DISTINCT order_id), 2) AS leak_pct
 FROM pr GROUP BY 1, 2""")
+
+_LEAKS_SQL = """
+, leaks AS (SELECT order_id, items FROM flags WHERE listed_items >= 2 AND NOT has_preventive)
+, lc AS (SELECT * FROM items WHERE kind = 'CORRECTIVE' AND order_id IN (SELECT order_id FROM leaks))
+"""
+
+_ITEM_VIEW_SQL = ("order_id, item_id, customer_name, merchant, part, labor_type, approved, tx_ts")
+
+LEAK_TOP_APPROVER_SQL = with_items(_SCOPE_SQL.format(
+    where="AND tx_ts >= TIMESTAMP '2025-12-02' AND tx_ts < TIMESTAMP '2026-01-02' " + _VEHICLES) + """
+, pr AS (SELECT s.*, NOT f.has_preventive AS is_leak FROM scope s JOIN flags f USING (order_id)
+         WHERE f.listed_items >= 2)
+SELECT CASE WHEN approver IS NULL OR approver = '' THEN 'Não Informado' ELSE approver END AS entity,
+       count(DISTINCT order_id) AS profile_orders,
+       count(DISTINCT CASE WHEN is_leak THEN order_id END) AS leak_orders,
+       round(100.0 * count(DISTINCT CASE WHEN is_leak THEN order_id END)
+             / count(DISTINCT order_id), 1) AS leak_pct
+FROM pr GROUP BY 1 HAVING count(DISTINCT CASE WHEN is_leak THEN order_id END) > 0
+ORDER BY leak_orders DESC, entity LIMIT 5""")
+LEAK_ITEMS_SQL = with_items(_SCOPE_SQL.format(where="") + _LEAKS_SQL + f"""
+SELECT CAST(row_number() OVER (ORDER BY tx_ts DESC NULLS LAST, order_id, item_id) AS INTEGER) AS row_no,
+       {_ITEM_VIEW_SQL}
+FROM lc ORDER BY row_no LIMIT 100""")
+LEAK_GROUPED_SQL = with_items(_SCOPE_SQL.format(where="") + _LEAKS_SQL + """
+SELECT customer_group, min(customer_name) AS main_customer, count(DISTINCT customer_id) AS customers,
+       count(*) FILTER (WHERE coalesce(approved, 0) > 0 AND order_id IS NOT NULL) AS valued_items,
+       sum(coalesce(approved, 0)) AS value, count(DISTINCT order_id) AS orders
+FROM lc GROUP BY customer_group ORDER BY valued_items DESC, customer_group LIMIT 200""")
+LEAK_DETAIL_GROUP_SQL = with_items(_SCOPE_SQL.format(where="") + _LEAKS_SQL + f"""
+, g AS (SELECT customer_group FROM lc GROUP BY customer_group
+        ORDER BY count(DISTINCT order_id) DESC, customer_group LIMIT 1)
+SELECT CAST(row_number() OVER (ORDER BY tx_ts DESC NULLS LAST, order_id, item_id) AS INTEGER) AS row_no,
+       {_ITEM_VIEW_SQL}
+FROM lc WHERE customer_group IN (SELECT customer_group FROM g) AND coalesce(approved, 0) > 0
+ORDER BY row_no LIMIT 500""")
+
+_ONE_ORDER_SQL = _SCOPE_SQL.format(where="") + """
+, one AS (SELECT order_id FROM flags WHERE listed_items >= 2 AND NOT has_preventive
+          ORDER BY items DESC, order_id LIMIT 1)
+, oi AS (SELECT *, CASE WHEN coalesce(part_value, 0) = 0
+                        THEN coalesce(approved, 0) - coalesce(labor_value, 0)
+                        ELSE part_value END AS part_shown
+         FROM items WHERE order_id IN (SELECT order_id FROM one))
+"""
+ORDER_DETAIL_SQL = with_items(_ONE_ORDER_SQL + """
+SELECT order_id, count(*) AS items, sum(coalesce(quoted, 0)) AS quoted,
+       sum(coalesce(approved, 0)) AS approved, sum(coalesce(labor_value, 0)) AS labor,
+       sum(part_shown) AS part,
+       CASE WHEN sum(coalesce(approved, 0)) <> 0
+            THEN round(100.0 * sum(coalesce(labor_value, 0)) / sum(coalesce(approved, 0)), 1)
+            ELSE 0.0 END AS labor_pct
+FROM oi GROUP BY order_id""")
+ORDER_ITEMS_SQL = with_items(_ONE_ORDER_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY coalesce(approved, 0) DESC, item_id) AS INTEGER) AS row_no,
+       item_id, kind, part, labor_type, approved, labor_value, part_shown
+FROM oi""")
+ORDER_PREVENTIVE_ITEMS_SQL = with_items(_ONE_ORDER_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY coalesce(approved, 0) DESC, item_id) AS INTEGER) AS row_no,
+       item_id, kind, part_desc, approved
+FROM oi WHERE part_desc IN (SELECT part_name FROM leak_part_list)""")

@@ -21,7 +21,7 @@ from maintspend.functions.columns import (
     short_label,
 )
 from maintspend.operators.flatten import with_items
-from maintspend.operators.pricing import with_savings
+from maintspend.operators.pricing import _SAVINGS_BODY, with_savings
 from maintspend.operators.ranking import top_rows
 
 
@@ -108,8 +108,6 @@ def savings_by_merchant(items: DataFrame, labor_bench: DataFrame, part_bench: Da
 
 
 def _savings_by_merchant_sql() -> str:
-    from maintspend.operators.pricing import _SAVINGS_BODY
-
     return with_items(_SAVINGS_BODY + """
 , r AS (SELECT i.*, s.sav_total FROM items i
         LEFT JOIN savings s ON i.order_id IS NOT DISTINCT FROM s.order_id
@@ -125,3 +123,57 @@ FROM r GROUP BY merchant""")
 
 # DuckDB statement of the savings per workshop, used in tests.
 SAVINGS_BY_MERCHANT_SQL = _savings_by_merchant_sql()
+
+
+_RECENT_CORRECTIVE_SQL = """
+, rc AS (SELECT * FROM items WHERE kind = 'CORRECTIVE' AND tx_ts >= TIMESTAMP '{since}'
+         AND status <> 'CANCELLED' AND merchant IS NOT NULL AND trim(merchant) <> '')
+"""
+
+
+def _short_name_sql(col: str) -> str:
+    return (f"CASE WHEN length(trim({col})) > 25 THEN substr(trim({col}), 1, 25) || '...' "
+            f"ELSE trim({col}) END")
+
+
+# DuckDB statements of the workshop rankings (as_of 2026-01-01), used in tests.
+TOP_OFFENDERS_SAVINGS_SQL = with_items(
+    _SAVINGS_BODY + _RECENT_CORRECTIVE_SQL.format(since="2025-12-02") + f"""
+, po AS (SELECT merchant, order_id, sum(coalesce(quoted, 0)) AS quoted, sum(coalesce(approved, 0)) AS approved
+         FROM rc WHERE coalesce(quoted, 0) > 0 GROUP BY merchant, order_id)
+, os AS (SELECT order_id, sum(sav_total) AS sav FROM savings
+         WHERE kind = 'CORRECTIVE' AND tx_ts >= TIMESTAMP '2025-12-02' GROUP BY order_id)
+, pm AS (SELECT merchant, sum(quoted) AS quoted_vol, sum(approved) AS approved_vol,
+                sum(coalesce(sav, 0)) AS savings, count(po.order_id) AS orders
+         FROM po LEFT JOIN os ON po.order_id = os.order_id GROUP BY merchant)
+, big AS (SELECT *, CASE WHEN approved_vol + savings <> 0 THEN savings / (approved_vol + savings)
+                         ELSE 0 END AS rate
+          FROM pm WHERE quoted_vol > 5000 ORDER BY quoted_vol DESC, merchant LIMIT 20)
+SELECT CAST(row_number() OVER (ORDER BY rate, quoted_vol DESC, merchant) AS INTEGER) AS rank,
+       {_short_name_sql('merchant')} AS name, 100 * rate AS rate_pct, quoted_vol, approved_vol,
+       savings, orders
+FROM big ORDER BY rank LIMIT 3""")
+
+TOP_SILENT_MERCHANTS_SQL = with_items(_RECENT_CORRECTIVE_SQL.format(since="2025-08-04") + f"""
+, pm AS (SELECT merchant, count(DISTINCT order_id) AS orders,
+                count(DISTINCT CASE WHEN silent THEN order_id END) AS silent_orders
+         FROM rc GROUP BY merchant HAVING count(DISTINCT order_id) >= 5)
+SELECT CAST(row_number() OVER (ORDER BY silent_orders DESC, silent_orders / orders DESC, merchant)
+            AS INTEGER) AS rank,
+       {_short_name_sql('merchant')} AS name, orders, silent_orders,
+       round(100.0 * silent_orders / orders, 1) AS silent_pct
+FROM pm ORDER BY rank LIMIT 3""")
+
+TOP_SILENT_MERCHANTS_TEXT_SQL = with_items(_RECENT_CORRECTIVE_SQL.format(since="2025-08-04") + f"""
+, po AS (SELECT merchant, order_id, count(*) AS items,
+                count(*) FILTER (WHERE contains(lower(coalesce(log_message, '')), 'aprovação automática')
+                                    OR contains(lower(coalesce(log_message, '')), 'aprovacao automatica'))
+                  AS auto_items
+         FROM rc GROUP BY merchant, order_id)
+, pm AS (SELECT merchant, count(*) AS orders, count(*) FILTER (WHERE auto_items = items) AS silent_orders
+         FROM po GROUP BY merchant HAVING count(*) >= 5)
+SELECT CAST(row_number() OVER (ORDER BY silent_orders DESC, silent_orders / orders DESC, merchant)
+            AS INTEGER) AS rank,
+       {_short_name_sql('merchant')} AS name, orders, silent_orders,
+       round(100.0 * silent_orders / orders, 1) AS silent_pct
+FROM pm ORDER BY rank LIMIT 3""")
