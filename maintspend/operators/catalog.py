@@ -121,3 +121,29 @@ VALUE_RANGE_SQL = with_items("""
 SELECT coalesce(min(approved), 0.0) AS min_value, coalesce(max(approved), 50000.0) AS max_value,
        coalesce(quantile_cont(approved, 0.5), 5000.0) AS median_value
 FROM items WHERE kind = 'CORRECTIVE' AND approved > 0""")
+OPT_CUSTOMERS_SQL = with_items("""
+SELECT customer_name, CAST(row_number() OVER (ORDER BY encode(customer_name)) AS INTEGER) AS rank
+FROM (SELECT DISTINCT customer_name FROM items
+      WHERE kind = 'CORRECTIVE' AND customer_name IS NOT NULL AND customer_name <> '')""")
+OPT_LABOR_SQL = with_items("""
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, labor_type) AS INTEGER) AS rank, labor_type,
+       count(*) AS n
+FROM items WHERE kind = 'CORRECTIVE' AND labor_type IS NOT NULL AND labor_type <> ''
+GROUP BY labor_type ORDER BY rank LIMIT 100""")
+OPT_PLANS_SQL = with_items("""
+SELECT DISTINCT kind AS plan FROM items WHERE kind = 'PREVENTIVE' ORDER BY plan LIMIT 100""")
+TOOLTIP_TOP_SQL = with_items("""
+, c AS (SELECT * FROM items WHERE kind = 'CORRECTIVE')
+, cu AS (SELECT 'customer' AS list, customer_name AS name, count(*) AS n FROM c
+         WHERE customer_name IS NOT NULL GROUP BY 2)
+, pa AS (SELECT 'part' AS list, part AS name, count(*) AS n FROM c
+         WHERE part IS NOT NULL AND part <> '' GROUP BY 2)
+, la AS (SELECT 'labor' AS list, labor_type AS name, count(*) AS n FROM c
+         WHERE labor_type IS NOT NULL AND labor_type <> '' GROUP BY 2)
+, ranked AS (SELECT list, CAST(row_number() OVER (PARTITION BY list ORDER BY n DESC, name) AS INTEGER) AS rank,
+                    name, n FROM (SELECT * FROM cu UNION ALL SELECT * FROM pa UNION ALL SELECT * FROM la))
+SELECT * FROM ranked WHERE (list = 'labor' AND rank <= 3) OR (list <> 'labor' AND rank <= 5)""")
+DATE_BOUNDS_SQL = with_items("""
+SELECT CAST(min(date_trunc('month', tx_ts)) AS DATE) AS min_date,
+       last_day(CAST(max(date_trunc('month', tx_ts)) AS DATE)) AS max_date
+FROM items WHERE tx_ts IS NOT NULL""")

@@ -246,10 +246,9 @@ def kpi_report(evo: DataFrame, months: list[dt.datetime]) -> DataFrame:
     )
 
 
-def _evolution_sql(bucket: str, where: str = "") -> str:
-    from maintspend.operators.pricing import _SAVINGS_BODY
-
-    return with_items(_SAVINGS_BODY + f"""
+def _evolution_ctes(bucket: str, where: str = "") -> str:
+    """CTEs ending in ``evo``: the evolution per bucket (needs ``savings``)."""
+    return f"""
 , r AS (SELECT *, {bucket} AS bucket FROM items
         WHERE tx_ts IS NOT NULL AND status <> 'CANCELLED' {where})
 , s AS (SELECT {bucket} AS bucket,
@@ -272,6 +271,7 @@ SELECT bucket,
   count(DISTINCT CASE WHEN kind = 'CORRECTIVE' AND silent THEN order_id END) AS silent_corr,
   count(DISTINCT CASE WHEN kind = 'PREVENTIVE' AND silent THEN order_id END) AS silent_prev
 FROM r GROUP BY bucket)
+, evo AS (
 SELECT b.bucket, orders_corr, orders_prev, orders_all, quoted_corr, quoted_prev, approved_corr,
   approved_prev, min_ts_corr, max_ts_corr, min_ts_prev, max_ts_prev,
   coalesce(sav_corr, 0) AS sav_corr, coalesce(sav_prev, 0) AS sav_prev, silent_corr, silent_prev,
@@ -289,8 +289,14 @@ SELECT b.bucket, orders_corr, orders_prev, orders_all, quoted_corr, quoted_prev,
        THEN (silent_corr + silent_prev) / (orders_corr + orders_prev) ELSE 0 END AS silent_rate_all,
   CAST(year(b.bucket) AS INTEGER) AS year, CAST(quarter(b.bucket) AS INTEGER) AS quarter,
   b.bucket = TIMESTAMP '2026-01-01 00:00:00' AS partial
-FROM b LEFT JOIN s ON b.bucket = s.bucket
-""")
+FROM b LEFT JOIN s ON b.bucket = s.bucket)
+"""
+
+
+def _evolution_sql(bucket: str, where: str = "", body: str = "SELECT * FROM evo") -> str:
+    from maintspend.operators.pricing import _SAVINGS_BODY
+
+    return with_items(_SAVINGS_BODY + _evolution_ctes(bucket, where) + body)
 
 
 # DuckDB statements of the evolution instances (as_of 2026-01-01), used in tests.
@@ -302,3 +308,53 @@ EVOLUTION_FORTNIGHT_SQL = _evolution_sql(
 EVOLUTION_30D_WEEK_SQL = _evolution_sql(
     "date_trunc('week', tx_ts)", "AND tx_ts >= TIMESTAMP '2025-12-02 00:00:00'")
 
+
+_MONTH = "date_trunc('month', tx_ts)"
+
+EVOLUTION_KIND_ZEROED_SQL = _evolution_sql(_MONTH, body="""
+SELECT bucket, orders_corr AS qty_corr, CAST(0 AS BIGINT) AS qty_prev, rate_corr, 0.0 AS rate_prev,
+       rate_all, silent_rate_all FROM evo""")
+KPI_HEADLINE_SQL = _evolution_sql(_MONTH, body="""
+, t AS (SELECT coalesce(sum(orders_all), 0) AS oa, coalesce(sum(orders_corr), 0) AS oc,
+               coalesce(sum(orders_prev), 0) AS op, coalesce(sum(silent_corr), 0) AS sc,
+               coalesce(sum(silent_prev), 0) AS sp, avg(rate_all) AS ra, avg(rate_prev) AS rp,
+               avg(rate_corr) AS rc FROM evo)
+SELECT CAST(CASE WHEN oa <> 0 THEN oa ELSE oc + op END AS BIGINT) AS total_orders,
+       CASE WHEN oc + op <> 0 THEN 100.0 * op / (oc + op) ELSE 0.0 END AS prev_share,
+       100.0 * coalesce(ra, 0) AS rate_all_avg, 100.0 * coalesce(rp, 0) AS rate_prev_avg,
+       100.0 * coalesce(rc, 0) AS rate_corr_avg,
+       CASE WHEN oc + op <> 0 THEN 100.0 * (sc + sp) / (oc + op) ELSE 0.0 END AS silent_all,
+       CASE WHEN op <> 0 THEN 100.0 * sp / op ELSE 0.0 END AS silent_prev,
+       CASE WHEN oc <> 0 THEN 100.0 * sc / oc ELSE 0.0 END AS silent_corr
+FROM t""")
+KPI_TREND_SQL = _evolution_sql(_MONTH, body="""
+, l AS (SELECT *, row_number() OVER (ORDER BY bucket DESC) AS rn FROM evo)
+SELECT CASE WHEN max(rate_all) FILTER (WHERE rn = 2) > 0
+            THEN 100.0 * (max(rate_all) FILTER (WHERE rn = 1) - max(rate_all) FILTER (WHERE rn = 2))
+                 / max(rate_all) FILTER (WHERE rn = 2) END AS trend_rate_all,
+       CASE WHEN max(rate_prev) FILTER (WHERE rn = 2) > 0
+            THEN 100.0 * (max(rate_prev) FILTER (WHERE rn = 1) - max(rate_prev) FILTER (WHERE rn = 2))
+                 / max(rate_prev) FILTER (WHERE rn = 2) END AS trend_rate_prev,
+       CASE WHEN max(rate_corr) FILTER (WHERE rn = 2) > 0
+            THEN 100.0 * (max(rate_corr) FILTER (WHERE rn = 1) - max(rate_corr) FILTER (WHERE rn = 2))
+                 / max(rate_corr) FILTER (WHERE rn = 2) END AS trend_rate_corr
+FROM l""")
+KPI_REPORT_SQL = _evolution_sql(_MONTH, body="""
+, t AS (SELECT coalesce(sum(orders_corr), 0) AS oc, coalesce(sum(orders_prev), 0) AS op,
+               coalesce(sum(orders_all), 0) AS oa, coalesce(sum(silent_corr), 0) AS sc,
+               coalesce(sum(silent_prev), 0) AS sp
+        FROM evo WHERE bucket >= TIMESTAMP '2025-01-01' AND bucket < TIMESTAMP '2026-01-01')
+SELECT CAST(oc + op AS BIGINT) AS total_orders, CAST(sc + sp AS BIGINT) AS auto_orders,
+       CASE WHEN oc + op <> 0 THEN 100.0 * op / (oc + op) ELSE 0.0 END AS prev_share,
+       CASE WHEN oa <> 0 THEN 100.0 * (sc + sp) / oa ELSE 0.0 END AS silent_all,
+       CASE WHEN op <> 0 THEN 100.0 * sp / op ELSE 0.0 END AS silent_prev,
+       CASE WHEN oc <> 0 THEN 100.0 * sc / oc ELSE 0.0 END AS silent_corr
+FROM t""")
+SILENT_ALL_ITEMS_SQL = with_items("""
+, po AS (SELECT date_trunc('month', tx_ts) AS bucket, kind, order_id,
+                bool_and(coalesce(lower(log_message) LIKE '%aprova__o autom_tica%'
+                                  OR lower(log_message) LIKE '%aprovacao automatica%', FALSE)) AS all_auto
+         FROM items WHERE tx_ts IS NOT NULL AND status <> 'CANCELLED' AND order_id IS NOT NULL
+         GROUP BY 1, 2, 3)
+SELECT bucket, kind, count(*) FILTER (WHERE all_auto) AS silent_orders, count(*) AS orders
+FROM po GROUP BY bucket, kind""")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from maintspend.functions.columns import CORRECTIVE, not_cancelled
 from maintspend.operators.filters import NO_FILTER, ItemFilter
-from maintspend.operators.flatten import ITEM_COLUMNS
+from maintspend.operators.flatten import ITEM_COLUMNS, with_items
 from maintspend.operators.ranking import newest_first, number_rows, top_rows
 
 EXPORT_COLUMNS = ["row_no", *ITEM_COLUMNS, "origin", "tx_text"]
@@ -95,3 +95,16 @@ def write_export(df: DataFrame, path: str, fmt: str = "csv") -> None:
         writer.parquet(path)
     else:
         raise ValueError(f"export format must be csv or parquet, got {fmt!r}")
+
+
+_EXPORT_ROWS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY tx_ts DESC NULLS LAST, order_id, item_id) AS BIGINT) AS row_no,
+       *, CASE WHEN kind = 'CORRECTIVE' THEN 'CORRETIVA' ELSE 'PREVENTIVA' END AS origin,
+       strftime(tx_ts, '%d/%m/%Y %H:%M') AS tx_text
+FROM items WHERE status <> 'CANCELLED'"""
+
+# DuckDB statements of the export instances, used in tests.
+EXPORT_WIDE_SQL = with_items(_EXPORT_ROWS_SQL)
+EXPORT_SELECTED_SQL = with_items(f"""
+SELECT row_no, order_id, customer_name, approved, tx_text FROM ({_EXPORT_ROWS_SQL})
+WHERE row_no <= 300000""")

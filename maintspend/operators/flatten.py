@@ -194,9 +194,13 @@ def flatten_rejects(ex: Extracts) -> DataFrame:
     )
 
 
-# The same flatten in DuckDB SQL over the raw extracts, used to test the Spark
-# job. Other test queries start with ``WITH items AS (<this>)``.
-FLATTEN_ITEMS_SQL = """
+_CURRENT_ITEMS_SQL = """(SELECT * FROM maint_items
+      QUALIFY row_number() OVER (PARTITION BY item_sk ORDER BY extracted_at DESC) = 1)"""
+
+
+def _flatten_sql(item_source: str = _CURRENT_ITEMS_SQL, extra: str = "") -> str:
+    """The flatten in DuckDB SQL over the raw extracts, items taken from ``item_source``."""
+    return f"""
 SELECT
   o.order_code AS order_id,
   i.item_code AS item_id,
@@ -223,9 +227,8 @@ SELECT
   COALESCE(ua.user_name, 'SISTEMA (Automático)') AS approver,
   COALESCE(h.history_name, o.manager_report, 'Aprovação Automática') AS log_message,
   (COALESCE(uf.user_name = 'Scheduled Service Authorization', FALSE)
-   OR (ua.user_name IS NULL AND i.is_preventive IS TRUE)) AS silent
-FROM (SELECT * FROM maint_items
-      QUALIFY row_number() OVER (PARTITION BY item_sk ORDER BY extracted_at DESC) = 1) i
+   OR (ua.user_name IS NULL AND i.is_preventive IS TRUE)) AS silent{extra}
+FROM {item_source} i
 JOIN (SELECT * FROM maint_services
       QUALIFY row_number() OVER (PARTITION BY service_sk ORDER BY updated_at DESC) = 1) o
   ON i.service_sk = o.service_sk
@@ -245,6 +248,37 @@ WHERE i.cancellation_ts IS NULL
 """
 
 
+# The flatten in DuckDB SQL, used to test the Spark job. Other test statements
+# start with ``WITH items AS (<this>)``.
+FLATTEN_ITEMS_SQL = _flatten_sql()
+
+# Keep-last dedup over every delivery, in DuckDB SQL (for tests).
+DEDUP_KEEP_LAST_SQL = f"""
+WITH d AS ({_flatten_sql("maint_items", ", i.extracted_at, i.item_sk")})
+SELECT * EXCLUDE (item_sk) FROM d
+QUALIFY row_number() OVER (PARTITION BY order_id, item_id ORDER BY extracted_at DESC, item_sk DESC) = 1
+"""
+
+
 def with_items(body: str) -> str:
     """Prefix a DuckDB query with the flat item table as the CTE ``items``."""
     return f"WITH items AS ({FLATTEN_ITEMS_SQL})\n{body}"
+
+
+# DuckDB statement of the reject report, used in tests.
+FLATTEN_REJECTS_SQL = """
+WITH i AS (SELECT * FROM maint_items
+           QUALIFY row_number() OVER (PARTITION BY item_sk ORDER BY extracted_at DESC) = 1)
+, o AS (SELECT * FROM maint_services
+        QUALIFY row_number() OVER (PARTITION BY service_sk ORDER BY updated_at DESC) = 1)
+, r AS (
+SELECT i.item_sk, i.service_sk,
+       CASE WHEN o.service_sk IS NULL THEN 'no_order'
+            WHEN c.customer_sk IS NULL THEN 'no_customer'
+            WHEN c.customer_code NOT IN (SELECT customer_code FROM customer_allowlist WHERE active)
+              THEN 'not_allowed'
+            WHEN i.cancellation_ts IS NOT NULL THEN 'item_cancelled' END AS reason
+FROM i LEFT JOIN o ON i.service_sk = o.service_sk
+       LEFT JOIN fleet_customers c ON o.customer_sk = c.customer_sk)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""

@@ -101,3 +101,31 @@ SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
             THEN 100.0 * sum(CASE WHEN out THEN coalesce(approved, 0) ELSE 0 END)
                  / sum(coalesce(approved, 0)) ELSE 0 END AS pct_outside
 FROM r GROUP BY 1, 2""")
+LEGACY_AUTO_RATE_SQL = with_items("""
+, al AS (SELECT DISTINCT upper(trim(labor_name)) AS k FROM auto_labor_list WHERE labor_name IS NOT NULL)
+, corr AS (SELECT * FROM items WHERE kind = 'CORRECTIVE' AND tx_ts IS NOT NULL)
+, cal AS (SELECT unnest(generate_series(date_trunc('month', min(tx_ts)), date_trunc('month', max(tx_ts)),
+                                        INTERVAL 1 MONTH)) AS month FROM corr HAVING count(*) > 0)
+, c AS (SELECT date_trunc('month', tx_ts) AS month, count(*) AS qty_corr,
+               count(*) FILTER (WHERE upper(trim(labor_type)) IN (SELECT k FROM al)) AS auto_corr
+        FROM corr GROUP BY 1)
+, p AS (SELECT date_trunc('month', tx_ts) AS month, count(*) AS qty_prev, CAST(0 AS BIGINT) AS auto_prev
+        FROM items WHERE kind = 'PREVENTIVE' AND tx_ts IS NOT NULL GROUP BY 1)
+, j AS (SELECT cal.month, coalesce(qty_prev, 0) AS qty_prev, coalesce(auto_prev, 0) AS auto_prev,
+               coalesce(qty_corr, 0) AS qty_corr, coalesce(auto_corr, 0) AS auto_corr
+        FROM cal LEFT JOIN p ON cal.month = p.month LEFT JOIN c ON cal.month = c.month)
+SELECT month, CAST(year(month) AS INTEGER) AS year, CAST(quarter(month) AS INTEGER) AS quarter,
+       qty_prev, auto_prev, CASE WHEN qty_prev <> 0 THEN auto_prev / qty_prev ELSE 0.0 END AS rate_prev,
+       qty_corr, auto_corr, CASE WHEN qty_corr <> 0 THEN auto_corr / qty_corr ELSE 0.0 END AS rate_corr,
+       CASE WHEN qty_prev + qty_corr <> 0
+            THEN ((CASE WHEN qty_prev <> 0 THEN auto_prev / qty_prev ELSE 0.0 END) * qty_prev
+                  + (CASE WHEN qty_corr <> 0 THEN auto_corr / qty_corr ELSE 0.0 END) * qty_corr)
+                 / (qty_prev + qty_corr) ELSE 0.0 END AS rate_all
+FROM j""")
+DRILLDOWN_AUTO_MANUAL_SQL = with_items("""
+, al AS (SELECT DISTINCT upper(trim(labor_name)) AS k FROM auto_labor_list WHERE labor_name IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY tx_ts DESC NULLS LAST, order_id, item_id) AS INTEGER) AS row_no,
+       order_id, customer_name, approved, tx_ts, log_message,
+       CASE WHEN upper(trim(labor_type)) IN (SELECT k FROM al) THEN 'Automática' ELSE 'Manual' END AS approval
+FROM items WHERE kind = 'CORRECTIVE' AND part = 'Oil Filter' AND labor_type = 'OIL CHANGE'
+ORDER BY row_no LIMIT 50""")

@@ -280,3 +280,24 @@ SELECT count(*) AS n_items, sum(sav_labor) AS sav_labor_sum, sum(sav_part) AS sa
 PART_MEDIAN_SQL = with_items("""
 SELECT upper(trim(part)) AS part_key, quantile_cont(approved, 0.5) AS median_approved, count(*) AS n
 FROM items WHERE approved > 0 AND part IS NOT NULL GROUP BY 1""")
+SAVINGS_BY_PERIOD_SQL = with_items(_SAVINGS_BODY + """
+SELECT date_trunc('month', tx_ts) AS period, count(*) AS n_items, sum(sav_labor) AS sav_labor_sum,
+       sum(sav_part) AS sav_part_sum, sum(sav_total) AS sav_total_sum
+FROM savings WHERE tx_ts IS NOT NULL GROUP BY 1 ORDER BY period DESC LIMIT 12""")
+REF_LABOR_LOOKUP_SQL = with_items(f"""
+, rl AS ({_REF_LABOR_BODY})
+, req AS (SELECT DISTINCT labor_type, region_code, asset_family FROM items)
+, mean AS (SELECT labor_type, region_code, avg(median_labor) AS m FROM rl GROUP BY 1, 2)
+SELECT req.labor_type, req.region_code, req.asset_family, coalesce(rl.median_labor, mean.m) AS median_labor,
+       rl.median_labor IS NOT NULL AS exact
+FROM req
+LEFT JOIN rl ON req.labor_type = rl.labor_type AND req.region_code = rl.region_code
+            AND req.asset_family = rl.asset_family
+LEFT JOIN mean ON req.labor_type = mean.labor_type AND req.region_code = mean.region_code""")
+REF_PART_LOOKUP_SQL = with_items(f"""
+, rp AS ({_REF_PART_BODY})
+, req AS (SELECT DISTINCT part_desc, part_variant, region_code FROM items WHERE part_desc IS NOT NULL)
+SELECT req.part_desc, req.part_variant, req.region_code, rp.median_part
+FROM req LEFT JOIN rp ON req.part_desc = rp.part_desc
+                     AND coalesce(req.part_variant, '') = coalesce(rp.part_variant, '')
+                     AND req.region_code = rp.region_code""")

@@ -44,3 +44,7 @@ def with_auto_labor_flag(items: DataFrame, auto_labor: DataFrame) -> DataFrame:
     return keyed.join(auto_labor_keys(auto_labor), "_labor_key", "left") \
         .withColumn("_auto_labor", F.coalesce(F.col("_auto_labor"), F.lit(False))) \
         .drop("_labor_key")
+
+
+# DuckDB statement of the clean auto-approved labour list, used in tests.
+REF_AUTO_LABOR_SQL = "SELECT DISTINCT labor_name FROM auto_labor_list WHERE labor_name IS NOT NULL"

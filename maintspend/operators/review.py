@@ -103,3 +103,11 @@ SELECT CAST(row_number() OVER (ORDER BY tx_ts DESC NULLS LAST, order_id, item_id
        order_id, item_id, customer_name, part, labor_type, approved, tx_ts, log_message
 FROM items WHERE kind = 'CORRECTIVE' AND log_message IS NOT NULL AND trim(log_message) <> ''
 ORDER BY row_no LIMIT 100""")
+REVIEW_REASONS_SQL = with_items(_REVIEW_ROWS_SQL + """
+, newest AS (SELECT reason, row_number() OVER (ORDER BY tx_ts DESC NULLS LAST, order_id, item_id) AS pos
+             FROM rv ORDER BY pos LIMIT 500)
+, firsts AS (SELECT reason, min(pos) AS first FROM newest WHERE trim(reason) <> '' GROUP BY reason
+             ORDER BY first LIMIT 20)
+SELECT CAST(row_number() OVER (ORDER BY first) AS INTEGER) AS position, reason,
+       CASE WHEN length(reason) > 50 THEN substr(reason, 1, 50) || '...' ELSE reason END AS label
+FROM firsts""")

@@ -24,6 +24,7 @@ from maintspend.operators.flatten import (
     current_items,
     current_orders,
     flatten_items,
+    with_items,
 )
 from maintspend.operators.pricing import ref_labor, ref_part, ref_total, savings_per_item
 from maintspend.plans.instances import days_before
@@ -258,3 +259,25 @@ def odometer_parse(ex: Extracts) -> DataFrame:
                             ["service_sk"], ["updated_at"])
     return orders.select("service_sk", "mileage",
                          F.expr("try_cast(trim(mileage) AS DOUBLE)").alias("odometer"))
+
+
+# DuckDB statements of the simple item-table jobs (as_of 2026-01-01, 450 days), used in tests.
+TABLE_EXTENT_SQL = with_items("""
+SELECT min(CAST(tx_ts AS DATE)) AS min_date, max(CAST(tx_ts AS DATE)) AS max_date,
+       count(tx_ts) AS n_dated, count(*) AS n_rows FROM items""")
+LOAD_WINDOW_SQL = with_items("SELECT * FROM items WHERE CAST(tx_ts AS DATE) >= DATE '2024-10-08'")
+RETENTION_SQL = with_items(
+    "SELECT * FROM items WHERE tx_ts IS NULL OR tx_ts >= TIMESTAMP '2024-10-08 00:00:00'")
+PREVENTIVE_HEADER_SQL = with_items("""
+SELECT order_id, tx_ts AS registered_ts, CAST(NULL AS VARCHAR) AS limit_mult,
+       CAST(NULL AS VARCHAR) AS limit_conc, kind AS plan FROM items WHERE kind = 'PREVENTIVE'""")
+ALLOWLIST_FILTER_SQL = """
+SELECT o.service_sk, c.customer_code,
+       c.customer_code IN (SELECT customer_code FROM customer_allowlist WHERE active) AS allowed
+FROM (SELECT * FROM maint_services
+      QUALIFY row_number() OVER (PARTITION BY service_sk ORDER BY updated_at DESC) = 1) o
+JOIN fleet_customers c ON o.customer_sk = c.customer_sk"""
+ODOMETER_PARSE_SQL = """
+SELECT service_sk, mileage, TRY_CAST(trim(mileage) AS DOUBLE) AS odometer
+FROM (SELECT * FROM maint_services
+      QUALIFY row_number() OVER (PARTITION BY service_sk ORDER BY updated_at DESC) = 1)"""
