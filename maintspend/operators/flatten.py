@@ -198,8 +198,24 @@ _CURRENT_ITEMS_SQL = """(SELECT * FROM maint_items
       QUALIFY row_number() OVER (PARTITION BY item_sk ORDER BY extracted_at DESC) = 1)"""
 
 
-def _flatten_sql(item_source: str = _CURRENT_ITEMS_SQL, extra: str = "") -> str:
-    """The flatten in DuckDB SQL over the raw extracts, items taken from ``item_source``."""
+_CURRENT_ORDERS_SQL = """(SELECT * FROM maint_services
+      QUALIFY row_number() OVER (PARTITION BY service_sk ORDER BY updated_at DESC) = 1)"""
+
+
+def current_items_sql(where: str) -> str:
+    return f"""(SELECT * FROM maint_items WHERE {where}
+      QUALIFY row_number() OVER (PARTITION BY item_sk ORDER BY extracted_at DESC) = 1)"""
+
+
+def current_orders_sql(where: str) -> str:
+    return f"""(SELECT * FROM maint_services WHERE {where}
+      QUALIFY row_number() OVER (PARTITION BY service_sk ORDER BY updated_at DESC) = 1)"""
+
+
+def _flatten_sql(item_source: str = _CURRENT_ITEMS_SQL, extra: str = "",
+                 order_source: str = _CURRENT_ORDERS_SQL) -> str:
+    """The flatten in DuckDB SQL over the raw extracts, items taken from
+    ``item_source`` and orders from ``order_source``."""
     return f"""
 SELECT
   o.order_code AS order_id,
@@ -229,8 +245,7 @@ SELECT
   (COALESCE(uf.user_name = 'Scheduled Service Authorization', FALSE)
    OR (ua.user_name IS NULL AND i.is_preventive IS TRUE)) AS silent{extra}
 FROM {item_source} i
-JOIN (SELECT * FROM maint_services
-      QUALIFY row_number() OVER (PARTITION BY service_sk ORDER BY updated_at DESC) = 1) o
+JOIN {order_source} o
   ON i.service_sk = o.service_sk
 JOIN fleet_customers c ON o.customer_sk = c.customer_sk
 LEFT JOIN workshops w ON o.merchant_sk = w.merchant_sk

@@ -301,3 +301,6 @@ SELECT req.part_desc, req.part_variant, req.region_code, rp.median_part
 FROM req LEFT JOIN rp ON req.part_desc = rp.part_desc
                      AND coalesce(req.part_variant, '') = coalesce(rp.part_variant, '')
                      AND req.region_code = rp.region_code""")
+
+# The rebuilt savings table equals the savings of the stored items.
+PRICING_REBUILD_SQL = SAVINGS_PER_ITEM_SQL

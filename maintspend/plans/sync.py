@@ -20,9 +20,12 @@ from maintspend.operators.current import latest_per_key
 from maintspend.operators.filters import parse_day
 from maintspend.operators.flatten import (
     ITEM_COLUMNS,
+    _flatten_sql,
     active_customer_codes,
     current_items,
+    current_items_sql,
     current_orders,
+    current_orders_sql,
     flatten_items,
     with_items,
 )
@@ -281,3 +284,91 @@ ODOMETER_PARSE_SQL = """
 SELECT service_sk, mileage, TRY_CAST(trim(mileage) AS DOUBLE) AS odometer
 FROM (SELECT * FROM maint_services
       QUALIFY row_number() OVER (PARTITION BY service_sk ORDER BY updated_at DESC) = 1)"""
+
+
+def _asof_flat_sql(as_of: str) -> str:
+    """Flat items with lineage as the source held them at ``as_of`` (DuckDB)."""
+    return _flatten_sql(current_items_sql(f"extracted_at <= TIMESTAMP '{as_of}'"),
+                        ", i.extracted_at, i.item_sk",
+                        current_orders_sql(f"updated_at <= TIMESTAMP '{as_of}'"))
+
+
+def _full_load_sql(as_of: str, start: str) -> str:
+    return f"""(SELECT * EXCLUDE (extracted_at, item_sk) FROM ({_asof_flat_sql(as_of)})
+      WHERE tx_ts >= TIMESTAMP '{start}'
+      QUALIFY row_number() OVER (PARTITION BY order_id, item_id
+                                 ORDER BY extracted_at DESC, item_sk DESC) = 1)"""
+
+
+def _incremental_sql(prev_as_of: str, prev_start: str, as_of: str, start: str) -> str:
+    return f"""
+WITH stored AS {_full_load_sql(prev_as_of, prev_start)}
+, ext AS (SELECT min(CAST(tx_ts AS DATE)) AS mn, max(CAST(tx_ts AS DATE)) AS mx FROM stored)
+, fetched AS (
+  SELECT * EXCLUDE (extracted_at, item_sk) FROM ({_asof_flat_sql(as_of)}), ext
+  WHERE tx_ts IS NOT NULL
+    AND ((ext.mn > DATE '{start}' AND CAST(tx_ts AS DATE) >= DATE '{start}'
+          AND CAST(tx_ts AS DATE) < ext.mn)
+         OR CAST(tx_ts AS DATE) > ext.mx)
+  QUALIFY row_number() OVER (PARTITION BY order_id, item_id ORDER BY extracted_at DESC, item_sk DESC) = 1)
+, fetched_items AS (SELECT * EXCLUDE (mn, mx) FROM fetched)
+, merged AS (
+  SELECT * FROM stored
+  WHERE order_id IS NOT NULL
+    AND order_id NOT IN (SELECT order_id FROM fetched_items WHERE order_id IS NOT NULL)
+  UNION ALL
+  (SELECT * FROM stored WHERE order_id IS NULL
+   EXCEPT ALL SELECT * FROM fetched_items WHERE order_id IS NULL)
+  UNION ALL SELECT * FROM fetched_items)
+SELECT * FROM merged WHERE tx_ts IS NULL OR tx_ts >= TIMESTAMP '{start}'
+"""
+
+
+SYNC_FULL_LOAD_SQL = "SELECT * FROM " + _full_load_sql("2026-01-01", "2024-10-08")
+SYNC_METADATA_SQL = f"""
+SELECT TIMESTAMP '2026-01-01' AS last_sync, 'SUCCESS' AS status, 'FULL' AS sync_type,
+       CAST(count(*) AS INTEGER) AS records,
+       coalesce(strftime(max(tx_ts), '%Y-%m-%d %H:%M:%S'), '2026-01-01') AS watermark
+FROM {_full_load_sql("2026-01-01", "2024-10-08")}"""
+SYNC_PLAN_SQL = f"""
+WITH stored AS {_full_load_sql("2025-10-01", "2024-07-08")}
+, ext AS (SELECT min(CAST(tx_ts AS DATE)) AS mn, max(CAST(tx_ts AS DATE)) AS mx, count(tx_ts) AS n
+          FROM stored)
+, parts AS (
+  SELECT 0 AS o, 'FULL' AS mode, DATE '2024-10-08' AS date_from, CAST(NULL AS DATE) AS date_to
+  FROM ext WHERE n = 0
+  UNION ALL SELECT 1, 'GAP', DATE '2024-10-08', mn FROM ext WHERE n > 0 AND mn > DATE '2024-10-08'
+  UNION ALL SELECT 2, 'INCREMENTAL', mx, CAST(NULL AS DATE) FROM ext WHERE n > 0)
+SELECT CAST(row_number() OVER (ORDER BY o) AS INTEGER) AS part_no, mode, date_from, date_to FROM parts"""
+SYNC_INCREMENTAL_SQL = _incremental_sql("2025-10-01", "2024-07-08", "2026-01-01", "2024-10-08")
+SYNC_COMMAND_LINE_SQL = _incremental_sql("2025-10-01", "2025-05-04", "2026-01-01", "2025-08-04")
+FRESHNESS_CHECK_SQL = f"""
+WITH local AS (SELECT * FROM {_full_load_sql("2025-10-01", "2024-07-08")} WHERE kind = 'CORRECTIVE')
+, lm AS (SELECT max(CAST(tx_ts AS DATE)) AS local_max FROM local)
+, src AS (SELECT CAST(i.transaction_ts AS DATE) AS d
+          FROM {current_items_sql("TRUE")} i
+          JOIN {current_orders_sql("TRUE")} o ON i.service_sk = o.service_sk
+          JOIN fleet_customers c ON o.customer_sk = c.customer_sk
+          WHERE c.customer_code IN (SELECT customer_code FROM customer_allowlist WHERE active)
+            AND i.transaction_ts >= TIMESTAMP '2025-08-04')
+, r AS (SELECT max(d) AS remote_max, count(*) FILTER (WHERE d > (SELECT local_max FROM lm)) AS new_rows
+        FROM src)
+SELECT remote_max, local_max, new_rows,
+       coalesce(remote_max > local_max, FALSE) OR (remote_max IS NOT NULL AND local_max IS NULL) AS has_new,
+       CAST(coalesce(DATE '2026-01-01' - local_max, 0) AS INTEGER) AS days_behind,
+       coalesce(DATE '2026-01-01' - local_max, 0) > 1 AS is_stale,
+       coalesce(DATE '2026-01-01' - local_max, 0) > 1
+         AND NOT (coalesce(remote_max > local_max, FALSE) OR (remote_max IS NOT NULL AND local_max IS NULL))
+         AND remote_max IS NOT NULL AND local_max IS NOT NULL AND remote_max <= local_max AS pipeline_lag
+FROM r, lm"""
+MERGE_UPSERT_SQL = f"""
+WITH base AS ({_flatten_sql(current_items_sql("extracted_at < TIMESTAMP '2025-10-01'"), "",
+                            current_orders_sql("updated_at < TIMESTAMP '2025-10-01'"))})
+, staging AS (SELECT * EXCLUDE (_sk) FROM ({_flatten_sql(extra=", i.service_sk AS _sk")})
+              WHERE _sk IN (SELECT service_sk FROM maint_items
+                            WHERE extracted_at >= TIMESTAMP '2025-10-01'))
+SELECT * FROM base
+WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM staging WHERE order_id IS NOT NULL)
+UNION ALL
+(SELECT * FROM base WHERE order_id IS NULL EXCEPT ALL SELECT * FROM staging WHERE order_id IS NULL)
+UNION ALL SELECT * FROM staging"""
