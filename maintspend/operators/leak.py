@@ -378,3 +378,23 @@ ORDER_PREVENTIVE_ITEMS_SQL = with_items(_ONE_ORDER_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY coalesce(approved, 0) DESC, item_id) AS INTEGER) AS row_no,
        item_id, kind, part_desc, approved
 FROM oi WHERE part_desc IN (SELECT part_name FROM leak_part_list)""")
+LEAK_MASTER_DETAIL_SQL = with_items(_SCOPE_SQL.format(
+    where="AND tx_ts >= TIMESTAMP '2025-12-02' AND tx_ts < TIMESTAMP '2026-01-02' " + _VEHICLES) + f"""
+, leaks AS (SELECT order_id FROM flags WHERE listed_items >= 2 AND NOT has_preventive)
+, lrows AS (SELECT * FROM items
+            WHERE kind = 'CORRECTIVE' AND order_id IN (SELECT order_id FROM leaks)
+              AND tx_ts >= TIMESTAMP '2025-12-02' AND tx_ts < TIMESTAMP '2026-01-02' {_VEHICLES}
+              AND coalesce(approved, 0) > 0)
+, groups AS (SELECT customer_group, min(customer_name) AS main_customer,
+                    count(DISTINCT customer_id) AS customers, count(DISTINCT order_id) AS orders,
+                    round(sum(approved), 2) AS value
+             FROM lrows GROUP BY customer_group ORDER BY value DESC, customer_group LIMIT 20)
+, po AS (SELECT customer_group, order_id, count(*) AS items, sum(approved) AS value,
+                sum(coalesce(labor_value, 0)) AS labor, sum(coalesce(part_value, 0)) AS part,
+                max(tx_ts) AS last_ts,
+                row_number() OVER (PARTITION BY customer_group ORDER BY sum(approved) DESC, order_id) AS rn
+         FROM lrows GROUP BY customer_group, order_id)
+SELECT g.*, (SELECT list(struct_pack(order_id := order_id, items := items, value := value,
+                                     labor := labor, part := part, last_ts := last_ts) ORDER BY rn)
+             FROM po WHERE po.customer_group = g.customer_group AND rn <= 10) AS detail
+FROM groups g""")

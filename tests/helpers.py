@@ -15,8 +15,16 @@ def rows_equal(actual, expected, rel: float = 1e-9) -> bool:
     def norm(v):
         if isinstance(v, float):
             return None if math.isnan(v) else v
+        if isinstance(v, dict):
+            return tuple(nested(x) for x in v.values())
+        if isinstance(v, (list, tuple)):
+            return tuple(nested(x) for x in v)
         return v
 
+    def nested(v):
+        v = norm(v)
+        return round(v, 6) if isinstance(v, float) else v
+
     def key(r):
         return tuple((x is None, str(round(x, 4)) if isinstance(x, float) else str(x)) for x in r)
 
