@@ -1,4 +1,4 @@
-"""Reference lists (auto-approved labour types, allow-list, preventive parts)
+"""Lookup lists (auto-approved labour types, allow-list, preventive parts)
 and the size-checked broadcast used to join them into the facts."""
 
 from __future__ import annotations
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from maintspend.functions.columns import norm_text
 
-# Largest reference list that is shipped to every task; longer lists are joined
+# Largest lookup list that is shipped to every task; longer lists are joined
 # by a shuffle instead.
 MAX_BROADCAST_ROWS = 1_000_000
 

@@ -4,7 +4,7 @@ retention, the derived header, the sync log, freshness and source checks.
 A sync is one batch job: plan → read extracts as of ``as_of`` → flatten →
 keep the last delivery per (order_id, item_id) → merge → retention → write a
 new item-table version → rebuild header, log and pricing tables. Only the
-one-row extent of the stored table reaches the driver (to build the plan).
+one-row extent of the stored table reaches Spark's driver (to build the plan).
 """
 
 from __future__ import annotations

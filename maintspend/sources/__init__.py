@@ -1,4 +1,4 @@
-"""Readers for the raw extracts and the reference lists."""
+"""Readers for the raw extracts and the lookup lists."""
 
 from maintspend.sources.extracts import (
     SCHEMAS,

@@ -1,7 +1,7 @@
 """Raw extracts of the maintenance service, read with declared schemas.
 
 The extracts are delivery logs: an item or order appears once per delivery and
-the newest delivery is its current state. Dimensions and reference lists are
+the newest delivery is its current state. Dimensions and lookup lists are
 small tables joined into the facts.
 """
 
@@ -11,6 +11,7 @@ import os
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _L, _S, _D, _B, _TS, _I = (
@@ -130,8 +131,6 @@ def as_of_extracts(ex: Extracts, as_of, strict: bool = False) -> Extracts:
     Item deliveries count up to ``extracted_at`` and order deliveries up to
     ``updated_at``; with ``strict`` the bound is exclusive.
     """
-    from pyspark.sql import functions as F
-
     bound = F.lit(as_of).cast("timestamp")
     if strict:
         return ex.replace(
