@@ -11,6 +11,7 @@ and it never empties the result the way ``NOT IN`` over a null would.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,15 +73,21 @@ def leak_stats(flags: DataFrame) -> DataFrame:
         F.lit(100.0) * safe_ratio(F.col("leak_orders"), F.col("profile_orders")), 2).alias("leak_pct"))
 
 
-def _profile_rows(scope: DataFrame, flags: DataFrame) -> DataFrame:
-    prof = flags.filter("is_profile").select("order_id", "is_leak")
-    return scope.join(prof, "order_id")
+def profile_rows(scope: DataFrame, min_listed: int = 2) -> DataFrame:
+    """Scope rows of profile orders with their order's leak flag. The order flags
+    are window aggregates over ``order_id`` (one shuffle of the scope rows, no
+    join back to an order table)."""
+    w = Window.partitionBy("order_id")
+    rows = scope.filter(F.col("order_id").isNotNull()) \
+        .withColumn("_n_listed", F.sum(F.col("_listed").cast("int")).over(w)) \
+        .withColumn("_has_prev", F.max(F.col("kind") == PREVENTIVE).over(w))
+    return rows.filter(F.col("_n_listed") >= min_listed).withColumn("is_leak", ~F.col("_has_prev"))
 
 
-def leak_monthly(scope: DataFrame, flags: DataFrame, as_of: dt.datetime) -> DataFrame:
+def leak_monthly(scope: DataFrame, as_of: dt.datetime, min_listed: int = 2) -> DataFrame:
     """Per 'yyyy-MM' month of the profile orders' rows: profile and leak orders
     (an order counts in every month it has rows), days with data, percentage."""
-    rows = _profile_rows(scope, flags).select(
+    rows = profile_rows(scope, min_listed).select(
         F.date_format("tx_ts", "yyyy-MM").alias("month"), "order_id", "is_leak",
         F.to_date("tx_ts").alias("day"))
     per_order = rows.groupBy("month", "order_id").agg(F.max("is_leak").alias("is_leak"))
@@ -96,10 +103,10 @@ def leak_monthly(scope: DataFrame, flags: DataFrame, as_of: dt.datetime) -> Data
     )
 
 
-def leak_top_entities(scope: DataFrame, flags: DataFrame, entity: Column, top: int = 5) -> DataFrame:
+def leak_top_entities(scope: DataFrame, entity: Column, top: int = 5, min_listed: int = 2) -> DataFrame:
     """Entities (workshop, approver, ...) with the most leak orders among their
     profile orders' rows; percentage with one decimal."""
-    rows = _profile_rows(scope, flags).select(entity.alias("entity"), "order_id", "is_leak")
+    rows = profile_rows(scope, min_listed).select(entity.alias("entity"), "order_id", "is_leak")
     per = rows.groupBy("entity", "order_id").agg(F.max("is_leak").alias("is_leak"))
     agg = per.groupBy("entity").agg(
         F.count(F.lit(1)).alias("profile_orders"), F.count_if("is_leak").alias("leak_orders")
@@ -117,25 +124,45 @@ def approver_entity() -> Column:
     return entity_or_unknown(F.col("approver"))
 
 
-def leak_corrective_rows(items: DataFrame, flags: DataFrame) -> DataFrame:
-    """CORRECTIVE items (any status) of the leak orders."""
-    leaks = flags.filter("is_leak").select("order_id")
-    return items.filter(F.col("kind") == CORRECTIVE).join(leaks, "order_id", "left_semi")
+def with_leak_flag(items: DataFrame, leak_parts: DataFrame, flt: ItemFilter = NO_FILTER,
+                   min_listed: int = 2) -> DataFrame:
+    """All item rows with ``is_leak``: whether the row's order is a leak, judged on
+    its scope rows (dated, not cancelled, under ``flt``). Window aggregates over
+    ``order_id``: one shuffle of the items, no separate order table joined back."""
+    listed = bounded_broadcast(
+        leak_parts.select(F.col("part_name").alias("part_desc")).distinct()
+        .withColumn("_listed", F.lit(True)),
+        "leak part list",
+    )
+    scope_preds = [F.col("tx_ts").isNotNull(), not_cancelled(F.col("status")), *flt.predicates()]
+    in_scope = reduce(lambda a, b: a & b, scope_preds)
+    w = Window.partitionBy("order_id")
+    rows = items.filter(F.col("order_id").isNotNull()).join(listed, "part_desc", "left") \
+        .withColumn("_in_scope", in_scope)
+    n_listed = F.sum((F.col("_in_scope") & F.coalesce(F.col("_listed"), F.lit(False))).cast("int")).over(w)
+    has_prev = F.max(F.col("_in_scope") & (F.col("kind") == PREVENTIVE)).over(w)
+    return rows.withColumn("is_leak", (n_listed >= min_listed) & ~has_prev) \
+        .drop("_listed", "_in_scope")
+
+
+def leak_corrective_rows(flagged: DataFrame) -> DataFrame:
+    """CORRECTIVE items (any status) of the leak orders, from ``with_leak_flag`` rows."""
+    return flagged.filter(F.col("is_leak") & (F.col("kind") == CORRECTIVE)).drop("is_leak")
 
 
 _ITEM_VIEW = ["order_id", "item_id", "customer_name", "merchant", "part", "labor_type",
               "approved", "tx_ts"]
 
 
-def leak_items(items: DataFrame, flags: DataFrame, limit: int = 100) -> DataFrame:
+def leak_items(flagged: DataFrame, limit: int = 100) -> DataFrame:
     """Newest corrective items of leak orders."""
-    rows = leak_corrective_rows(items, flags).select(*_ITEM_VIEW)
+    rows = leak_corrective_rows(flagged).select(*_ITEM_VIEW)
     return top_rows(rows, newest_first(), limit, "row_no")
 
 
-def leak_grouped(items: DataFrame, flags: DataFrame, top: int = 200) -> DataFrame:
+def leak_grouped(flagged: DataFrame, top: int = 200) -> DataFrame:
     """Leak exposure per customer group."""
-    rows = leak_corrective_rows(items, flags)
+    rows = leak_corrective_rows(flagged)
     value = F.coalesce(F.col("approved"), F.lit(0.0))
     agg = rows.groupBy("customer_group").agg(
         F.min("customer_name").alias("main_customer"),
@@ -147,15 +174,16 @@ def leak_grouped(items: DataFrame, flags: DataFrame, top: int = 200) -> DataFram
     return agg.orderBy(F.col("valued_items").desc(), F.col("customer_group").asc_nulls_last()).limit(top)
 
 
-def leak_master_detail(items_in_scope: DataFrame, flags: DataFrame, top_groups: int = 20,
+def leak_master_detail(flagged: DataFrame, flt: ItemFilter = NO_FILTER, top_groups: int = 20,
                        per_group: int = 10) -> DataFrame:
     """Top customer groups by leak value, each with its costliest leak orders nested.
 
-    ``items_in_scope`` are the items under the same window and asset filters
-    as the flags. Orders per group are cut with ``row_number() <= per_group``,
-    which Spark plans as a group-limit before the shuffle.
+    ``flagged`` rows carry leak flags judged under ``flt``; the listed rows are
+    the leak orders' corrective items under the same filters. Orders per group
+    are cut with ``row_number() <= per_group``, which Spark plans as a group
+    limit before the shuffle.
     """
-    rows = leak_corrective_rows(items_in_scope, flags).filter(
+    rows = flt.apply(leak_corrective_rows(flagged)).filter(
         F.coalesce(F.col("approved"), F.lit(0.0)) > 0)
     groups = rows.groupBy("customer_group").agg(
         F.min("customer_name").alias("main_customer"),
@@ -185,18 +213,18 @@ def leak_master_detail(items_in_scope: DataFrame, flags: DataFrame, top_groups:
         "customer_group", "main_customer", "customers", "orders", "value", detail.alias("detail"))
 
 
-def top_leak_group(items: DataFrame, flags: DataFrame) -> DataFrame:
+def top_leak_group(flagged: DataFrame) -> DataFrame:
     """The customer group with the most leak orders (ties: least group), one row."""
-    per = leak_corrective_rows(items, flags).filter(F.col("order_id").isNotNull()) \
+    per = leak_corrective_rows(flagged) \
         .select("customer_group", "order_id").distinct()
     return per.groupBy("customer_group").agg(F.count(F.lit(1)).alias("_n")) \
         .orderBy(F.col("_n").desc(), F.col("customer_group").asc_nulls_last()).limit(1) \
         .select("customer_group")
 
 
-def leak_detail_group(items: DataFrame, flags: DataFrame, group: DataFrame, limit: int = 500) -> DataFrame:
+def leak_detail_group(flagged: DataFrame, group: DataFrame, limit: int = 500) -> DataFrame:
     """Newest valued corrective items of leak orders of one customer group."""
-    rows = leak_corrective_rows(items, flags).join(group, "customer_group", "left_semi") \
+    rows = leak_corrective_rows(flagged).join(group, "customer_group", "left_semi") \
         .filter(F.coalesce(F.col("approved"), F.lit(0.0)) > 0).select(*_ITEM_VIEW)
     return top_rows(rows, newest_first(), limit, "row_no")
 
@@ -298,10 +326,10 @@ FROM pr GROUP BY 1 HAVING count(DISTINCT CASE WHEN is_leak THEN order_id END) >
 ORDER BY leak_orders DESC, entity LIMIT 5""")
 
 
-def leak_by_region(scope: DataFrame, flags: DataFrame) -> DataFrame:
+def leak_by_region(scope: DataFrame, min_listed: int = 2) -> DataFrame:
     """Per region and asset family of the profile orders' rows: profile orders, leak
     orders and leak percentage (2 decimals)."""
-    rows = _profile_rows(scope, flags).select("region_code", "asset_family", "order_id", "is_leak")
+    rows = profile_rows(scope, min_listed).select("region_code", "asset_family", "order_id", "is_leak")
     per = rows.groupBy("region_code", "asset_family", "order_id").agg(F.max("is_leak").alias("is_leak"))
     agg = per.groupBy("region_code", "asset_family").agg(
         F.count(F.lit(1)).alias("profile_orders"), F.count_if("is_leak").alias("leak_orders"))

@@ -233,42 +233,46 @@ def leak_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def leak_monthly(spark: SparkSession, folder: str) -> DataFrame:
     ex, items = load(spark, folder)
-    scope, flags = _leak_flags(ex, items, ItemFilter(asset_type="VEHICLES"))
-    return leak.leak_monthly(scope, flags, DEFAULT.as_of)
+    scope = leak.scope_rows(items, ex.leak_parts, ItemFilter(asset_type="VEHICLES"))
+    return leak.leak_monthly(scope, DEFAULT.as_of, DEFAULT.leak_min_listed)
 
 
 def leak_top_merchant(spark: SparkSession, folder: str) -> DataFrame:
     ex, items = load(spark, folder)
-    scope, flags = _leak_flags(ex, items, _recent_vehicles())
-    return leak.leak_top_entities(scope, flags, leak.merchant_entity())
+    scope = leak.scope_rows(items, ex.leak_parts, _recent_vehicles())
+    return leak.leak_top_entities(scope, leak.merchant_entity(), min_listed=DEFAULT.leak_min_listed)
 
 
 def leak_top_approver(spark: SparkSession, folder: str) -> DataFrame:
     ex, items = load(spark, folder)
-    scope, flags = _leak_flags(ex, items, _recent_vehicles())
-    return leak.leak_top_entities(scope, flags, leak.approver_entity())
+    scope = leak.scope_rows(items, ex.leak_parts, _recent_vehicles())
+    return leak.leak_top_entities(scope, leak.approver_entity(), min_listed=DEFAULT.leak_min_listed)
+
+
+def _flagged(ex: Extracts, items: DataFrame, flt: ItemFilter = ItemFilter()) -> DataFrame:
+    return leak.with_leak_flag(items, ex.leak_parts, flt, DEFAULT.leak_min_listed)
 
 
 def leak_items(spark: SparkSession, folder: str) -> DataFrame:
     ex, items = load(spark, folder)
-    return leak.leak_items(items, _leak_flags(ex, items)[1])
+    return leak.leak_items(_flagged(ex, items))
 
 
 def leak_grouped(spark: SparkSession, folder: str) -> DataFrame:
     ex, items = load(spark, folder)
-    return leak.leak_grouped(items, _leak_flags(ex, items)[1])
+    return leak.leak_grouped(_flagged(ex, items))
 
 
 def leak_master_detail(spark: SparkSession, folder: str) -> DataFrame:
     ex, items = load(spark, folder)
     flt = _recent_vehicles()
-    return leak.leak_master_detail(flt.apply(items), _leak_flags(ex, items, flt)[1])
+    return leak.leak_master_detail(_flagged(ex, items, flt), flt)
 
 
 def leak_detail_group(spark: SparkSession, folder: str) -> DataFrame:
     ex, items = load(spark, folder)
-    flags = _leak_flags(ex, items)[1]
-    return leak.leak_detail_group(items, flags, leak.top_leak_group(items, flags))
+    flagged = _flagged(ex, items)
+    return leak.leak_detail_group(flagged, leak.top_leak_group(flagged))
 
 
 def order_detail(spark: SparkSession, folder: str) -> DataFrame:
@@ -530,5 +534,4 @@ def light_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def leak_by_region(spark: SparkSession, folder: str) -> DataFrame:
     ex, items = load(spark, folder)
-    scope, flags = _leak_flags(ex, items)
-    return leak.leak_by_region(scope, flags)
+    return leak.leak_by_region(leak.scope_rows(items, ex.leak_parts), DEFAULT.leak_min_listed)

@@ -43,8 +43,7 @@ def nightly_refresh(ex: Extracts, store: ItemStore, p: RunParams = DEFAULT) -> D
     scope = leak.scope_rows(recent_items, ex.leak_parts, ItemFilter(asset_type="VEHICLES"))
     store.write_table("leak_stats", leak.leak_stats(leak.order_flags(scope, p.leak_min_listed)))
     vehicles = leak.scope_rows(items, ex.leak_parts, ItemFilter(asset_type="VEHICLES"))
-    store.write_table("leak_monthly", leak.leak_monthly(
-        vehicles, leak.order_flags(vehicles, p.leak_min_listed), p.as_of))
+    store.write_table("leak_monthly", leak.leak_monthly(vehicles, p.as_of, p.leak_min_listed))
     counts = [store.read_table(t).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(t).alias("table"), "rows") for t in ("items_current", *DASHBOARD_TABLES)]
     return reduce(DataFrame.unionByName, counts)
@@ -70,9 +69,8 @@ def monthly_report(ex: Extracts, items: DataFrame, p: RunParams = DEFAULT, month
     share = light.light_share(light.light_summary(scored))
     samples = light.light_samples(scored)
     scope = leak.scope_rows(items, ex.leak_parts, _recent_vehicles(p))
-    flags = leak.order_flags(scope, p.leak_min_listed)
-    by_merchant = leak.leak_top_entities(scope, flags, leak.merchant_entity())
-    by_approver = leak.leak_top_entities(scope, flags, leak.approver_entity())
+    by_merchant = leak.leak_top_entities(scope, leak.merchant_entity(), min_listed=p.leak_min_listed)
+    by_approver = leak.leak_top_entities(scope, leak.approver_entity(), min_listed=p.leak_min_listed)
     parts = [
         _section(kpi_rows, "kpi", F.lit(None), F.col("metric"), F.col("value")),
         _section(share, "light_share", F.col("rank"), F.col("color"), F.col("pct"),

@@ -169,5 +169,5 @@ def test_leak_null_order_and_months(spark):
     assert sorted(r["order_id"] for r in leak.leak_orders(flags).collect()) == ["L"]
     stats = leak.leak_stats(flags).first()
     assert (stats["profile_orders"], stats["leak_orders"], stats["leak_pct"]) == (2, 1, 50.0)
-    monthly = {r["month"]: r for r in leak.leak_monthly(scope, flags, dt.datetime(2026, 1, 1)).collect()}
+    monthly = {r["month"]: r for r in leak.leak_monthly(scope, dt.datetime(2026, 1, 1)).collect()}
     assert monthly["2025-02"]["leak_orders"] == 1 and monthly["2025-01"]["profile_orders"] == 2
