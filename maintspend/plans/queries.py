@@ -479,7 +479,7 @@ def merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
     staging = _flatten(ex, lineage=True).join(touched, "service_sk", "left_semi").select(*ITEM_COLUMNS)
     store = fresh_store(spark)
     store.replace_items(base)
-    return store.replace_items(sync.merge_orders(store.items(), store.stage("staging", staging)))
+    return sync.merge_into_store(store, store.stage("staging", staging))
 
 
 def pricing_rebuild(spark: SparkSession, folder: str) -> DataFrame:

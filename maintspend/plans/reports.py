@@ -44,8 +44,9 @@ def nightly_refresh(ex: Extracts, store: ItemStore, p: RunParams = DEFAULT) -> D
     store.write_table("leak_stats", leak.leak_stats(leak.order_flags(scope, p.leak_min_listed)))
     vehicles = leak.scope_rows(items, ex.leak_parts, ItemFilter(asset_type="VEHICLES"))
     store.write_table("leak_monthly", leak.leak_monthly(vehicles, p.as_of, p.leak_min_listed))
-    counts = [store.read_table(t).agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(t).alias("table"), "rows") for t in ("items_current", *DASHBOARD_TABLES)]
+    tables = [("items", store.items())] + [(t, store.read_table(t)) for t in DASHBOARD_TABLES]
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
+              for name, df in tables]
     return reduce(DataFrame.unionByName, counts)
 
 

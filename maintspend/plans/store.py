@@ -1,11 +1,14 @@
 """The stored item table and its derived tables under one root folder.
 
-The item table is written as immutable versions, partitioned by transaction
-month, plus a one-row pointer to the current version that is replaced only
-after the new version is complete. A sync that dies half-way leaves the old
-version current, so rerunning it gives the same table; readers never see a
-half-written table. Derived tables (benchmarks, savings, header, sync log) are
-replaced whole on every sync.
+The item table is a set of month folders (Parquet, one folder per transaction
+month, plus one for undated rows) and a manifest that names, for every month,
+the folder holding its current rows. A sync writes only the months it changes
+into a new version folder and then adds a new manifest version that points the
+changed months there and keeps the others where they are; months that expire
+simply leave the manifest. Nothing is deleted or rewritten in place: a sync that
+dies half-way leaves the previous manifest current, so rerunning it gives the
+same table, and readers never see a half-written table. Derived tables
+(benchmarks, savings, header, sync log) are replaced whole on every sync.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +40,22 @@ ITEM_SCHEMA = T.StructType([
     ]
 ])
 
-_STORED_SCHEMA = T.StructType([*ITEM_SCHEMA.fields, T.StructField("tx_month", T.StringType(), True)])
+_MANIFEST_SCHEMA = T.StructType([
+    T.StructField("month", T.StringType(), True),
+    T.StructField("path", T.StringType(), True),
+    T.StructField("version", T.StringType(), True),
+])
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def month_key(ts_col: str = "tx_ts"):
+    """Month folder of a row: 'yyyy-MM' of its transaction time (null if undated)."""
+    return F.date_format(ts_col, "yyyy-MM")
+
+
+def _new_version() -> str:
+    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 class ItemStore:
@@ -50,44 +69,94 @@ class ItemStore:
         return f"{self.root}/{table}"
 
     # -- item table ---------------------------------------------------------
-    def current_version(self) -> str | None:
+    def manifest(self) -> dict[str | None, str] | None:
+        """Current month → folder map; None before the first load. The manifest has
+        one row per month of the table, so it is small by construction."""
         try:
-            row = self.spark.read.parquet(self.path("items_current")).first()
-        except AnalysisException:
+            versions = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self.path("items_manifest"))
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        latest = versions.agg(F.max("version").alias("v")).first()["v"]
+        if latest is None:
             return None
-        return row["version"] if row else None
+        rows = versions.filter(F.col("version") == latest).collect()
+        return {r["month"]: r["path"] for r in rows if r["path"]}
 
     def has_items(self) -> bool:
-        return self.current_version() is not None
-
-    def items(self, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
-        """The current item table; with ``start`` / ``end`` only rows with
-        start <= tx_ts < end, read from the matching month partitions only (the
-        month bounds are added as partition filters, which Catalyst cannot derive
-        from the tx_ts range by itself)."""
-        version = self.current_version()
-        if version is None:
+        return self.manifest() is not None
+
+    def _read_months(self, folders: Iterable[str]) -> DataFrame:
+        folders = sorted(set(folders))
+        if not folders:
             return self.spark.createDataFrame([], ITEM_SCHEMA)
-        stored = self.spark.read.schema(_STORED_SCHEMA).parquet(self.path(f"items/{version}"))
-        month, tx = F.col("tx_month"), F.col("tx_ts")
+        return self.spark.read.schema(ITEM_SCHEMA).parquet(*folders).select(*ITEM_COLUMNS)
+
+    def items(self, start: dt.datetime | None = None, end: dt.datetime | None = None,
+              months: Iterable[str | None] | None = None) -> DataFrame:
+        """The current item table. With ``start`` / ``end`` only rows with
+        start <= tx_ts < end, and only the month folders that can hold them are
+        read; with ``months`` only those month folders (None = undated rows)."""
+        wanted = dict(self.manifest() or {})
+        if months is not None:
+            keep = set(months)
+            wanted = {m: p for m, p in wanted.items() if m in keep}
         if start is not None:
-            stored = stored.filter((month >= start.strftime("%Y-%m"))
-                                   & (tx >= F.lit(start).cast("timestamp")))
+            lo = start.strftime("%Y-%m")
+            wanted = {m: p for m, p in wanted.items() if m is not None and m >= lo}
         if end is not None:
-            stored = stored.filter((month <= end.strftime("%Y-%m"))
-                                   & (tx < F.lit(end).cast("timestamp")))
-        return stored.select(*ITEM_COLUMNS)
+            hi = end.strftime("%Y-%m")
+            wanted = {m: p for m, p in wanted.items() if m is not None and m <= hi}
+        rows = self._read_months(wanted.values())
+        if start is not None:
+            rows = rows.filter(F.col("tx_ts") >= F.lit(start).cast("timestamp"))
+        if end is not None:
+            rows = rows.filter(F.col("tx_ts") < F.lit(end).cast("timestamp"))
+        return rows
+
+    def _write_months(self, rows: DataFrame, version: str) -> dict[str | None, str]:
+        """Write ``rows`` into month folders of a new version; returns the folders
+        written (listed from the partition values, not by scanning the rows)."""
+        base = self.path(f"items/{version}")
+        (rows.select(*ITEM_COLUMNS).withColumn("tx_month", month_key())
+         .sortWithinPartitions("tx_month")
+         .write.mode("errorifexists").partitionBy("tx_month").parquet(base))
+        try:
+            written = self.spark.read.schema("tx_month string").parquet(base) \
+                .select("tx_month").distinct().collect()
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return {}
+            raise
+        out = {}
+        for r in written:
+            folder = r["tx_month"] if r["tx_month"] is not None else _NULL_PARTITION
+            out[r["tx_month"]] = f"{base}/tx_month={folder}"
+        return out
+
+    def _publish(self, manifest: dict[str | None, str], version: str) -> None:
+        rows = [(m, p) for m, p in manifest.items()] or [(None, None)]
+        self.spark.createDataFrame(rows, "month string, path string").coalesce(1) \
+            .write.mode("errorifexists").parquet(self.path(f"items_manifest/version={version}"))
 
     def replace_items(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` as a new version (partitioned by month) and make it current."""
-        version = f"v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        (rows.select(*ITEM_COLUMNS)
-         .withColumn("tx_month", F.date_format("tx_ts", "yyyy-MM"))
-         .sortWithinPartitions("tx_month")
-         .write.mode("errorifexists").partitionBy("tx_month")
-         .parquet(self.path(f"items/{version}")))
-        pointer = self.spark.createDataFrame([(version,)], "version string")
-        pointer.coalesce(1).write.mode("overwrite").parquet(self.path("items_current"))
+        """Make ``rows`` the whole item table (a full load)."""
+        version = _new_version()
+        self._publish(self._write_months(rows, version), version)
+        return self.items()
+
+    def replace_months(self, rows: DataFrame, touched: Iterable[str | None],
+                       dropped: Iterable[str | None] = ()) -> DataFrame:
+        """Replace the rows of the ``touched`` months by ``rows`` (which must lie in
+        those months; a touched month without rows becomes empty) and remove the
+        ``dropped`` months. Other months keep their folders."""
+        version = _new_version()
+        written = self._write_months(rows, version)
+        gone = set(touched) | set(dropped)
+        manifest = {m: p for m, p in (self.manifest() or {}).items() if m not in gone}
+        manifest.update(written)
+        self._publish(manifest, version)
         return self.items()
 
     # -- derived tables ------------------------------------------------------

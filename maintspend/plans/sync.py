@@ -31,7 +31,7 @@ from maintspend.operators.flatten import (
 )
 from maintspend.operators.pricing import ref_labor, ref_part, ref_total, savings_per_item
 from maintspend.plans.instances import days_before
-from maintspend.plans.store import ItemStore
+from maintspend.plans.store import ItemStore, month_key
 from maintspend.sources.extracts import Extracts, as_of_extracts
 
 
@@ -203,18 +203,49 @@ def sync_full_load(ex: Extracts, store: ItemStore, as_of: dt.datetime, days: int
     return _finish(store, fetched, as_of, "FULL")
 
 
+def merge_into_store(store: ItemStore, staging: DataFrame, as_of: dt.datetime | None = None,
+                     days: int | None = None) -> DataFrame:
+    """Merge ``staging`` into the stored items at order grain, writing only the
+    months touched by the old or the new version of a staged order; with ``as_of``
+    and ``days`` also apply retention (expired months leave the table, the
+    boundary month is rewritten). Returns the new stored table."""
+    month = month_key()
+    staged_ids = staging.filter(F.col("order_id").isNotNull()).select("order_id").distinct()
+    old_months = store.items().join(staged_ids, "order_id", "left_semi").select(month.alias("m"))
+    new_months = staging.select(month.alias("m"))
+    # Months are bounded by the table's time span.
+    touched = {r["m"] for r in old_months.union(new_months).distinct().collect()}
+    dropped: set[str | None] = set()
+    if as_of is not None and days is not None:
+        cutoff = days_before(as_of, days)
+        first_kept = cutoff.strftime("%Y-%m")
+        present = set((store.manifest() or {}).keys())
+        dropped = {m for m in present if m is not None and m < first_kept}
+        touched = (touched - dropped) | ({first_kept} & present)
+    before = store.items(months=touched)
+    merged = merge_orders(before, staging)
+    if as_of is not None and days is not None:
+        merged = retention(merged, as_of, days)
+        touched = {m for m in touched if m is None or m >= days_before(as_of, days).strftime("%Y-%m")}
+    # Rows outside the touched months must never reach a month folder that stays.
+    dated = [m for m in touched if m is not None]
+    in_touched = month.isin(*dated) if dated else F.lit(False)
+    if None in touched:
+        in_touched = in_touched | month.isNull()
+    return store.replace_months(merged.filter(in_touched), touched, dropped)
+
+
 def sync_incremental(ex: Extracts, store: ItemStore, as_of: dt.datetime, days: int) -> DataFrame:
     """Plan gap and new-data parts from the stored extent, fetch them, merge at
-    order grain, apply retention and write the result as the new stored version.
-    With nothing stored it is a full load."""
+    order grain into the months they touch, apply retention and publish the new
+    table version. With nothing stored it is a full load."""
     if not store.has_items():
         return sync_full_load(ex, store, as_of, days)
-    stored = store.items()
-    parts = plan_for(stored, as_of, days)
+    parts = plan_for(store.items(), as_of, days)
     if parts[0].mode == "FULL":
         return sync_full_load(ex, store, as_of, days)
     fetched = store.stage("fetched", fetch(ex, as_of, parts))
-    store.replace_items(retention(merge_orders(stored, fetched), as_of, days))
+    merge_into_store(store, fetched, as_of, days)
     return _finish(store, fetched, as_of, "INCREMENTAL")
 
 

@@ -114,17 +114,28 @@ def test_sync_metadata_row(spark):
     assert empty["records"] == 0 and empty["watermark"] == "2026-01-01"
 
 
-def test_store_versions(spark):
+def test_store_merge_rewrites_only_touched_months(spark):
     store = ItemStore(spark, os.path.join(tempfile.mkdtemp(prefix="store-"), "root"))
     assert not store.has_items() and store.items().count() == 0
-    first = items_df(spark, [{"order_id": "A", "item_id": "1", "tx_ts": ts("2025-01-01")}])
-    store.replace_items(first)
-    v1 = store.current_version()
-    merged = sync.merge_orders(store.items(), items_df(spark, [
-        {"order_id": "B", "item_id": "1", "tx_ts": ts("2025-02-01")}]))
-    store.replace_items(merged)
-    assert store.current_version() != v1
-    assert sorted(r["order_id"] for r in store.items().collect()) == ["A", "B"]
+    store.replace_items(items_df(spark, [
+        {"order_id": "A", "item_id": "1", "tx_ts": ts("2025-01-05")},
+        {"order_id": "A", "item_id": "2", "tx_ts": ts("2025-02-05")},   # order A spans two months
+        {"order_id": "B", "item_id": "1", "tx_ts": ts("2025-03-05")},
+        {"order_id": "C", "item_id": "1", "tx_ts": ts("2024-01-05")},   # expires below
+        {"order_id": "D", "item_id": "1", "tx_ts": None},
+    ]))
+    first = store.manifest()
+    assert set(first) == {"2024-01", "2025-01", "2025-02", "2025-03", None}
+    staging = items_df(spark, [{"order_id": "A", "item_id": "1", "status": "PENDING",
+                                "tx_ts": ts("2025-04-01")}])
+    sync.merge_into_store(store, staging, as_of=dt.datetime(2025, 12, 31), days=450)
+    after = store.manifest()
+    assert set(after) == {"2025-03", "2025-04", None}            # 2025-01/02 emptied, 2024-01 expired
+    assert after["2025-03"] == first["2025-03"] and after[None] == first[None]   # untouched: same folder
+    got = sorted((r["order_id"], r["item_id"], r["status"]) for r in store.items().collect()
+                 if r["order_id"] != "D")
+    assert got == [("A", "1", "PENDING"), ("B", "1", "APPROVED")]
+    assert store.items().count() == 3
 
 
 def test_number_rows_matches_a_single_sort(spark):
@@ -138,7 +149,7 @@ def test_number_rows_matches_a_single_sort(spark):
     assert [r["position"] for r in page] == list(range(21, 31))
 
 
-def test_store_reads_a_time_range_from_month_partitions(spark, capsys):
+def test_store_reads_a_time_range_from_month_folders(spark):
     store = ItemStore(spark, os.path.join(tempfile.mkdtemp(prefix="store-"), "root"))
     store.replace_items(items_df(spark, [
         {"order_id": "A", "item_id": "1", "tx_ts": ts("2025-11-30 23:00")},
@@ -146,7 +157,5 @@ def test_store_reads_a_time_range_from_month_partitions(spark, capsys):
         {"order_id": "C", "item_id": "1", "tx_ts": None}]))
     recent = store.items(start=dt.datetime(2025, 12, 1))
     assert [r["order_id"] for r in recent.collect()] == ["B"]
-    recent.explain()
-    plan = capsys.readouterr().out
-    assert "PartitionFilters: [isnotnull(tx_month" in plan and "2025-12" in plan
+    assert recent.inputFiles() and all("tx_month=2025-12" in f for f in recent.inputFiles())
     assert store.items().count() == 3
