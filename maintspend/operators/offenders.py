@@ -32,22 +32,27 @@ def _recent_corrective(items: DataFrame, since: dt.datetime) -> DataFrame:
         & (F.trim(F.col("merchant")) != ""))
 
 
-def top_offenders_savings(items: DataFrame, savings: DataFrame, since: dt.datetime,
-                          min_quoted: float = 5000.0, largest: int = 20, top: int = 3) -> DataFrame:
+def top_offenders_savings(items: DataFrame, labor_bench: DataFrame, part_bench: DataFrame,
+                          since: dt.datetime, min_quoted: float = 5000.0, largest: int = 20,
+                          top: int = 3) -> DataFrame:
     """Among the ``largest`` workshops by quoted volume (above ``min_quoted``), the
-    ``top`` with the lowest savings rate."""
-    rows = _recent_corrective(items, since).filter(F.coalesce(F.col("quoted"), F.lit(0.0)) > 0)
+    ``top`` with the lowest savings rate. Volumes count rows with a quoted value;
+    an order's savings count all its savings rows in the window (computed on the
+    same rows against the benchmarks, so no join to a savings table)."""
+    rows = with_savings(_recent_corrective(items, since), labor_bench, part_bench)
     z = F.lit(0.0)
+    priced = F.coalesce(F.col("quoted"), z) > 0
     per_order = rows.groupBy("merchant", "order_id").agg(
-        F.sum(F.coalesce(F.col("quoted"), z)).alias("quoted"),
-        F.sum(F.coalesce(F.col("approved"), z)).alias("approved"))
-    order_sav = savings.filter((F.col("kind") == CORRECTIVE)
-                               & (F.col("tx_ts") >= F.lit(since).cast("timestamp"))) \
-        .groupBy("order_id").agg(F.sum("sav_total").alias("sav"))
-    per_merchant = per_order.join(order_sav, "order_id", "left").groupBy("merchant").agg(
+        F.count_if(priced).alias("_priced"),
+        F.sum(F.when(priced, F.coalesce(F.col("quoted"), z)).otherwise(z)).alias("quoted"),
+        F.sum(F.when(priced, F.coalesce(F.col("approved"), z)).otherwise(z)).alias("approved"),
+        F.sum(F.coalesce(F.col("sav_total"), z)).alias("sav"),
+    ).filter(F.col("_priced") > 0)
+    # A missing order id matches no order's savings.
+    sav = F.when(F.col("order_id").isNotNull(), F.col("sav")).otherwise(z)
+    per_merchant = per_order.groupBy("merchant").agg(
         F.sum("quoted").alias("quoted_vol"), F.sum("approved").alias("approved_vol"),
-        F.sum(F.coalesce(F.col("sav"), z)).alias("savings"),
-        F.count("order_id").alias("orders"))
+        F.sum(sav).alias("savings"), F.count("order_id").alias("orders"))
     big = per_merchant.filter(F.col("quoted_vol") > min_quoted) \
         .orderBy(F.col("quoted_vol").desc(), F.col("merchant").asc()).limit(largest)
     rated = big.withColumn("rate", safe_ratio(F.col("savings"), F.col("approved_vol") + F.col("savings")))

@@ -380,7 +380,8 @@ def ref_auto_labor(spark: SparkSession, folder: str) -> DataFrame:
 def top_offenders_savings(spark: SparkSession, folder: str) -> DataFrame:
     items = load(spark, folder)[1]
     since = days_before(DEFAULT.as_of, DEFAULT.recent_days)
-    return offenders.top_offenders_savings(items, pricing.savings_per_item(items), since)
+    return offenders.top_offenders_savings(items, pricing.ref_labor(items), pricing.ref_part(items),
+                                           since)
 
 
 def top_silent_merchants(spark: SparkSession, folder: str) -> DataFrame:
