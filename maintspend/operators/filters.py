@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maintspend.functions.columns import EQUIPMENT_FAMILIES, part_labor_key
+from maintspend.operators.flatten import with_items
 
 _PERIOD = re.compile(r"^(\d{4})-(\d{2})$")
 _DATE = re.compile(r"^\d{4}-\d{2}-\d{2}$")
@@ -133,3 +134,13 @@ class ItemFilter:
 
 
 NO_FILTER = ItemFilter()
+
+
+# DuckDB statement of the dashboard filter instance (periods 2025-03 and 2025-11 with
+# one malformed entry, regions SP and MG, vehicles only), used in tests.
+FILTER_ITEMS_SQL = with_items("""
+SELECT * FROM items
+WHERE ((tx_ts >= TIMESTAMP '2025-03-01' AND tx_ts < TIMESTAMP '2025-04-01')
+       OR (tx_ts >= TIMESTAMP '2025-11-01' AND tx_ts < TIMESTAMP '2025-12-01'))
+  AND region_code IN ('SP', 'MG')
+  AND coalesce(asset_family, '') NOT IN ('MACHINE', 'GENSET', 'FORKLIFT')""")

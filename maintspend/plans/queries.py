@@ -43,6 +43,11 @@ def flatten_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return _rejects(read_extracts(spark, folder))
 
 
+def filter_items(spark: SparkSession, folder: str) -> DataFrame:
+    flt = ItemFilter(periods=("2025-03", "2025-11", "bad"), regions=("SP", "MG"), asset_type="VEHICLES")
+    return flt.apply(load(spark, folder)[1])
+
+
 # --- pricing -----------------------------------------------------------------
 
 def ref_labor(spark: SparkSession, folder: str) -> DataFrame:
