@@ -22,6 +22,16 @@ def _non_blank(col: str):
     return F.col(col).isNotNull() & (F.col(col) != "")
 
 
+def has_data(items: DataFrame) -> bool:
+    """Whether there is at least one row (reads at most one row)."""
+    return len(items.take(1)) > 0
+
+
+def split_kind(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The corrective and the preventive rows, for views kept per kind."""
+    return (items.filter(F.col("kind") == CORRECTIVE), items.filter(F.col("kind") == "PREVENTIVE"))
+
+
 def opt_customers(items: DataFrame) -> DataFrame:
     """Distinct customer names ranked in ascending binary order. The list is
     bounded by the customer dimension, so one ordered window over it is cheap."""

@@ -48,6 +48,14 @@ def period_months(periods: Sequence[str]) -> list[dt.datetime]:
     return sorted(set(out))
 
 
+def period_bounds(periods: Sequence[str]) -> tuple[dt.date, dt.date] | None:
+    """First day of the earliest and last day of the latest well-formed period."""
+    months = period_months(periods)
+    if not months:
+        return None
+    return months[0].date(), (next_month(months[-1]) - dt.timedelta(days=1)).date()
+
+
 def ts_range(col: Column, start, end) -> Column:
     """start <= col < end on timestamps (either bound may be None)."""
     conds = []

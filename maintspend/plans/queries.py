@@ -14,7 +14,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maintspend.operators import catalog, leak, legacy, light, offenders, pricing, refsets, review
+from maintspend.operators import (
+    catalog,
+    leak,
+    legacy,
+    light,
+    offenders,
+    presentation,
+    pricing,
+    refsets,
+    review,
+)
 from maintspend.operators import evolution as evo
 from maintspend.operators.filters import ItemFilter
 from maintspend.operators.flatten import ITEM_COLUMNS
@@ -125,6 +135,10 @@ def silent_all_items(spark: SparkSession, folder: str) -> DataFrame:
     return evo.silent_all_items(load(spark, folder)[1])
 
 
+def chart_series(spark: SparkSession, folder: str) -> DataFrame:
+    return presentation.chart_series(evolution_month(spark, folder), "month")
+
+
 def kpi_headline(spark: SparkSession, folder: str) -> DataFrame:
     return evo.kpi_headline(evolution_month(spark, folder))
 
