@@ -92,18 +92,21 @@ def value_range(items: DataFrame) -> DataFrame:
 
 
 def tooltip_top(items: DataFrame, month: dt.datetime | None = None) -> DataFrame:
-    """Top 5 customers, 5 parts and 3 labour types by corrective item count."""
+    """Top 5 customers, 5 parts and 3 labour types by corrective item count, in one
+    pass: names are stacked into (list, name) pairs, counted once, and cut per list
+    with ``row_number`` (a group limit before the shuffle)."""
     rows = _corrective(items)
     if month is not None:
         rows = rows.filter(in_month(F.col("tx_ts"), month))
-
-    def one(list_name: str, col: str, n: int, blank_ok: bool) -> DataFrame:
-        sub = rows.filter(F.col(col).isNotNull() if blank_ok else _non_blank(col))
-        top = _top_by_count(sub, col, n, "name")
-        return top.select(F.lit(list_name).alias("list"), "rank", "name", "n")
-
-    return one("customer", "customer_name", 5, True).unionByName(one("part", "part", 5, False)) \
-        .unionByName(one("labor", "labor_type", 3, False))
+    pairs = rows.selectExpr(
+        "stack(3, 'customer', customer_name, 'part', part, 'labor', labor_type) AS (list, name)")
+    # Customers may be blank; parts and labour types may not.
+    kept = pairs.filter(F.col("name").isNotNull() & ((F.col("list") == "customer") | (F.col("name") != "")))
+    counts = kept.groupBy("list", "name").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("list").orderBy(F.col("n").desc(), F.col("name").asc())
+    ranked = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= 5)
+    return ranked.filter((F.col("list") != "labor") | (F.col("rank") <= 3)) \
+        .select("list", "rank", "name", "n")
 
 
 def date_bounds(months: DataFrame) -> DataFrame:

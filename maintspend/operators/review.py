@@ -30,12 +30,11 @@ def review_rows(items: DataFrame, parts: Sequence[str] | None = None,
 
 
 def review_options(rows: DataFrame) -> DataFrame:
-    """Distinct non-null customers, parts and labour types of the review rows."""
-    def one(name: str, col: str) -> DataFrame:
-        return rows.filter(F.col(col).isNotNull()).select(F.lit(name).alias("list"),
-                                                          F.col(col).alias("value")).distinct()
-    return one("customer", "customer_name").unionByName(one("part", "part")) \
-        .unionByName(one("labor", "labor_type"))
+    """Distinct non-null customers, parts and labour types of the review rows, in
+    one pass: the three columns are stacked into (list, value) pairs first."""
+    pairs = rows.selectExpr(
+        "stack(3, 'customer', customer_name, 'part', part, 'labor', labor_type) AS (list, value)")
+    return pairs.filter(F.col("value").isNotNull()).distinct()
 
 
 def review_count(rows: DataFrame) -> DataFrame:
