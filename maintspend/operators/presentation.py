@@ -90,8 +90,10 @@ SELECT bucket,
          AS period_text,
        quoted_corr + quoted_prev AS volume, sav_corr + sav_prev AS savings,
        orders_corr + orders_prev AS orders, orders_corr, orders_prev,
-       round(100 * rate_all, 2) AS rate_all_pct, round(100 * rate_corr, 2) AS rate_corr_pct,
-       round(100 * rate_prev, 2) AS rate_prev_pct, round(100 * silent_rate_all, 2) AS silent_rate_all_pct,
+       CAST(round(CAST(100 * rate_all AS DECIMAL(38, 9)), 2) AS DOUBLE) AS rate_all_pct,
+       CAST(round(CAST(100 * rate_corr AS DECIMAL(38, 9)), 2) AS DOUBLE) AS rate_corr_pct,
+       CAST(round(CAST(100 * rate_prev AS DECIMAL(38, 9)), 2) AS DOUBLE) AS rate_prev_pct,
+       CAST(round(CAST(100 * silent_rate_all AS DECIMAL(38, 9)), 2) AS DOUBLE) AS silent_rate_all_pct,
        partial
 FROM evo""")
 
