@@ -8,7 +8,8 @@ changed months there and keeps the others where they are; months that expire
 simply leave the manifest. Nothing is deleted or rewritten in place: a sync that
 dies half-way leaves the previous manifest current, so rerunning it gives the
 same table, and readers never see a half-written table. Derived tables
-(benchmarks, savings, header, sync log) are replaced whole on every sync.
+(benchmarks, savings, header, sync log) get a new version on every sync; readers
+take the newest.
 """
 
 from __future__ import annotations
@@ -161,12 +162,17 @@ class ItemStore:
 
     # -- derived tables ------------------------------------------------------
     def write_table(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace table ``name`` with ``df`` and return it as read back."""
-        df.write.mode("overwrite").parquet(self.path(name))
+        """Replace table ``name`` with ``df`` and return it as read back. Each write
+        is a new version folder; readers take the newest complete one, so nothing
+        is deleted and a failed write leaves the previous version in place."""
+        df.write.mode("errorifexists").parquet(self.path(f"{name}/version={_new_version()}"))
         return self.read_table(name)
 
     def read_table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The newest version of table ``name``."""
+        versions = self.spark.read.parquet(self.path(name))
+        latest = versions.agg(F.max("version").alias("v")).first()["v"]
+        return versions.filter(F.col("version") == latest).drop("version")
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Materialise ``df`` under a fresh staging folder and read it back; cuts the
