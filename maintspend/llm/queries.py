@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maintspend.llm import personal_data, simhash
+from maintspend.llm import contamination, personal_data, quality, simhash, toxicity
+from maintspend.llm.words import held_out
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +43,30 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         *[F.size(of(kind)).cast("bigint").alias(f"n_{kind}")
           for kind in ("email", "ip", "card", "phone", "account", "national_id")],
         F.sha2(listed(of("email", "ip", "card", "phone")), 256).alias("base_sha256"), listed(F.col("personal_data")).alias("spans"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document consists of passages of 13 words from the benchmark."""
+    found = contamination.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        contamination.is_contaminated().alias("contaminated"), F.size("near_items").cast("bigint").alias("n_near_items"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document by a model that never sees the labels of one third of them."""
+    docs = _table(spark, folder, "documents")
+    hidden = held_out(F.col("doc_id"), folds=3, fold=1)
+    model = toxicity.fit(docs, _table(spark, folder, "labels").filter(~hidden))
+    scored = docs.select("doc_id", hidden.alias("held_out"), toxicity.toxicity_column(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by a model that never sees the labels of one fifth of them."""
+    docs = _table(spark, folder, "documents")
+    hidden = held_out(F.col("doc_id"), folds=5, fold=0)
+    model = quality.fit(docs, _table(spark, folder, "labels").filter(~hidden))
+    scored = docs.select("doc_id", hidden.alias("held_out"), quality.quality_column(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Every byte that is no ASCII digit or letter and not part of a multi-byte
@@ -38,3 +39,14 @@ def byte_texts(texts: pa.Array) -> Iterator[bytes]:
 def held_out(doc_id, folds: int, fold: int):
     """Whether a document belongs to the held-out fold: crc32 of its id as text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds == fold
+
+
+def balanced_sample(docs: DataFrame, labels: DataFrame, id_col: str, label_col: str, per_class: int) -> DataFrame:
+    """Labelled documents for training: at most ``per_class`` with label 1 and as many with label 0.
+
+    The ids are chosen by their hash from ``labels`` alone, so only the texts of
+    the sample are read further. Rows with other labels or none are left out.
+    """
+    chosen = [labels.filter(F.col(label_col) == label).select(id_col, label_col)
+              .orderBy(F.xxhash64(id_col), id_col).limit(per_class) for label in (0, 1)]
+    return docs.join(F.broadcast(chosen[0].union(chosen[1])), id_col)
