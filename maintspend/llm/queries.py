@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maintspend.llm import contamination, personal_data, quality, simhash, toxicity
+from maintspend.llm import contamination, personal_data, quality, simhash, toxicity, vector_search
 from maintspend.llm.words import held_out
 
 
@@ -70,3 +70,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.fit(docs, _table(spark, folder, "labels").filter(~hidden))
     scored = docs.select("doc_id", hidden.alias("held_out"), quality.quality_column(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every twentieth embedding."""
+    vectors = _table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), vector_search.scaled_vector(F.col("embedding"), 64).alias("v"))
+    return vector_search.top_k(vectors, vectors.filter(F.col("id") % 20 == 0), k=20)
