@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maintspend.llm import contamination, personal_data, quality, simhash, toxicity, vector_search
+from maintspend.llm import contamination, licenses, mixing, personal_data, quality, simhash, toxicity, vector_search
 from maintspend.llm.words import held_out
 
 
@@ -77,3 +77,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = _table(spark, folder, "embeddings").select(
         F.col("vec_id").alias("id"), vector_search.scaled_vector(F.col("embedding"), 64).alias("v"))
     return vector_search.top_k(vectors, vectors.filter(F.col("id") % 20 == 0), k=20)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents, with the share of its words found and their place."""
+    return licenses.find_licenses(_table(spark, folder, "documents"))
+
+
+def training_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Training order of the documents with small sources raised, none repeated more than twice."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("n_tokens"))
+    return mixing.mix_sources(docs, F.col("n_tokens"), max_epochs=2.0)
