@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maintspend.llm import contamination, licenses, mixing, personal_data, quality, simhash, toxicity, vector_search
+from maintspend.llm import contamination, licenses, line_dedup, mixing, personal_data, quality, simhash, toxicity, vector_search
 from maintspend.llm.words import held_out
 
 
@@ -88,3 +88,14 @@ def training_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Training order of the documents with small sources raised, none repeated more than twice."""
     docs = _table(spark, folder, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("n_tokens"))
     return mixing.mix_sources(docs, F.col("n_tokens"), max_epochs=2.0)
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of every document that repeat an earlier line, exactly or nearly."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    gone = line_dedup.repeated_lines(docs).groupBy(F.col("doc").alias("doc_id")) \
+        .agg(F.sort_array(F.collect_list("line")).alias("removed_lines"))
+    n_lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0))
+    return docs.select("doc_id", F.when(F.col("text").isNull(), 0).otherwise(n_lines).alias("n_lines")) \
+        .join(gone, "doc_id", "left") \
+        .select("doc_id", "n_lines", F.coalesce(F.size("removed_lines"), F.lit(0)).alias("n_removed"), "removed_lines")
