@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maintspend.llm import contamination, licenses, line_dedup, mixing, personal_data, quality, simhash, toxicity, vector_search
+from maintspend.llm import contamination, licenses, line_dedup, mixing, personal_data, quality, simhash, suffix_tree, toxicity, vector_search
 from maintspend.llm.words import held_out
 
 
@@ -99,3 +99,13 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", F.when(F.col("text").isNull(), 0).otherwise(n_lines).alias("n_lines")) \
         .join(gone, "doc_id", "left") \
         .select("doc_id", "n_lines", F.coalesce(F.size("removed_lines"), F.lit(0)).alias("n_removed"), "removed_lines")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a suffix tree learned from nine tenths of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    hidden = held_out(F.col("doc_id"), folds=10, fold=0)
+    tree, counts = suffix_tree.train(docs.filter(~hidden))
+    return suffix_tree.score(docs, tree, counts).select(
+        "doc_id", hidden.alias("held_out"), "n_tokens", "n_known", F.lit(tree.total).cast("bigint").alias("train_tokens"),
+        "base_score", "score")
