@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from maintspend.llm.sharing import shared
 from maintspend.llm.words import byte_texts, plain_words
 from maintspend.session import checkpoint_dir
 
@@ -61,7 +62,7 @@ class TestPhrases:
 def build_index(docs: DataFrame, phrases, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Positional postings of the test vocabulary over all of ``docs``, one row per shard.
 
-    ``phrases`` is a broadcast ``TestPhrases``. Positions count words from the
+    ``phrases`` is a shared ``TestPhrases``. Positions count words from the
     start of the shard; documents lie one window apart, so no phrase spans two.
     """
 
@@ -220,13 +221,13 @@ def find_contamination(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id"
         raise ValueError(f"the test texts take {size >> 20} MB, more than max_test_mb={max_test_mb}; search them in parts")
     rows = tests.filter("text IS NOT NULL").collect()
     phrases = TestPhrases([r.text.encode() for r in rows], window)
-    shared = spark.sparkContext.broadcast(phrases)
-    index = build_index(docs, shared, id_col, text_col).checkpoint()
+    common_data = shared(phrases)
+    index = build_index(docs, common_data, id_col, text_col).checkpoint()
     counts = index.select(F.explode(F.arrays_zip(
         "terms", F.transform("terms", lambda t, i: F.col("lists")[i + 1] - F.col("lists")[i]).alias("n"))).alias("t")) \
         .groupBy("t.terms").agg(F.sum("t.n").alias("n")).collect()  # at most one row per test word
     order = phrases.by_rarity({r.terms: r.n for r in counts})
-    found = search_index(index, shared, spark.sparkContext.broadcast(order), slack)
+    found = search_index(index, common_data, shared(order), slack)
     names = F.lit([r.item for r in rows]) if rows else F.array().cast("array<string>")
 
     def items(spans: str):

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from maintspend.llm.sharing import shared
 from maintspend.llm.words import byte_texts, plain_words
 
 # Notices by which texts usually state their licence.
@@ -102,7 +103,7 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = NOTICES, id_co
     the most of its words there is reported. Null and empty texts match nothing; repeated rows
     are reported as often as they occur.
     """
-    index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates, gram, window))
+    index = shared(TemplateIndex(templates, gram, window))
 
     def best_matches(words: np.ndarray) -> Iterator[tuple[str, float, int, int]]:
         """Of templates that overlap in the text, the one with the most words found, then the best covered."""

@@ -16,10 +16,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from maintspend.llm.sharing import shared
 from maintspend.llm.words import balanced_sample, byte_texts
 
 FEATURES = ("log_words", "word_length", "upper_share", "digit_share", "symbol_share", "distinct_words",
@@ -177,12 +178,12 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col:
 
 def quality_column(model: QualityModel, text: Column) -> Column:
     """Probability (0 to 1) that a text is of good quality; texts without words score like the worst bins they fall in."""
-    shared = SparkSession.active().sparkContext.broadcast(model)
+    common_data = shared(model)
 
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
         features = np.array([text_features(t) for t in byte_texts(texts)], float).reshape(-1, len(FEATURES))
-        odds = shared.value.log_odds(shared.value.bins(features))
+        odds = common_data.value.log_odds(common_data.value.bins(features))
         return pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
 
     return scores(text)

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from maintspend.llm.sharing import shared
 from maintspend.llm.words import byte_texts, spaced_words
 from maintspend.session import checkpoint_dir
 
@@ -150,11 +151,11 @@ def train(texts: DataFrame, text_col: str = "text", depth: int = 2,
     common = common.sort_by([("n", "descending"), ("word", "ascending")])
     tree = SuffixTree(common["word"].to_pylist(), common["n"].to_numpy(), total, distinct)
     for _ in range(depth if tree.size else 0):
-        shared = texts.sparkSession.sparkContext.broadcast(tree)
+        common_data = shared(tree)
         base = tree.size + 1
 
         def count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known = shared.value
+            known = common_data.value
 
             def groups(texts: list[np.ndarray]) -> pa.RecordBatch:
                 x = np.concatenate([np.array([known.end]), *texts])
@@ -196,11 +197,11 @@ def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame, id_col: str = "d
     seen in training), ``base_score`` and ``score``. Null texts are empty: just
     an end. Rows repeated in full are returned once.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
+    common_data = shared(tree)
     distinct = counts.count()
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        known = common_data.value
         for batch in batches:
             words = [spaced_words(t) for t in byte_texts(batch.column(1))]
             if not words:

@@ -16,9 +16,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from maintspend.llm.sharing import shared
 from maintspend.llm.words import balanced_sample, byte_texts, plain_words
 
 BUCKETS = 1 << 18  # rows of the table of n-gram vectors; n-grams are hashed to them
@@ -135,13 +136,13 @@ def toxicity_column(model: ToxicityModel, text: Column) -> Column:
 
     Null texts and texts without words score 0.
     """
-    shared = SparkSession.active().sparkContext.broadcast(
+    common_data = shared(
         (model.gram_scores().astype(np.float32), model.margin()))
     known: dict[bytes, float] = {}
 
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
-        grams, margin = shared.value
+        grams, margin = common_data.value
         out = np.zeros(len(texts))
         for row, text in enumerate(byte_texts(texts)):
             words = distinct_words(text)

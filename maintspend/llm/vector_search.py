@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from maintspend.llm.sharing import shared
 from maintspend.session import checkpoint_dir
 
 LEAF = 64  # vectors that are compared without a further split
@@ -191,10 +192,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, batch: int = 1 <<
 
 
 def _search(blocks: DataFrame, tree: CoverTree, k: int, floor: np.ndarray) -> DataFrame:
-    shared = blocks.sparkSession.sparkContext.broadcast((tree, floor))
+    common_data = shared((tree, floor))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries, least = shared.value
+        queries, least = common_data.value
         for batch in batches:
             for row in range(batch.num_rows):
                 ids, vectors, *nodes = (c[row].values.to_numpy() for c in batch.columns[1:])
