@@ -127,11 +127,12 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = NOTICES, id_co
         starts = sorted({(int(t), int(p - offset)) for p, a, b in zip(at, lo, hi) for t, offset in known.places[a:b]})
         last = None
         for template, diagonal in starts:
-            if last and last[0] == template and diagonal - last[1] <= band:
+            wanted = known.words[template]
+            width = min(band, (len(wanted) - 1) // 2)  # so that short notices side by side stay apart
+            if last and last[0] == template and diagonal - last[1] <= width:
                 continue  # the same place, seen through another fingerprint
             last = template, diagonal
-            wanted = known.words[template]
-            matched, start, end = align(wanted, words, diagonal, band)
+            matched, start, end = align(wanted, words, diagonal, width)
             if matched >= min_coverage * len(wanted):
                 yield known.names[template], matched / len(wanted), start, end
 
