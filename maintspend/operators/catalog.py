@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from maintspend.functions.columns import CORRECTIVE, NO_LABOR, NO_PART, month_label
-from maintspend.operators.filters import in_month
+from maintspend.operators.filters import in_month, parse_day
 from maintspend.operators.flatten import with_items
 from maintspend.operators.ranking import top_rows
 
@@ -51,6 +51,29 @@ def opt_months(items: DataFrame) -> DataFrame:
     )
 
 
+def range_months(items: DataFrame, date_from: str | None, date_to: str | None) -> DataFrame:
+    """The calendar months that a range of dates touches, each with its number of items.
+
+    The dates are texts that start with 'YYYY-MM-DD'. A missing or unreadable
+    date, or a range that ends before it starts, touches no month.
+    """
+    def day(text: str | None) -> dt.date | None:
+        try:
+            return parse_day(text[:10]) if text else None
+        except ValueError:
+            return None
+
+    first, last = day(date_from), day(date_to)
+    months = []
+    while first and last and (first.year, first.month) <= (last.year, last.month):
+        months.append((f"{first:%Y-%m}",))
+        first = (first.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+    asked = items.sparkSession.createDataFrame(months, "month string")
+    counts = items.groupBy(F.date_format("tx_ts", "yyyy-MM").alias("month")).agg(F.count("*").alias("items"))
+    return asked.join(counts, "month", "left").select("month", F.coalesce("items", F.lit(0)).cast("bigint").alias("items"))
+
+
+
 def _top_by_count(rows: DataFrame, col: str, n: int, name: str) -> DataFrame:
     counts = rows.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
     top = top_rows(counts, [F.col("n").desc(), F.col(col).asc()], n, "rank")

@@ -97,6 +97,16 @@ def write_export(df: DataFrame, path: str, fmt: str = "csv") -> None:
         raise ValueError(f"export format must be csv or parquet, got {fmt!r}")
 
 
+def finish_export(selected: DataFrame, folder: str) -> DataFrame:
+    """Write an export below ``folder``: its ``rows``, the ``file`` for users and a ``preview``
+    of the first rows. Returns the rows as written."""
+    selected.write.mode("errorifexists").parquet(f"{folder}/rows")
+    rows = selected.sparkSession.read.schema(selected.schema).parquet(f"{folder}/rows")
+    write_export(rows, f"{folder}/file")
+    write_export(preview(rows), f"{folder}/preview")
+    return rows
+
+
 _EXPORT_ROWS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY tx_ts DESC NULLS LAST, order_id, item_id) AS BIGINT) AS row_no,
        *, CASE WHEN kind = 'CORRECTIVE' THEN 'CORRETIVA' ELSE 'PREVENTIVA' END AS origin,

@@ -27,7 +27,7 @@ from maintspend.functions.columns import (
 )
 from maintspend.operators.filters import NO_FILTER, ItemFilter
 from maintspend.operators.flatten import with_items
-from maintspend.operators.ranking import newest_first, top_rows
+from maintspend.operators.ranking import newest_first, number_rows, top_rows
 from maintspend.operators.refsets import bounded_broadcast
 
 
@@ -257,24 +257,23 @@ def order_detail(items: DataFrame, order: DataFrame) -> DataFrame:
         F.lit(100.0) * safe_ratio(F.col("labor"), F.col("approved")), 1))
 
 
-def order_items(items: DataFrame, order: DataFrame, limit: int = 10_000) -> DataFrame:
-    """Items of one order by approved value."""
+def order_items(items: DataFrame, order: DataFrame) -> DataFrame:
+    """All items of one order by approved value."""
     rows = items.join(order, "order_id", "left_semi").select(
         "item_id", "kind", "part", "labor_type", "approved", "labor_value",
         _part_shown().alias("part_shown"))
     order_by = [F.coalesce(F.col("approved"), F.lit(0.0)).desc(), F.col("item_id").asc_nulls_last()]
-    return top_rows(rows, order_by, limit, "row_no")
+    return number_rows(rows, order_by, "row_no").withColumn("row_no", F.col("row_no").cast("int"))
 
 
-def order_preventive_items(items: DataFrame, order: DataFrame, leak_parts: DataFrame,
-                           limit: int = 10_000) -> DataFrame:
-    """Items of one order whose part is on the preventive part list."""
+def order_preventive_items(items: DataFrame, order: DataFrame, leak_parts: DataFrame) -> DataFrame:
+    """All items of one order whose part is on the preventive part list."""
     listed = bounded_broadcast(leak_parts.select(F.col("part_name").alias("part_desc")).distinct(),
                                "leak part list")
     rows = items.join(order, "order_id", "left_semi").join(listed, "part_desc", "left_semi") \
         .select("item_id", "kind", "part_desc", "approved")
     order_by = [F.coalesce(F.col("approved"), F.lit(0.0)).desc(), F.col("item_id").asc_nulls_last()]
-    return top_rows(rows, order_by, limit, "row_no")
+    return number_rows(rows, order_by, "row_no").withColumn("row_no", F.col("row_no").cast("int"))
 
 
 _SCOPE_SQL = """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from maintspend.functions.columns import CORRECTIVE, MANUAL_REASON, human_approver
+from maintspend.functions.columns import CORRECTIVE, MANUAL_REASON, SYSTEM_APPROVER, human_approver
 from maintspend.operators.flatten import with_items
 from maintspend.operators.ranking import newest_first, page_rows, top_rows
 
@@ -77,6 +77,22 @@ def message_log(items: DataFrame, limit: int = 100) -> DataFrame:
     return top_rows(rows, newest_first(), limit, "row_no")
 
 
+def review_turnaround(items: DataFrame) -> DataFrame:
+    """Hours from transaction to approval by a person: median and 90th percentile per month and approver.
+
+    Approved items of both kinds count one by one; the placeholder name of
+    automatic approvals is nobody. Approvals dated before the transaction count
+    with their negative time.
+    """
+    hours = (F.col("approved_ts").cast("double") - F.col("tx_ts").cast("double")) / 3600
+    approved = items.filter((F.col("status") == "APPROVED") & hours.isNotNull() & human_approver(F.col("approver"))
+                            & (F.col("approver") != SYSTEM_APPROVER))
+    return approved.groupBy(F.trunc("tx_ts", "month").alias("month"), "approver").agg(
+        F.count("*").alias("items"), F.percentile(hours, 0.5).alias("median_hours"),
+        F.percentile(hours, 0.9).alias("p90_hours"))
+
+
+
 _REVIEW_ROWS_SQL = """
 , rv AS (SELECT *, coalesce(log_message, 'Aprovação Manual') AS reason FROM items
          WHERE kind = 'CORRECTIVE' AND approver IS NOT NULL AND trim(approver) <> ''

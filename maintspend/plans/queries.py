@@ -29,8 +29,8 @@ from maintspend.operators import evolution as evo
 from maintspend.operators.filters import ItemFilter
 from maintspend.operators.flatten import ITEM_COLUMNS
 from maintspend.operators.flatten import flatten_items as _flatten
-from maintspend.operators.flatten import flatten_rejects as _rejects
 from maintspend.operators import export
+from maintspend import sync_job
 from maintspend.plans import reports, sync
 from maintspend.plans.instances import DEFAULT, days_before
 from maintspend.plans.store import ItemStore
@@ -50,7 +50,7 @@ def flatten_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return _rejects(read_extracts(spark, folder))
+    return sync.quarantine_rejects(read_extracts(spark, folder), fresh_store(spark))
 
 
 def filter_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,6 +328,10 @@ def review_log_page(spark: SparkSession, folder: str) -> DataFrame:
     return review.review_log_page(_review(spark, folder), 1, DEFAULT.review_page_size)
 
 
+def review_turnaround(spark: SparkSession, folder: str) -> DataFrame:
+    return review.review_turnaround(load(spark, folder)[1])
+
+
 def review_log_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     return review.review_log_page(_review(spark, folder), 1, DEFAULT.review_page_size,
                                   reason="Manual review")
@@ -349,6 +353,10 @@ def opt_months(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.opt_months(load(spark, folder)[1])
 
 
+def range_months(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.range_months(load(spark, folder)[1], "2025-10-17", "2026-02-03")
+
+
 def opt_parts(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.opt_parts(load(spark, folder)[1])
 
@@ -434,7 +442,9 @@ def dedup_keep_last(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retention(spark: SparkSession, folder: str) -> DataFrame:
-    return sync.retention(load(spark, folder)[1], DEFAULT.as_of, DEFAULT.sync_days)
+    store = fresh_store(spark)
+    store.replace_items(load(spark, folder)[1])
+    return sync.expire_stored(store, DEFAULT.as_of, DEFAULT.sync_days)
 
 
 def preventive_header(spark: SparkSession, folder: str) -> DataFrame:
@@ -472,9 +482,8 @@ def sync_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sync_command_line(spark: SparkSession, folder: str) -> DataFrame:
-    days = DEFAULT.command_line_days
-    ex, store = _stored_then(spark, folder, days)
-    return sync.sync_incremental(ex, store, DEFAULT.as_of, days)
+    _, store = _stored_then(spark, folder, sync_job.DEFAULT_DAYS)
+    return sync_job.run(spark, sync_job.parse_arguments([folder, store.root, "--as-of", DEFAULT.as_of.isoformat()]))
 
 
 def sync_plan(spark: SparkSession, folder: str) -> DataFrame:
@@ -510,14 +519,18 @@ def pricing_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- exports, snapshots, scheduled jobs ------------------------------------------
 
+def _export_folder(spark: SparkSession) -> str:
+    return f"{checkpoint_dir(spark).rstrip('/')}/maintspend-export-{uuid.uuid4().hex}"
+
+
 def export_wide(spark: SparkSession, folder: str) -> DataFrame:
-    return export.export_wide(load(spark, folder)[1])
+    return export.finish_export(export.export_wide(load(spark, folder)[1]), _export_folder(spark))
 
 
 def export_selected(spark: SparkSession, folder: str) -> DataFrame:
     requested, n = ["approved", "order_id", "tx_text", "bogus", "customer_name"], 500_000
     wide = export.export_wide(load(spark, folder)[1], limit=min(n, export.MAX_EXPORT_ROWS))
-    return export.export_selected(wide, requested, n)
+    return export.finish_export(export.export_selected(wide, requested, n), _export_folder(spark))
 
 
 def kpi_snapshot_append(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,12 +90,8 @@ def kpi_snapshot_append(items: DataFrame, store: ItemStore, context: str, taken_
     """Append the headline KPIs to the stored history (newest 50 kept) and return
     the last snapshot of every context."""
     headline = evo.kpi_headline(evo.evolution(items, "month", p.as_of))
-    try:
-        history = store.read_table("kpi_history")
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        history = snapshots.empty_history(items.sparkSession)
+    history = store.read_table("kpi_history") if store.has_table("kpi_history") \
+        else snapshots.empty_history(items.sparkSession)
     updated = snapshots.append_snapshot(history, snapshots.as_snapshot(headline, context, taken_at))
     staged = store.stage("kpi_history", updated)
     store.write_table("kpi_history", staged)

@@ -8,24 +8,25 @@ changed months there and keeps the others where they are; months that expire
 simply leave the manifest. Nothing is deleted or rewritten in place: a sync that
 dies half-way leaves the previous manifest current, so rerunning it gives the
 same table, and readers never see a half-written table. Derived tables
-(benchmarks, savings, header, sync log) get a new version on every sync; readers
-take the newest.
+(benchmarks, savings, header, sync log) get a new version on every sync, and a
+manifest of their own names the newest. Manifests also hold the columns of their
+table, so columns added by a later sync are read for all months (null where a
+month was written before) and an empty table keeps its columns.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from maintspend.operators.flatten import ITEM_COLUMNS
-
 ITEM_SCHEMA = T.StructType([
     T.StructField(name, dtype, True) for name, dtype in [
         ("order_id", T.StringType()), ("item_id", T.StringType()), ("customer_id", T.StringType()),
@@ -44,6 +45,7 @@ ITEM_SCHEMA = T.StructType([
 _MANIFEST_SCHEMA = T.StructType([
     T.StructField("month", T.StringType(), True),
     T.StructField("path", T.StringType(), True),
+    T.StructField("columns", T.StringType(), True),
     T.StructField("version", T.StringType(), True),
 ])
 
@@ -73,17 +75,24 @@ class ItemStore:
     def manifest(self) -> dict[str | None, str] | None:
         """Current month → folder map; None before the first load. The manifest has
         one row per month of the table, so it is small by construction."""
+        rows = self._latest("items")
+        return None if rows is None else {r["month"]: r["path"] for r in rows if r["path"]}
+
+    def _latest(self, table: str) -> list[Row] | None:
+        """Rows of the newest manifest version of ``table``; None if it was never written."""
         try:
-            versions = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self.path("items_manifest"))
+            versions = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self.path(f"{table}_manifest"))
         except AnalysisException as err:
             if err.getCondition() == "PATH_NOT_FOUND":
                 return None
             raise
         latest = versions.agg(F.max("version").alias("v")).first()["v"]
-        if latest is None:
-            return None
-        rows = versions.filter(F.col("version") == latest).collect()
-        return {r["month"]: r["path"] for r in rows if r["path"]}
+        return versions.filter(F.col("version") == latest).collect() if latest else None
+
+    def item_schema(self) -> T.StructType:
+        """Columns of the item table: the standard ones and those added since."""
+        rows = self._latest("items")
+        return T.StructType.fromJson(json.loads(rows[0]["columns"])) if rows else ITEM_SCHEMA
 
     def has_items(self) -> bool:
         return self.manifest() is not None
@@ -91,8 +100,8 @@ class ItemStore:
     def _read_months(self, folders: Iterable[str]) -> DataFrame:
         folders = sorted(set(folders))
         if not folders:
-            return self.spark.createDataFrame([], ITEM_SCHEMA)
-        return self.spark.read.schema(ITEM_SCHEMA).parquet(*folders).select(*ITEM_COLUMNS)
+            return self.spark.createDataFrame([], self.item_schema())
+        return self.spark.read.schema(self.item_schema()).parquet(*folders)
 
     def items(self, start: dt.datetime | None = None, end: dt.datetime | None = None,
               months: Iterable[str | None] | None = None) -> DataFrame:
@@ -120,7 +129,7 @@ class ItemStore:
         """Write ``rows`` into month folders of a new version; returns the folders
         written (listed from the partition values, not by scanning the rows)."""
         base = self.path(f"items/{version}")
-        (rows.select(*ITEM_COLUMNS).withColumn("tx_month", month_key())
+        (rows.withColumn("tx_month", month_key())
          .sortWithinPartitions("tx_month")
          .write.mode("errorifexists").partitionBy("tx_month").parquet(base))
         try:
@@ -136,15 +145,17 @@ class ItemStore:
             out[r["tx_month"]] = f"{base}/tx_month={folder}"
         return out
 
-    def _publish(self, manifest: dict[str | None, str], version: str) -> None:
-        rows = [(m, p) for m, p in manifest.items()] or [(None, None)]
-        self.spark.createDataFrame(rows, "month string, path string").coalesce(1) \
-            .write.mode("errorifexists").parquet(self.path(f"items_manifest/version={version}"))
+    def _publish(self, manifest: dict[str | None, str], version: str, schema: T.StructType,
+                 table: str = "items") -> None:
+        columns = T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields]).json()
+        rows = [(m, p, columns) for m, p in manifest.items()] or [(None, None, columns)]
+        self.spark.createDataFrame(rows, "month string, path string, columns string").coalesce(1) \
+            .write.mode("errorifexists").parquet(self.path(f"{table}_manifest/version={version}"))
 
     def replace_items(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole item table (a full load)."""
         version = _new_version()
-        self._publish(self._write_months(rows, version), version)
+        self._publish(self._write_months(rows, version), version, rows.schema)
         return self.items()
 
     def replace_months(self, rows: DataFrame, touched: Iterable[str | None],
@@ -157,22 +168,31 @@ class ItemStore:
         gone = set(touched) | set(dropped)
         manifest = {m: p for m, p in (self.manifest() or {}).items() if m not in gone}
         manifest.update(written)
-        self._publish(manifest, version)
+        known = self.item_schema()
+        added = [f for f in rows.schema.fields if f.name not in known.names]
+        self._publish(manifest, version, T.StructType(known.fields + added))
         return self.items()
 
     # -- derived tables ------------------------------------------------------
     def write_table(self, name: str, df: DataFrame) -> DataFrame:
         """Replace table ``name`` with ``df`` and return it as read back. Each write
-        is a new version folder; readers take the newest complete one, so nothing
-        is deleted and a failed write leaves the previous version in place."""
-        df.write.mode("errorifexists").parquet(self.path(f"{name}/version={_new_version()}"))
+        is a new folder that the table's manifest names once it is complete, so
+        nothing is deleted and a failed write leaves the previous version in place."""
+        version = _new_version()
+        path = self.path(f"{name}/{version}")
+        df.write.mode("errorifexists").parquet(path)
+        self._publish({None: path}, version, df.schema, name)
         return self.read_table(name)
 
+    def has_table(self, name: str) -> bool:
+        return self._latest(name) is not None
+
     def read_table(self, name: str) -> DataFrame:
         """The newest version of table ``name``."""
-        versions = self.spark.read.parquet(self.path(name))
-        latest = versions.agg(F.max("version").alias("v")).first()["v"]
-        return versions.filter(F.col("version") == latest).drop("version")
+        rows = self._latest(name)
+        if rows is None:
+            raise ValueError(f"the store has no table {name!r}")
+        return self.spark.read.schema(T.StructType.fromJson(json.loads(rows[0]["columns"]))).parquet(rows[0]["path"])
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Materialise ``df`` under a fresh staging folder and read it back; cuts the

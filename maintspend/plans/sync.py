@@ -27,6 +27,7 @@ from maintspend.operators.flatten import (
     current_orders,
     current_orders_sql,
     flatten_items,
+    flatten_rejects,
     with_items,
 )
 from maintspend.operators.pricing import ref_labor, ref_part, ref_total, savings_per_item
@@ -160,6 +161,21 @@ def retention(items: DataFrame, as_of: dt.datetime, days: int) -> DataFrame:
     return items.filter(F.col("tx_ts").isNull() | (F.col("tx_ts") >= cutoff))
 
 
+def expire_stored(store: ItemStore, as_of: dt.datetime, days: int) -> DataFrame:
+    """Apply ``retention`` to the stored item table: expired months leave it, and only
+    the month that holds the limit is written anew. Returns the table."""
+    first_kept = days_before(as_of, days).strftime("%Y-%m")
+    present = set(store.manifest() or {})
+    boundary = {first_kept} & present
+    expired = {m for m in present if m is not None and m < first_kept}
+    return store.replace_months(retention(store.items(months=boundary), as_of, days), boundary, expired)
+
+
+def quarantine_rejects(ex: Extracts, store: ItemStore) -> DataFrame:
+    """Write the deliveries that the flatten drops, with their reasons, to the quarantine table."""
+    return store.write_table("quarantine", flatten_rejects(ex))
+
+
 def preventive_header(items: DataFrame) -> DataFrame:
     """One header row per preventive item row (limits unknown at the source)."""
     return items.filter(F.col("kind") == "PREVENTIVE").select(

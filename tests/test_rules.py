@@ -26,9 +26,9 @@ def items_df(spark, rows):
 
 
 @pytest.mark.parametrize("pct,trend,orders,p70,score,color", [
-    (85.0, 5.0, 100, 0.0, 10.0, "GREEN"),
-    (65.0, -3.0, 500, 0.0, 35.5, "AMBER"),
-    (70.0, -20.0, 800, 0.0, 42.0, "AMBER"),
+    (90.0, 4.0, 50, 400.0, 12.0, "GREEN"),
+    (60.0, -8.0, 250, 1000.0, 45.0, "AMBER"),
+    (75.0, -12.0, 50, 200.0, 21.0, "AMBER"),
     (80.0, 0.0, 1, 0.0, 8.0, "GREEN"),        # exactly 80 is green
     (50.0, 0.0, 1, 0.0, 20.0, "AMBER"),       # exactly 50 is amber
     (10.0, 0.0, 500, 2000.0, 86.0, "RED"),    # 10..50 with score >= 70
