@@ -15,6 +15,7 @@ import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from maintspend.session import checkpoint_dir
 
@@ -22,7 +23,7 @@ from maintspend.session import checkpoint_dir
 # filter on the array's size, which would compute the array a second time.
 
 _BUCKETS = 1 << 14  # counters for the rarity of word groups, shared by hash
-_BROADCAST_LINES = 2_000_000  # ids of lines (8 bytes each) that may be sent to every task
+_BROADCAST_LINES = 2_000_000  # hashes of lines or groups (8 bytes each) that may be sent to every task
 
 
 def text_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -48,38 +49,65 @@ def _ordered(grouped: DataFrame, ranks: str) -> DataFrame:
             shiftleft(coalesce(ranks[int(pmod(g, {_BUCKETS}))], 0L), 48) | (g & {(1 << 48) - 1}L))))""")).drop("ranks")
 
 
-def matching_lines(lines: DataFrame, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
-    """Pairs of different lines (``a``, ``b``: their keys) at least ``similarity`` alike."""
+def distinct_lines(lines: DataFrame, shingle: int, similarity: float) -> DataFrame:
+    """One row per different line: ``key``, its ``first`` place, ``copies``, the size ``n`` of its set and
+    the ``prefix``, those of its rarest groups of which it shares one with every match."""
     counts = _groups(lines, shingle).select(F.explode_outer("groups").alias("g")) \
         .groupBy(F.pmod("g", F.lit(_BUCKETS)).cast("int").alias("bucket")).count().collect()
     by_count = {c: rank for rank, c in enumerate(sorted({r["count"] for r in counts}))}
     table = [0] * _BUCKETS
     for row in counts:
         table[row["bucket"]] = by_count[row["count"]]
-    ranks = json.dumps(table)
-    sized = _ordered(_groups(lines, shingle), ranks).withColumn("n", F.size("tokens"))
-    # Two sets of sizes n and m match only with an overlap of similarity / (1 + similarity) * (n + m).
+    sized = _ordered(_groups(lines, shingle), json.dumps(table)).withColumn("n", F.size("tokens"))
     prefix = F.slice("tokens", F.lit(1), (F.col("n") - F.ceil(F.col("n") * similarity - 1e-9) + 1).cast("int"))
-    once = sized.select("key", "n", prefix.alias("prefix")).groupBy("key") \
-        .agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    entries = once.select("key", "n", F.posexplode_outer("prefix").alias("at", "token"))
-    a, b = entries.alias("a"), entries.alias("b")
-    n, m = F.col("a.n"), F.col("b.n")
-    candidates = a.join(
-        b, (F.col("a.token") == F.col("b.token")) & (F.col("a.key") < F.col("b.key"))
-        & (F.least(n, m) >= similarity * F.greatest(n, m) - 1e-9)
-        & (F.least(F.col("a.at"), F.col("b.at")) + F.least(n - F.col("a.at"), m - F.col("b.at"))
-           >= similarity / (1 + similarity) * (n + m) - 1e-9)) \
-        .select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct().checkpoint()
-    wanted = candidates.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    if candidates.count() <= _BROADCAST_LINES // 2:
+    return sized.select("key", F.struct("doc", "line").alias("place"), "n", prefix.alias("prefix")).groupBy("key") \
+        .agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.first("n").alias("n"),
+             F.first("prefix").alias("prefix"))
+
+
+def _plausible(a: str, b: str, similarity: float):
+    """Length and positional filter for two entries that share a group."""
+    n, m, i, j = (F.col(f"{side}.{name}") for name in ("n", "at") for side in (a, b))
+    # Sets of sizes n and m match only with an overlap of similarity / (1 + similarity) * (n + m).
+    return (F.least(n, m) >= similarity * F.greatest(n, m) - 1e-9) \
+        & (F.least(i, j) + F.least(n - i, m - j) >= similarity / (1 + similarity) * (n + m) - 1e-9)
+
+
+def _confirmed(pairs: DataFrame, lines: DataFrame, shingle: int, similarity: float) -> DataFrame:
+    """Keys of the ``later`` lines of those pairs whose whole sets are similar enough."""
+    pairs = pairs.distinct().checkpoint()
+    wanted = pairs.select(F.explode_outer(F.array("earlier", "later")).alias("key")).distinct()
+    if pairs.count() <= _BROADCAST_LINES // 2:
         wanted = F.broadcast(wanted)
     sets = _groups(lines.join(wanted, "key", "left_semi"), shingle) \
         .select("key", F.array_distinct("groups").alias("groups")).groupBy("key").agg(F.first("groups").alias("groups"))
-    left, right = sets.toDF("a", "groups_a"), sets.toDF("b", "groups_b")
     shared = F.size(F.array_intersect("groups_a", "groups_b"))
     either = F.size("groups_a") + F.size("groups_b") - shared
-    return candidates.join(left, "a").join(right, "b").filter(shared >= similarity * either - 1e-9).select("a", "b")
+    return pairs.join(sets.toDF("earlier", "groups_a"), "earlier").join(sets.toDF("later", "groups_b"), "later") \
+        .filter(shared >= similarity * either - 1e-9).select(F.col("later").alias("key")).distinct().checkpoint()
+
+
+def lines_with_earlier_match(known: DataFrame, lines: DataFrame, shingle: int, similarity: float) -> DataFrame:
+    """Keys of the ``distinct_lines`` that match another one with an earlier first place.
+
+    Groups that occur in one prefix only are left out at once. Every line is then compared with the earliest line that it shares a group
+    with, which settles nearly all of a large set of near copies at one pair a
+    line. Only lines still open are then joined with all earlier ones.
+    """
+    entries = known.select("key", "first", "n", F.posexplode_outer("prefix").alias("at", "token"))
+    common = entries.groupBy("token").count().filter("count > 1").select("token").checkpoint()
+    if common.count() <= _BROADCAST_LINES:
+        common = F.broadcast(common)
+    entries = entries.join(common, "token", "left_semi")
+    entry = F.struct("first", "key", "n", "at")
+    led = entries.select("token", entry.alias("b"), F.min(entry).over(Window.partitionBy("token")).alias("a"))
+    settled = _confirmed(led.filter((F.col("a.key") != F.col("b.key")) & _plausible("a", "b", similarity))
+                         .select(F.col("a.key").alias("earlier"), F.col("b.key").alias("later")), lines, shingle, similarity)
+    a, b = entries.alias("a"), entries.join(settled, "key", "left_anti").alias("b")
+    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.first") < F.col("b.first"))
+                   & _plausible("a", "b", similarity)) \
+        .select(F.col("a.key").alias("earlier"), F.col("b.key").alias("later"))
+    return settled.union(_confirmed(pairs, lines, shingle, similarity))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
@@ -95,14 +123,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     checkpoint_dir(docs.sparkSession)
     lines = text_lines(docs, id_col, text_col)
     places = lines.select("key", F.struct("doc", "line").alias("place"))
-    firsts = places.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("copies")).checkpoint()
-    pairs = matching_lines(lines, shingle, similarity).checkpoint()
-    one, other = firsts.select(F.col("key").alias("a"), F.col("first").alias("first_a")), \
-        firsts.select(F.col("key").alias("b"), F.col("first").alias("first_b"))
-    later = pairs.join(one, "a").join(other, "b") \
-        .select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("key")).distinct()
+    known = distinct_lines(lines, shingle, similarity).checkpoint()
+    later = lines_with_earlier_match(known, lines, shingle, similarity)
     # Of a line's places all but the first go, and the first too if another line came before it.
-    judged = firsts.join(later.withColumn("gone", F.lit(True)), "key", "left").filter("gone OR copies > 1") \
+    judged = known.join(later.withColumn("gone", F.lit(True)), "key", "left").filter("gone OR copies > 1") \
         .select("key", F.when(F.col("gone").isNull(), F.col("first")).alias("stays"))
     return places.join(judged, "key").filter(~F.col("place").eqNullSafe(F.col("stays"))).select("place.*")
 
