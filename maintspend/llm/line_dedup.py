@@ -42,6 +42,21 @@ def _groups(lines: DataFrame, shingle: int) -> DataFrame:
         ELSE transform(sequence(0, size(words) - {shingle}), i -> xxhash64({members})) END"""))
 
 
+def _rarity(lines: DataFrame, shingle: int) -> list[int]:
+    """For each counter the rank of its count among all counts, from the rarest."""
+    # Unfolding places rather than finished groups keeps the hashing in generated code.
+    group = f"xxhash64({', '.join(f'xxhash64(words[i + {k}])' for k in range(shingle))})"
+    placed = lines.select("key", F.split("content", " ").alias("words")).select("key", "words", F.explode_outer(
+        F.expr(f"sequence(0, greatest(size(words) - {shingle}, 0))")).alias("i"))
+    bucket = f"int(pmod(CASE WHEN size(words) < {shingle} THEN key ELSE {group} END, {_BUCKETS}))"
+    counts = placed.select(F.expr(bucket).alias("bucket")).groupBy("bucket").count().collect()
+    by_count = {c: rank for rank, c in enumerate(sorted({r["count"] for r in counts}))}
+    table = [0] * _BUCKETS
+    for row in counts:
+        table[row["bucket"]] = by_count[row["count"]]
+    return table
+
+
 def _ordered(grouped: DataFrame, ranks: str) -> DataFrame:
     """Add ``tokens``: the distinct groups as numbers that sort by rarity, then hash."""
     return grouped.withColumn("ranks", F.from_json(F.lit(ranks), "array<bigint>")).withColumn("tokens", F.expr(f"""
@@ -52,13 +67,7 @@ def _ordered(grouped: DataFrame, ranks: str) -> DataFrame:
 def distinct_lines(lines: DataFrame, shingle: int, similarity: float) -> DataFrame:
     """One row per different line: ``key``, its ``first`` place, ``copies``, the size ``n`` of its set and
     the ``prefix``, those of its rarest groups of which it shares one with every match."""
-    counts = _groups(lines, shingle).select(F.explode_outer("groups").alias("g")) \
-        .groupBy(F.pmod("g", F.lit(_BUCKETS)).cast("int").alias("bucket")).count().collect()
-    by_count = {c: rank for rank, c in enumerate(sorted({r["count"] for r in counts}))}
-    table = [0] * _BUCKETS
-    for row in counts:
-        table[row["bucket"]] = by_count[row["count"]]
-    sized = _ordered(_groups(lines, shingle), json.dumps(table)).withColumn("n", F.size("tokens"))
+    sized = _ordered(_groups(lines, shingle), json.dumps(_rarity(lines, shingle))).withColumn("n", F.size("tokens"))
     prefix = F.slice("tokens", F.lit(1), (F.col("n") - F.ceil(F.col("n") * similarity - 1e-9) + 1).cast("int"))
     return sized.select("key", F.struct("doc", "line").alias("place"), "n", prefix.alias("prefix")).groupBy("key") \
         .agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.first("n").alias("n"),
