@@ -91,13 +91,18 @@ def order_context(orders: DataFrame, ex: Extracts) -> DataFrame:
                                 F.col("user_name").alias("approver_name"))
     firsts = ex.users.select(F.col("user_sk").alias("first_approver_sk"),
                              F.col("user_name").alias("first_name"))
+    # Many orders have no approval history; their order id takes the place of the missing
+    # key, so that a shuffle spreads them instead of sending all to one task.
+    history = last_approval_step(ex.history).withColumnRenamed("approval_history_sk", "_history_sk")
+    own_history = F.col("approval_history_sk").isNotNull() \
+        & (F.coalesce("approval_history_sk", "service_sk") == F.col("_history_sk"))
     o = (
         orders.join(customers, "customer_sk")
         .join(workshops, "merchant_sk", "left")
         .join(vehicles, "vehicle_sk", "left")
         .join(approvers, "approver_sk", "left")
         .join(firsts, "first_approver_sk", "left")
-        .join(last_approval_step(ex.history), "approval_history_sk", "left")
+        .join(history, own_history, "left")
     )
     code = F.col("customer_code").cast("string")
     return o.select(

@@ -284,8 +284,8 @@ def leak_grouped(spark: SparkSession, folder: str) -> DataFrame:
 
 def leak_master_detail(spark: SparkSession, folder: str) -> DataFrame:
     ex, items = load(spark, folder)
-    flt = _recent_vehicles()
-    return leak.leak_master_detail(_flagged(ex, items, flt), flt)
+    # Flags and listed rows obey the same filter, so it goes first, before rows meet by order.
+    return leak.leak_master_detail(_flagged(ex, _recent_vehicles().apply(items)))
 
 
 def leak_detail_group(spark: SparkSession, folder: str) -> DataFrame:
