@@ -105,7 +105,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document under a suffix tree learned from nine tenths of them."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     hidden = held_out(F.col("doc_id"), folds=10, fold=0)
-    tree, counts = suffix_tree.train(docs.filter(~hidden))
-    return suffix_tree.score(docs, tree, counts).select(
+    tree = suffix_tree.train(docs.filter(~hidden))
+    return suffix_tree.score(docs, tree).select(
         "doc_id", hidden.alias("held_out"), "n_tokens", "n_known", F.lit(tree.total).cast("bigint").alias("train_tokens"),
         "base_score", "score")

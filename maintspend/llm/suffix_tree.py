@@ -1,24 +1,30 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
 The tree's nodes are contexts: the last word, the last two words and so on. A
-context is kept when it is frequent enough and its next-word distribution
-diverges from that of the shorter context above it; each text position is scored
-in its longest kept context. A node lists the frequent next words; the rest of
-its mass goes to the distribution of the node above (Witten-Bell smoothing), and
-at the root to smoothed word frequencies, so every node is a proper distribution.
-
-Counts come from all training texts. The thresholds are shares of the corpus,
-which bounds the tree and the list of common words whatever the corpus size;
-words below them are counted and looked up by a distributed join.
+context is kept when it was seen often enough to tell and its next-word
+distribution diverges from that of the shorter context above it; each text
+position is scored in its longest kept context. A node lists the next words seen
+in it more than once; the rest of its mass goes to the distribution of the node
+above (Witten-Bell smoothing), and at the root to smoothed word frequencies, so
+every node is a proper distribution.
+
+The thresholds are fixed counts, so the tree grows with the corpus; it is a table
+with one row per word group. A probability is a product of what the position's
+word groups contribute: the word's frequency, and for every context above the
+word the mass passed on by it or the correction for a listed word. So the score
+of a text is the sum of the table's logarithms over all its word groups, found by
+one join. Words and groups are known by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,203 +33,209 @@ from maintspend.llm.words import byte_texts, spaced_words
 from maintspend.session import checkpoint_dir
 
 END = b""  # closes every text, and is the context of its first word
-COMMON = 1 << 20  # words with at least 1 / COMMON of all tokens are known to every task
-CONTEXT = 1 << 13  # contexts, and the words in them, make up at least 1 / CONTEXT of all tokens
-LISTED = 1 << 20  # next words listed in a node make up at least 1 / LISTED of all tokens
-_HELD_WORDS = 500_000  # distinct words that a task counts before it passes them on
-_HELD_TOKENS = 1 << 22  # tokens whose word groups a task counts at once
-_PART_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base double, score double, rare map<binary, bigint>"
+MIN_CONTEXT = 10  # times a context must have been seen
+MIN_LISTED = 2  # times a next word must have been seen in its context
+COMMON = 1 << 20  # word groups seen at least once in COMMON tokens are looked up inside the tasks
+_FILTER_BITS = 27  # size (log2) of the bit tables that tell which groups are worth a shuffle
+_HELD_WORDS = 500_000  # word hashes that a task remembers at once
+_HELD_TOKENS = 1 << 21  # tokens whose word groups a task handles at once
+_PART_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base double, score double, others array<bigint>"
 
 
+@dataclass
 class SuffixTree:
-    """Common words with their root probabilities, and the kept contexts.
+    """``groups`` has one row per word group that changes a score, by its hash ``key``.
 
-    Node 0 is the root. ``levels[d]`` maps (node of d words, word before them) to
-    the node of d + 1 words; ``keys`` and ``logs`` hold the listed next words.
+    ``base`` is the log10 frequency of a single word, ``listed`` the correction
+    where the group's last word is listed in the context of the words before it,
+    ``rest`` the mass that the group as a context passes on; each is null where
+    it doesn't apply. ``n`` is how often the group was seen.
     """
 
-    def __init__(self, words: list[bytes], counts: np.ndarray, total: int, distinct: int):
-        self.number = {w: i for i, w in enumerate(words)}
-        self.total = total
-        self.root = np.log10((counts + 0.1) / (total + 0.1 * (distinct + 1)))
-        self.size = int((counts * CONTEXT >= total).sum())  # words by falling count: these can be in contexts
-        self.end = self.number.get(END, -1)
-        self.levels: list[tuple[np.ndarray, np.ndarray]] = []
-        self.parent, self.rest = np.zeros(1, np.int64), np.zeros(1)
-        self.keys, self.logs = np.zeros(0, np.int64), np.zeros(0)
-
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        """Numbers of a text's words and the end; -1 for words that aren't common."""
-        get = self.number.get
-        return np.append(np.fromiter((get(w, -1) for w in words), np.int64, len(words)), self.end)
-
-    def contexts(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Longest kept context of every position, and the code of the next longer one (-1: none).
-
-        ``x`` has whole texts one after another, with an end before the first.
-        """
-        node, at_level, code = np.zeros(len(x), np.int64), np.zeros(len(x), np.int64), None
-        for depth in range(1, len(self.levels) + 2):
-            before = np.full(len(x), -1)
-            before[depth:] = x[:-depth]
-            usable = (at_level >= 0) & (before >= 0) & (before < self.size)
-            if depth > 1:
-                usable[depth - 1:] &= x[:len(x) - depth + 1] != self.end
-            code = np.where(usable, at_level * self.size + before, -1)
-            if depth <= len(self.levels):
-                codes, nodes = self.levels[depth - 1]
-                at_level = _lookup(codes, nodes, code, -1)
-                node = np.where(at_level >= 0, at_level, node)
-        return node, code
-
-    def log_probability(self, node: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """log10 of each word's probability in its node; for words that aren't common, of the mass that reaches the root."""
-        result, node, open_ = np.zeros(len(word)), node.copy(), np.arange(len(word))
-        while len(open_):
-            at_root = node[open_] == 0
-            rooted = open_[at_root]
-            result[rooted] += np.where(word[rooted] >= 0, self.root[word[rooted]], 0.0)
-            open_ = open_[~at_root]
-            listed = _lookup(self.keys, self.logs, np.where(word[open_] < 0, -1, node[open_] * len(self.root) + word[open_]), 1.0)
-            result[open_] += np.where(listed <= 0, listed, self.rest[node[open_]])
-            open_ = open_[listed > 0]
-            node[open_] = self.parent[node[open_]]
-        return result
-
-    def add_level(self, codes: np.ndarray, totals: np.ndarray, entry_codes: np.ndarray, entry_words: np.ndarray,
-                  entry_counts: np.ndarray, min_gain: float) -> int:
-        """Keep those contexts that diverge from the node above by ``min_gain`` nats a word; returns how many."""
-        order = np.argsort(codes)
-        codes, totals = codes[order], totals[order].astype(float)
-        slot = np.searchsorted(codes, entry_codes)
-        above = codes // self.size
-        listed, kinds = np.bincount(slot, entry_counts, len(codes)), np.bincount(slot, minlength=len(codes))
-        parent_p = 10 ** self.log_probability(above[slot], entry_words)
-        share = entry_counts / totals[slot]
-        left = np.clip(1 - listed / totals, 1e-12, 1)
-        left_above = np.clip(1 - np.bincount(slot, parent_p, len(codes)), 1e-12, 1)
-        gain = np.bincount(slot, share * np.log(share / parent_p), len(codes)) + left * np.log(left / left_above)
-        kept = (gain >= min_gain) & (kinds > 0)
-        nodes = np.where(kept, len(self.parent) + np.cumsum(kept) - 1, -1)
-        rest = (totals - listed + kinds) / (totals + kinds)
-        p = entry_counts / (totals + kinds)[slot] + rest[slot] * parent_p
-        use = kept[slot]
-        keys = np.append(self.keys, nodes[slot][use] * len(self.root) + entry_words[use])
-        logs = np.append(self.logs, np.log10(p[use]))
-        order = np.argsort(keys)
-        self.keys, self.logs = keys[order], logs[order]
-        self.parent, self.rest = np.append(self.parent, above[kept]), np.append(self.rest, np.log10(rest[kept]))
-        self.levels.append((codes[kept], nodes[kept]))
-        return int(kept.sum())
-
-
-def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), missing)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], missing)
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter[bytes] = Counter()
-
-    def held() -> pa.RecordBatch:
-        return pa.record_batch({"word": pa.array(counts.keys(), pa.binary()), "n": pa.array(counts.values(), pa.int64())})
+    groups: DataFrame
+    depth: int
+    total: int
+    unseen: float  # log10 frequency of a word that was never seen
+
+
+class _Hashes(dict):
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = xxhash.xxh64_intdigest(word)
+        return number
+
+
+def group_key(context: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hash of a word group from the hashes of the group without its last and without its first word."""
+    key = context * np.uint64(0x9E3779B97F4A7C15) + last
+    key = (key ^ (key >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return key ^ (key >> np.uint64(29))
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+    """Texts in groups: values of the first column, tokens per text, and word hashes with an end before the first text."""
+    hashes = _Hashes()
+    ids, texts, size = [], [], 0
+
+    def chunk():
+        return ids, np.array([len(t) for t in texts]), np.concatenate([np.array([hashes[END]], np.uint64), *texts])
 
     for batch in batches:
-        for text in byte_texts(batch.column(0)):
-            counts.update(spaced_words(text))
-            counts[END] += 1
-            if len(counts) > _HELD_WORDS:
-                yield held()
-                counts.clear()
-    yield held()
-
-
-def train(texts: DataFrame, text_col: str = "text", depth: int = 2,
-          min_gain: float = 0.02) -> tuple[SuffixTree, DataFrame]:
-    """The tree of contexts of up to ``depth`` words, and the counts (``word``, ``n``) of all words."""
-    checkpoint_dir(texts.sparkSession)
-    texts = texts.select(text_col)
-    counts = texts.mapInArrow(_count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = counts.filter(F.col("n") * COMMON >= total).toArrow()  # COMMON rows at most
-    common = common.sort_by([("n", "descending"), ("word", "ascending")])
-    tree = SuffixTree(common["word"].to_pylist(), common["n"].to_numpy(), total, distinct)
-    for _ in range(depth if tree.size else 0):
-        common_data = shared(tree)
-        base = tree.size + 1
+        for row, text in enumerate(byte_texts(batch.column(column))):
+            if len(hashes) > _HELD_WORDS:
+                hashes.clear()
+            words = spaced_words(text)
+            words.append(END)
+            ids.append(batch.column(0)[row].as_py() if column else None)
+            texts.append(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
+            size += len(words)
+            if size >= _HELD_TOKENS:
+                yield chunk()
+                ids, texts, size = [], [], 0
+    if texts:
+        yield chunk()
+
+
+def word_groups(x: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For groups of 1 to ``longest`` words: places of their last words, hashes, and the hashes they are made of.
+
+    ``x`` has whole texts one after another, with an end before the first; no group reaches over an end.
+    """
+    at, keys = np.arange(1, len(x)), x
+    yield at, x[1:], np.zeros(len(x) - 1, np.uint64), x[1:]
+    inside = np.ones(len(x), bool)
+    for words in range(2, longest + 1):
+        context, last = keys[:-1], keys[1:]
+        keys = group_key(context, last)
+        # Words between the first and the last must not be an end.
+        inside = np.ones(len(keys), bool) if words == 2 else inside[:-1] & inside[1:] & (x[words - 2:-1] != x[0])
+        yield np.flatnonzero(inside) + words - 1, keys[inside], context[inside], last[inside]
+
+
+def _stored(table: DataFrame) -> DataFrame:
+    """``table`` written to the shared checkpoint folder and read again; hashes take far less room there than in a checkpoint."""
+    path = f"{checkpoint_dir(table.sparkSession)}/suffix-tree-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def _bit_table(groups: DataFrame) -> np.ndarray:
+    """One bit for the lower end of every ``key``. Hashes without their bit are in no row; a full table rules out less."""
+    bits = groups.groupBy(F.shiftright(F.col("key").bitwiseAND((1 << _FILTER_BITS) - 1), 6).alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(key & 63))")).alias("bits")).toArrow()
+    table = np.zeros(1 << _FILTER_BITS - 6, np.int64)
+    table[bits["at"].to_numpy()] = bits["bits"].to_numpy()
+    return table
+
+
+def _has_bit(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    low = keys.view(np.int64) & ((1 << _FILTER_BITS) - 1)
+    return table[low >> 6] >> (low & 63) & 1 == 1
+
+
+def train(texts: DataFrame, text_col: str = "text", depth: int = 2, min_gain: float = 0.02) -> SuffixTree:
+    """The tree of contexts of up to ``depth`` words that diverge from the one above by ``min_gain`` nats a word."""
+
+    def counted(words: int, contexts: np.ndarray | None = None, lasts: np.ndarray | None = None) -> DataFrame:
+        """How often each group of ``words`` was seen, leaving out most whose parts are too rare."""
+        known = shared((contexts, lasts))
 
         def count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known = common_data.value
-
-            def groups(texts: list[np.ndarray]) -> pa.RecordBatch:
-                x = np.concatenate([np.array([known.end]), *texts])
-                code = known.contexts(x)[1]
-                code[0] = -1
-                word = np.where((x >= 0) & (x < known.size), x, known.size)
-                keys, n = np.unique((code * base + word)[code >= 0], return_counts=True)
-                return pa.record_batch({"key": pa.array(keys, pa.int64()), "n": pa.array(n, pa.int64())})
-
-            held, size = [], 0
-            for batch in batches:
-                for text in byte_texts(batch.column(0)):
-                    held.append(known.numbers(spaced_words(text)))
-                    size += len(held[-1])
-                    if size >= _HELD_TOKENS:
-                        yield groups(held)
-                        held, size = [], 0
-            if held:
-                yield groups(held)
-
-        seen = texts.mapInArrow(count_groups, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")) \
-            .withColumn("code", F.expr(f"key div {base}")).checkpoint()
-        # At most CONTEXT contexts and LISTED entries, since their counts add up to no more than all tokens.
-        found = seen.groupBy("code").agg(F.sum("n").alias("n")).filter(F.col("n") * CONTEXT >= total)
-        nodes = found.toArrow()
-        entries = seen.filter((F.col("n") * LISTED >= total) & (F.col("n") > 1) & (F.col("key") % base < tree.size)) \
-            .join(F.broadcast(found.select("code")), "code", "left_semi").toArrow()
-        kept = tree.add_level(nodes["code"].to_numpy(), nodes["n"].to_numpy(), entries["code"].to_numpy(),
-                              entries["key"].to_numpy() % base, entries["n"].to_numpy(), min_gain) if len(nodes) else 0
-        if not kept:
-            break
-    return tree, counts
-
-
-def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+            for _, _, x in _chunks(batches, 0):
+                *_, (_, keys, context, last) = word_groups(x, words)
+                if words > 1:
+                    use = _has_bit(known.value[0], context) & _has_bit(known.value[1], last)
+                    keys, context, last = keys[use], context[use], last[use]
+                _, first, n = np.unique(keys, return_index=True, return_counts=True)
+                yield pa.record_batch({"context": pa.array(context[first].view(np.int64)), "last": pa.array(last[first].view(np.int64)),
+                                       "n": pa.array(n, pa.int64())})
+
+        return texts.select(text_col).mapInArrow(count_groups, "context bigint, last bigint, n bigint") \
+            .groupBy("context", "last").agg(F.sum("n").alias("n"))
+
+    @F.arrow_udf("bigint")
+    def key_of(context: pa.Array, last: pa.Array) -> pa.Array:
+        context, last = (np.asarray(a).view(np.uint64) for a in (context, last))
+        return pa.array(group_key(context, last).view(np.int64))
+
+    seen = _stored(counted(1))
+    total, distinct = seen.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    mass = total + 0.1 * (distinct + 1)
+    none = F.lit(None).cast("double")
+    # Groups with the probability p of their last word after the words before it.
+    known = seen.select(F.col("last").alias("key"), "n", ((F.col("n") + 0.1) / mass).alias("p"))
+    parts = [known.select("key", "n", F.log10("p").alias("base"), none.alias("listed"), none.alias("rest"))]
+    for words in range(2, depth + 2):
+        often = known.filter(F.col("n") >= MIN_CONTEXT)
+        listed = _stored(counted(words, _bit_table(often), _bit_table(known.filter(F.col("n") >= MIN_LISTED))) \
+            .filter(F.col("n") >= MIN_LISTED) \
+            .join(known.select(F.col("key").alias("last"), F.col("p").alias("above")), "last"))
+        left, left_above = (F.greatest(1 - c, F.lit(1e-12)) for c in (F.col("in_list") / F.col("times"), F.col("above")))
+        gain = (F.col("surprise") - F.col("in_list") * F.log("times")) / F.col("times") + left * F.log(left / left_above)
+        contexts = _stored(listed.groupBy("context").agg(
+            F.sum("n").alias("in_list"), F.count("*").alias("kinds"), F.sum("above").alias("above"),
+            F.sum(F.col("n") * F.log(F.col("n") / F.col("above"))).alias("surprise")) \
+            .join(often.select(F.col("key").alias("context"), F.col("n").alias("times")), "context") \
+            .filter(gain >= min_gain) \
+            .select("context", "times", (F.col("times") + F.col("kinds")).alias("all"),
+                    ((F.col("times") - F.col("in_list") + F.col("kinds")) / (F.col("times") + F.col("kinds"))).alias("rest")))
+        p = F.col("n") / F.col("all") + F.col("rest") * F.col("above")
+        known = _stored(listed.join(contexts, "context", "left").select(
+            key_of("context", "last").alias("key"), "n", F.coalesce(p, "above").alias("p"),
+            F.log10(p / F.col("rest") / F.col("above")).alias("listed")))
+        parts += [known.filter("listed IS NOT NULL").select("key", "n", none.alias("base"), "listed", none.alias("rest")),
+                  contexts.select(F.col("context").alias("key"), F.col("times").alias("n"), none.alias("base"),
+                                  none.alias("listed"), F.log10("rest").alias("rest"))]
+    groups = parts[0]
+    for part in parts[1:]:
+        groups = groups.union(part)
+    groups = _stored(groups.groupBy("key").agg(*[F.max(c).alias(c) for c in groups.columns[1:]]))
+    return SuffixTree(groups, depth, total, float(np.log10(0.1 / mass)))
+
+
+def score(docs: DataFrame, tree: SuffixTree, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """log10 probability of every text under the tree and under word frequencies alone.
 
     Returns ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (tokens
     seen in training), ``base_score`` and ``score``. Null texts are empty: just
     an end. Rows repeated in full are returned once.
     """
-    common_data = shared(tree)
-    distinct = counts.count()
+    depth = tree.depth
+    values = tree.groups.select("key", "n", F.col("base").isNotNull().cast("int").alias("known"), F.coalesce("base", F.lit(0.0)).alias("base"),
+                                sum(F.coalesce(c, F.lit(0.0)) for c in ("base", "listed", "rest")).alias("score"))
+    is_common = F.col("n") * COMMON >= tree.total
+    common = values.filter(is_common).toArrow().sort_by("key")  # COMMON rows at most for each length of groups
+    others = values.filter(~is_common)
+    table = _bit_table(others)
+    lookup = shared((*(common[c].to_numpy() for c in ("key", "known", "base", "score")), table))
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = common_data.value
-        for batch in batches:
-            words = [spaced_words(t) for t in byte_texts(batch.column(1))]
-            if not words:
-                continue
-            numbers = [known.numbers(w) for w in words]
-            rare = [list(Counter(w for w, i in zip(ws, x) if i < 0).items()) for ws, x in zip(words, numbers)]
-            x = np.concatenate([np.array([known.end]), *numbers])
-            logs = known.log_probability(known.contexts(x)[0], x)[1:]
-            x = x[1:]
-            size = np.array([len(n) for n in numbers])
-            at = np.cumsum(size) - size
-            base = np.where(x >= 0, known.root[x] if len(known.root) else 0.0, 0.0)
+        keys, *columns, table = lookup.value
+        for ids, size, x in _chunks(batches, 1):
+            owner = np.repeat(np.arange(len(ids)), size)
+            sums, rows, wanted = np.zeros((3, len(ids))), [], []
+            for at, group, _, _ in word_groups(x, depth + 1):
+                group, row = group.view(np.int64), owner[at - 1]
+                place = np.minimum(np.searchsorted(keys, group), max(0, len(keys) - 1))
+                hit = keys[place] == group if len(keys) else np.zeros(len(group), bool)
+                for total, column in zip(sums, columns):
+                    total += np.bincount(row[hit], column[place[hit]], len(ids))
+                group, row = group[~hit], row[~hit]
+                maybe = _has_bit(table, group)
+                rows.append(row[maybe])
+                wanted.append(group[maybe])
+            rows, wanted = np.concatenate(rows), np.concatenate(wanted)
+            ends = np.append(0, np.cumsum(np.bincount(rows, minlength=len(ids))))
             yield pa.record_batch({
-                "doc_id": batch.column(0), "n_tokens": pa.array(size), "n_known": pa.array(np.add.reduceat((x >= 0).astype(int), at)),
-                "base": pa.array(np.add.reduceat(base, at)), "score": pa.array(np.add.reduceat(logs, at)),
-                "rare": pa.array(rare, pa.map_(pa.binary(), pa.int64()))})
-
-    parts = docs.select(F.col(id_col).cast("bigint"), F.col(text_col)).mapInArrow(partial, _PART_SCHEMA).checkpoint()
-    rare = parts.select("doc_id", F.explode("rare").alias("word", "times")).join(counts, "word", "left")
-    log = F.log10((F.coalesce("n", F.lit(0)) + 0.1) / F.lit(tree.total + 0.1 * (distinct + 1))) * F.col("times")
-    both = parts.select("doc_id", "n_tokens", "n_known", "base", "score", F.lit(1).alias("copies")).union(rare.select(
-        "doc_id", F.lit(0), F.when(F.col("n") > 0, F.col("times")).otherwise(0), log, log, F.lit(0)))
+                "doc_id": pa.array(ids, pa.int64()), "n_tokens": pa.array(size, pa.int64()), "n_known": pa.array(sums[0].astype(np.int64)),
+                "base": pa.array(sums[1]), "score": pa.array(sums[2]),
+                "others": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(wanted[np.argsort(rows, kind="stable")]))})
+
+    parts = _stored(docs.select(F.col(id_col).cast("bigint"), F.col(text_col)).mapInArrow(partial, _PART_SCHEMA))
+    found = parts.select("doc_id", F.explode("others").alias("key")).join(others, "key")
+    both = parts.select("doc_id", "n_tokens", "n_known", "base", "score", F.lit(1).alias("copies")).union(
+        found.select("doc_id", F.lit(0), "known", "base", "score", F.lit(0)))
     sums = both.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in both.columns[1:]])
+    unseen = (F.col("n_tokens") - F.col("n_known")) * F.lit(tree.unseen)
     return sums.select("doc_id", *[(F.col(c) / F.col("copies")).cast("bigint").alias(c) for c in ("n_tokens", "n_known")],
-                       (F.col("base") / F.col("copies")).alias("base_score"), (F.col("score") / F.col("copies")).alias("score"))
+                       ((F.col("base") + unseen) / F.col("copies")).alias("base_score"),
+                       ((F.col("score") + unseen) / F.col("copies")).alias("score"))

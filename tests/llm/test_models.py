@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from maintspend.llm import mixing, quality, suffix_tree, toxicity, vector_search
@@ -40,24 +41,45 @@ def test_suffix_tree_is_a_distribution_and_beats_frequencies(spark):
 
     rows = [(i, text(60)) for i in range(150)] + [(200, None), (201, "Unseen words\there"), (202, "")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    tree, counts = suffix_tree.train(docs.filter("doc_id < 100"))
-    assert len(tree.parent) > 8  # every letter is a context of its own
-    for node in range(len(tree.parent)):
-        p = 10 ** tree.log_probability(np.full(len(tree.root), node), np.arange(len(tree.root)))
-        unseen = 0.1 / (tree.total + 0.1 * (len(tree.root) + 1)) * 10 ** tree.log_probability(np.array([node]), np.array([-1]))[0]
-        assert p.sum() + unseen == pytest.approx(1)
+    tree = suffix_tree.train(docs.filter("doc_id < 100"))
+    groups = {r.key: r for r in tree.groups.collect()}
+
+    def row(words):
+        keys = np.array([xxhash.xxh64_intdigest(w.encode()) for w in words], np.uint64)
+        while len(keys) > 1:
+            keys = suffix_tree.group_key(keys[:-1], keys[1:])
+        return groups.get(int(keys.view(np.int64)[0]))
+
+    letters = ["", *"abcdefgh"]
+    contexts = [(a,) for a in letters] + [(a, b) for a in letters for b in letters[1:]]
+    assert sum(getattr(row(c), "rest", None) is not None for c in contexts) > 8  # every letter is a context of its own
+    for context in contexts:
+        above = [context[i:] for i in range(len(context))]
+        rest = sum(getattr(row(c), "rest", None) or 0 for c in above)
+        p = [10 ** (row([w]).base + rest + sum(getattr(row([*c, w]), "listed", None) or 0 for c in above)) for w in letters]
+        assert sum(p) + 10 ** (tree.unseen + rest) == pytest.approx(1)
     seen = Counter(w for i, t in rows if i < 100 for w in t.split() + [""])
-    got = {r.doc_id: r for r in suffix_tree.score(docs, tree, counts).collect()}
+    got = {r.doc_id: r for r in suffix_tree.score(docs, tree).collect()}
     for i, t in rows:
         tokens = (t or "").lower().split() + [""]
         base = sum(math.log10((seen[w] + 0.1) / (tree.total + 0.1 * (len(seen) + 1))) for w in tokens)
         assert (got[i].n_tokens, got[i].n_known) == (len(tokens), sum(w in seen for w in tokens))
         assert got[i].base_score == pytest.approx(base)
         assert not 100 <= i < 150 or got[i].score > got[i].base_score + 10
-    again = {r.doc_id: r for r in suffix_tree.score(docs.union(docs), tree, counts).collect()}
+    again = {r.doc_id: r for r in suffix_tree.score(docs.union(docs), tree).collect()}
     assert again[5].score == pytest.approx(got[5].score) and again[5].n_tokens == 61
 
 
+def test_suffix_tree_learns_pairs_that_are_a_tiny_share_of_the_corpus(spark):
+    rng = random.Random(2)
+    # Made-up words; "salt" and "lake" are 30 of 600,000 tokens each.
+    rows = [(i, " ".join(rng.choices("abcdefgh", k=20_000)) + " salt lake") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    asked = spark.createDataFrame([(1, "salt lake"), (2, "lake salt")], "doc_id bigint, text string")
+    got = {r.doc_id: r for r in suffix_tree.score(asked, suffix_tree.train(docs)).collect()}
+    assert got[1].score > got[1].base_score + 3 and got[1].score > got[2].score + 3
+
+
 def test_toxicity_finds_unseen_spellings(spark, texts):
     clean = [t for t in texts if t and len(t) < 5000]
     # "zzgrumble" and its variants stand for insults in these made-up texts.
