@@ -9,6 +9,7 @@ in a narrow band, which tells how much of the template is there and where.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -20,20 +21,61 @@ from pyspark.sql import functions as F
 from maintspend.llm.sharing import shared
 from maintspend.llm.words import byte_texts, plain_words
 
-# Notices by which texts usually state their licence.
+_GNU = "under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+_PROGRAM = "This program is free software: you can redistribute it and/or modify it " + _GNU
+_LIBRARY = "This library is free software; you can redistribute it and/or modify it " + _GNU
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+    following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this
+    list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+_CC = ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+
+# Notices, file headers and texts by which documents state their licence. Names
+# without a version are for notices that give none or another one.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "GPL-3.0": "licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "licensed under the GNU Lesser General Public License, version 3",
-    "AGPL-3.0": "licensed under the GNU Affero General Public License, version 3",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "Apache-2.0": (
+        "Licensed under the Apache License, Version 2.0", "Apache License Version 2.0, January 2004",
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
+        the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""),
+    "Apache": "Licensed under the Apache License",
+    "MIT": (
+        "Released under the MIT License", "Licensed under the MIT License",
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+        rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+        persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice
+        and this permission notice shall be included in all copies or substantial portions of the Software."""),
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
+    "BSD-2-Clause": _BSD,
+    "BSD-3-Clause": _BSD + """ Neither the name of the copyright holder nor the names of its contributors may be used to endorse
+        or promote products derived from this software without specific prior written permission.""",
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"),
+    "MPL": "subject to the terms of the Mozilla Public License",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    **{f"{short}-{version}": (
+        f"licensed under the GNU {name}, version {version}", f"GNU {name} Version {version}, {date}",
+        _PROGRAM.format(name, version), _LIBRARY.format(name, version),
+        f"under the terms of the GNU {name} version {version} as published by the Free Software Foundation")
+       for short, name, version, date in (
+           ("GPL", "General Public License", "2", "June 1991"), ("GPL", "General Public License", "3", "29 June 2007"),
+           ("LGPL", "Library General Public License", "2", "June 1991"),
+           ("LGPL", "Lesser General Public License", "2.1", "February 1999"),
+           ("LGPL", "Lesser General Public License", "3", "29 June 2007"),
+           ("AGPL", "Affero General Public License", "3", "19 November 2007"))},
+    "GPL": "licensed under the GNU General Public License",
+    "LGPL": "licensed under the GNU Lesser General Public License",
+    "AGPL": "licensed under the GNU Affero General Public License",
+    **{f"CC-{kind}-4.0": f"Licensed under CC {kind} 4.0" for kind in _CC},
+    **{f"CC-{kind}": f"Licensed under CC {kind}" for kind in _CC},
     "reserved": "All rights reserved",
 }
+# SPDX writes whole versions of the GNU licences with a zero.
+NOTICES = {name + ".0" if name.split("-")[0].endswith("GPL") and name[-2:] in ("-2", "-3") else name: text
+           for name, text in NOTICES.items()}
+_TELLING = {b"lesser", b"library", b"affero", b"nc", b"nd", b"sa"}  # words that tell licences of a family apart
 MATCH_SCHEMA = "doc_id bigint, license string, coverage double, start_word bigint, end_word bigint"
 
 
@@ -44,10 +86,14 @@ class TemplateIndex:
     position) of each; equal fingerprints stand side by side.
     """
 
-    def __init__(self, templates: Mapping[str, str], gram: int, window: int):
-        self.gram, self.names, self.numbers = gram, list(templates), {}
+    def __init__(self, templates: Mapping[str, str | tuple[str, ...]], gram: int, window: int):
+        self.gram, self.numbers = gram, {}
+        texts = [(name, t) for name, given in templates.items() for t in ((given,) if isinstance(given, str) else given)]
+        self.names = [name for name, _ in texts]
         self.words = [[self.numbers.setdefault(w, len(self.numbers)) for w in plain_words(t.encode())]
-                      for t in templates.values()]
+                      for _, t in texts]
+        telling = {i for w, i in self.numbers.items() if w in _TELLING or re.fullmatch(rb"v?[0-9]{1,2}", w) and w != b"0"}
+        self.telling = [[w for w in words if w in telling] for words in self.words]
         found = sorted((code, t, at) for t, words in enumerate(self.words) for code, at in self._winnow(words, window))
         self.codes = np.array([f[0] for f in found], np.int64)
         self.places = np.array([f[1:] for f in found], np.int64).reshape(-1, 2)
@@ -90,7 +136,7 @@ def align(template: list[int], words: np.ndarray, diagonal: int, band: int) -> t
     return best[1:]
 
 
-def find_licenses(docs: DataFrame, templates: Mapping[str, str] = NOTICES, id_col: str = "doc_id",
+def find_licenses(docs: DataFrame, templates: Mapping[str, str | tuple[str, ...]] = NOTICES, id_col: str = "doc_id",
                   text_col: str = "text", gram: int = 3, window: int = 3, band: int = 3,
                   min_coverage: float = 0.8) -> DataFrame:
     """Every place in ``docs`` where at least ``min_coverage`` of a template's words stand in order.
@@ -99,7 +145,9 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = NOTICES, id_co
     ``start_word`` to ``end_word`` (exclusive), one row per place and template.
     A template is found wherever ``gram + window - 1`` of its words in a row are
     unchanged (all of them if it is shorter); templates of fewer than ``gram``
-    words can't be found. Where several templates fit the same words, the one with
+    words can't be found. Version numbers and other words that tell licences of a
+    family apart must all be there, whatever the coverage. A licence can have
+    several templates. Where several templates fit the same words, the one with
     the most of its words there is reported. Null and empty texts match nothing; repeated rows
     are reported as often as they occur.
     """
@@ -110,16 +158,14 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = NOTICES, id_co
         kept = None
         for found in sorted(matches(words), key=lambda m: m[2:]):
             if kept and found[2] >= kept[3]:
-                yield kept
+                yield kept[:4]
                 kept = None
-            kept = max(kept or found, found, key=lambda m: (round(m[1] * len(known_words(m[0]))), m[1]))
+            kept = max(kept or found, found, key=lambda m: (m[4], m[1]))
         if kept:
-            yield kept
+            yield kept[:4]
 
-    def known_words(name: str) -> list[int]:
-        return index.value.words[index.value.names.index(name)]
-
-    def matches(words: np.ndarray) -> Iterator[tuple[str, float, int, int]]:
+    def matches(words: np.ndarray) -> Iterator[tuple[str, float, int, int, int]]:
+        """Name, coverage, start, end and number of words found."""
         known = index.value
         codes = known.grams(words)
         at = np.flatnonzero(np.isin(codes, known.codes))
@@ -133,8 +179,8 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = NOTICES, id_co
                 continue  # the same place, seen through another fingerprint
             last = template, diagonal
             matched, start, end = align(wanted, words, diagonal, width)
-            if matched >= min_coverage * len(wanted):
-                yield known.names[template], matched / len(wanted), start, end
+            if matched >= min_coverage * len(wanted) and set(known.telling[template]) <= set(words[start:end].tolist()):
+                yield known.names[template], matched / len(wanted), start, end, matched
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = index.value.numbers.get

@@ -121,3 +121,25 @@ def test_license_notices(spark, no_docs):
     assert sorted((r.doc_id, r.license, r.start_word, r.end_word) for r in found) == [
         (1, "MIT", 2, 7), (2, "GPL-3.0", 0, 10), (5, "CC-BY-NC-4.0", 0, 7), (5, "reserved", 7, 10), (5, "reserved", 10, 13)]
     assert licenses.find_licenses(no_docs).count() == 0
+
+
+def test_license_texts_and_versions(spark):
+    cases = {
+        "licensed under the GNU General Public License, version 2": ["GPL-2.0"],
+        "licensed under the GNU General Public License": ["GPL"],
+        "Licensed under CC BY 3.0": ["CC-BY"], "Licensed under CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+        "permit persons to whom the Software is furnished to do so, subject to the following conditions:\n\nThe above copyright "
+        "notice and this permission notice shall be included in all copies or substantial portions of the Software.": ["MIT"],
+        "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public "
+        "License as published by\n# the Free Software Foundation; either version 2 of the License, or\n# (at your option) any "
+        "later version.": ["GPL-2.0"],
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) "
+        "any later version.": ["LGPL-2.1"],
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id bigint, text string")
+    found = licenses.find_licenses(docs).collect()
+    assert [[r.license for r in found if r.doc_id == i] for i in range(len(cases))] == list(cases.values())
