@@ -24,17 +24,27 @@ from maintspend.llm.words import balanced_sample, byte_texts, plain_words
 
 BUCKETS = 1 << 18  # rows of the table of n-gram vectors; n-grams are hashed to them
 PASSAGE = 4  # words that are averaged
+PIECE = 24  # characters of a word that are taken together
+SHARED = 4  # characters that neighbouring pieces share, so that every n-gram is whole in one
 _KNOWN_WORDS = 200_000  # word scores that a task remembers at once
 
 
-def distinct_words(text: bytes) -> list[bytes]:
-    """The text's words at their first place: repeats would crowd the others out of an average."""
-    return list(dict.fromkeys(plain_words(text)))
+def text_words(text: bytes) -> list[bytes]:
+    """All words of the text in order; long ones, as in scripts without spaces, as pieces that share their edges."""
+    words = plain_words(text)
+    if max(map(len, words), default=0) <= PIECE:
+        return words
+    return [piece for word in words for piece in (_pieces(word) if len(word) > PIECE else [word])]
+
+
+def _pieces(word: bytes) -> list[bytes]:
+    letters = word.decode(errors="ignore")
+    return [letters[i:i + PIECE].encode() for i in range(0, max(1, len(letters) - SHARED), PIECE - SHARED)]
 
 
 def ngrams(word: bytes) -> list[int]:
     """Rows of the word's character n-grams (3 to 5, with edge marks) and of the whole word."""
-    marked = f"<{word[:256].decode(errors='ignore')}>"
+    marked = f"<{word.decode(errors='ignore')}>"
     grams = {marked} | {marked[i:i + n] for n in (3, 4, 5) for i in range(len(marked) - n + 1)}
     return [zlib.crc32(g.encode()) % BUCKETS for g in grams]
 
@@ -60,17 +70,20 @@ def _ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
 
 
-def _passage_edges(n_words: int) -> np.ndarray:
-    """First words of the passages: every half passage, so that each spot is well inside one."""
-    return np.arange(0, max(1, n_words - PASSAGE // 2), PASSAGE // 2)
+def passages(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of each passage's words in a text with at least one word, and which of them count.
 
-
-def passage_means(scores: np.ndarray) -> np.ndarray:
-    """Average word score of each passage of a text with at least one word."""
-    first = _passage_edges(len(scores))
-    last = np.minimum(first + PASSAGE, len(scores))
-    total = np.append(0.0, np.cumsum(scores))
-    return (total[last] - total[first]) / PASSAGE
+    Passages start every half passage, so that each spot is well inside one. A
+    word counts once in a passage: repeats would crowd the others out.
+    """
+    at = np.arange(0, max(1, len(words) - PASSAGE // 2), PASSAGE // 2)[:, None] + np.arange(PASSAGE)
+    counts = at < len(words)
+    at = np.minimum(at, len(words) - 1)
+    inside = words[at]
+    for i in range(1, PASSAGE):
+        for k in range(i):
+            counts[:, i] &= inside[:, i] != inside[:, k]
+    return at, counts
 
 
 def train(texts: list[bytes], labels: np.ndarray, dimensions: int = 8, steps: int = 60,
@@ -78,7 +91,7 @@ def train(texts: list[bytes], labels: np.ndarray, dimensions: int = 8, steps: in
     """Fit vectors and softmax together by AdaGrad on each document's most toxic passage."""
     rng = np.random.default_rng(seed)
     numbers: dict[bytes, int] = {}
-    docs = [np.array([numbers.setdefault(w, len(numbers)) for w in distinct_words(t)], np.int64) for t in texts]
+    docs = [np.array([numbers.setdefault(w, len(numbers)) for w in text_words(t)], np.int64) for t in texts]
     used = [i for i, d in enumerate(docs) if len(d)]
     model = ToxicityModel(rng.normal(0, 0.1, (BUCKETS, dimensions)), rng.normal(0, 0.1, (dimensions, 2)), np.zeros(2))
     if not used or len(set(labels[used].tolist())) < 2:
@@ -91,26 +104,22 @@ def train(texts: list[bytes], labels: np.ndarray, dimensions: int = 8, steps: in
         ends.append(len(grams))
     flat, at = np.asarray(grams), np.asarray(ends)
     size = np.diff(at)
-    words = np.concatenate([docs[i] for i in used])
-    doc_at = np.append(0, np.cumsum([len(docs[i]) for i in used]))
-    edges = [_passage_edges(len(docs[i])) for i in used]
-    first = np.concatenate([e + s for e, s in zip(edges, doc_at)])
-    last = np.minimum(first + PASSAGE, np.repeat(doc_at[1:], [len(e) for e in edges]))
-    passage_at = np.append(0, np.cumsum([len(e) for e in edges]))
-    owner = np.repeat(np.arange(len(used)), [len(e) for e in edges])
+    found = [passages(docs[i]) for i in used]
+    words = np.concatenate([docs[i][at] for i, (at, _) in zip(used, found)])
+    counts = np.concatenate([c for _, c in found])
+    passage_at = np.append(0, np.cumsum([len(c) for _, c in found]))
+    owner = np.repeat(np.arange(len(used)), np.diff(passage_at))
     y = labels[used].astype(float)
     weight = np.where(y == 1, 0.5 / max(1, y.sum()), 0.5 / max(1, (1 - y).sum()))
     seen = [np.full_like(p, 1e-8) for p in (model.vectors, model.softmax, model.bias)]
     for _ in range(steps):
         word_scores = np.add.reduceat(model.gram_scores()[flat], at[:-1]) / size
-        total = np.append(0.0, np.cumsum(word_scores[words]))
-        scores = (total[last] - total[first]) / PASSAGE
+        scores = (word_scores[words] * counts).sum(axis=1) / PASSAGE
         top = np.flatnonzero(scores == np.maximum.reduceat(scores, passage_at[:-1])[owner])
         best = top[np.unique(owner[top], return_index=True)[1]]
         error = (1 / (1 + np.exp(-np.clip(scores[best] + model.margin(), -30, 30))) - y) * weight
         # Back through passage, word and n-gram averages to the vectors.
-        n = last[best] - first[best]
-        per_word = np.bincount(words[_ranges(first[best], n)], np.repeat(error / PASSAGE, n), len(size)) / size
+        per_word = np.bincount(words[best][counts[best]], np.repeat(error / PASSAGE, counts[best].sum(axis=1)), len(size)) / size
         hit = np.flatnonzero(per_word)
         per_gram = np.bincount(flat[_ranges(at[hit], size[hit])], np.repeat(per_word[hit], size[hit]), BUCKETS)
         rows = np.flatnonzero(per_gram)
@@ -145,7 +154,7 @@ def toxicity_column(model: ToxicityModel, text: Column) -> Column:
         grams, margin = common_data.value
         out = np.zeros(len(texts))
         for row, text in enumerate(byte_texts(texts)):
-            words = distinct_words(text)
+            words = text_words(text)
             if not words:
                 continue
             if len(known) > _KNOWN_WORDS:
@@ -153,8 +162,9 @@ def toxicity_column(model: ToxicityModel, text: Column) -> Column:
             for word in words:
                 if word not in known:
                     known[word] = float(grams[ngrams(word)].mean())
-            passages = passage_means(np.fromiter(map(known.__getitem__, words), float, len(words)))
-            out[row] = 1 / (1 + np.exp(-np.clip(passages.max() + margin, -30, 30)))
+            at, counts = passages(np.fromiter(map(hash, words), np.int64, len(words)))
+            means = (np.fromiter(map(known.__getitem__, words), float, len(words))[at] * counts).sum(axis=1) / PASSAGE
+            out[row] = 1 / (1 + np.exp(-np.clip(means.max() + margin, -30, 30)))
         return pa.array(out)
 
     return scores(text)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -95,6 +96,21 @@ def test_toxicity_finds_unseen_spellings(spark, texts):
     assert table.filter(toxicity.toxicity_column(none, F.col("text")).between(0, 1)).count() == table.count()
 
 
+def test_toxicity_scores_whole_texts():
+    # "grim vole" stands for an insult in this made-up text; both words occur apart before.
+    text = "the grim sky over a town where one vole slept until noon then came grim vole"
+
+    def words_seen(text):
+        words = toxicity.text_words(text.encode())
+        at, counts = toxicity.passages(np.array([hash(w) for w in words]))
+        return [{words[i] for i in row[use]} for row, use in zip(at, counts)]
+
+    assert any({b"grim", b"vole"} <= passage for passage in words_seen(text))
+    unspaced = "".join(chr(0x4E00 + i) for i in range(500))
+    rows = {g for w in toxicity.text_words(unspaced.encode()) for g in toxicity.ngrams(w)}
+    assert all(zlib.crc32(unspaced[i:i + 5].encode()) % toxicity.BUCKETS in rows for i in range(496))
+
+
 def test_quality_separates_held_out_junk(spark, texts):
     clean = [t for t in texts if t and len(t) < 5000]
     rows = [(i, t, 1) for i, t in enumerate(clean)] + [(500 + i, t.upper().replace(" ", "!! "), 0) for i, t in enumerate(clean)]
