@@ -29,6 +29,22 @@ _MOD_97 = f"""aggregate(sequence(1, length({_ACCOUNT})), 0, (rest, i) ->
     CASE WHEN substring({_ACCOUNT}, i, 1) <= '9' THEN (rest * 10 + int(substring({_ACCOUNT}, i, 1))) % 97
          ELSE (rest * 100 + ascii(substring({_ACCOUNT}, i, 1)) - 55) % 97 END) = 1"""
 
+# Characters of an account number by country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Account numbers in groups of four, as long as their country's are; of other countries, any usual length."""
+    known = [f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+             + (f" ?[A-Z0-9]{{{length % 4}}}" if length % 4 else "") for length, countries in ACCOUNT_LENGTHS.items()]
+    other = f"(?!{'|'.join(ACCOUNT_LENGTHS.values()).replace(' ', '|')})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?"
+    return f"(?<![A-Za-z0-9])(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -54,7 +70,7 @@ KINDS = (
          0.7, "card|credit|visa|payment"),
     Kind("phone", "[+][0-9][ ().0-9-]+[0-9]",
          "[+][0-9]", f"length({_DIGITS}) BETWEEN 9 AND 15", 0.6, "phone|call|tel|mobile|fax"),
-    Kind("account", "(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    Kind("account", _account_pattern(),
          "[A-Z]{2}[0-9]{2}", _MOD_97, 0.7, "iban|account|bank|transfer"),
     Kind("national_id", "(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          "[0-9]-[0-9]", "true", 0.3, "ssn|social security|national id|tax id"),

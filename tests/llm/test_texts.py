@@ -103,6 +103,8 @@ def test_personal_data_spans(spark):
         "pay 4111 1111-1111 1111 or 4111111111111112": ["card:4:23"],
         "call +1 (234) 555-0000 now": ["phone:5:22"],
         "transfer to GB82 WEST 1234 5698 7654 32": ["account:12:39"],
+        "IBAN AT61 1904 3002 3457 3201 BIC: X": ["account:5:29"],
+        "AT61 1904 3002 3457 3201 BE68 5390 0754 7034 EUR": ["account:0:24", "account:25:44"],
         "ssn 123-45-6789 but 123-45-6780-1": ["national_id:4:15"], "123-45-6789": [],
         "a@b.c_d@e.f": ["email:0:5", "email:5:11"],
         "1" * 100_000 + "@": [],
