@@ -33,9 +33,16 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies."""
-    groups = simhash.near_duplicate_groups(docs, shingle=4, distance=4)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest id of every group of near copies, once.
+
+    Documents without an id take part under a number made from their text, above
+    all usual ids, so they stay only where no document with an id is alike.
+    """
+    number = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    marked = docs.withColumn("_number", F.coalesce(F.col("doc_id").cast("bigint"), number))
+    groups = simhash.near_duplicate_groups(marked, id_col="_number", shingle=4, distance=4)
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_number"))
+    return marked.join(first, "_number", "left_semi").dropDuplicates(["_number"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 import pytest
 import xxhash
 
+import corpus_pipeline
 from maintspend.llm import contamination, licenses, line_dedup, personal_data, simhash
 
 
@@ -145,3 +146,10 @@ def test_license_texts_and_versions(spark):
     docs = spark.createDataFrame(list(enumerate(cases)), "doc_id bigint, text string")
     found = licenses.find_licenses(docs).collect()
     assert [[r.license for r in found if r.doc_id == i] for i in range(len(cases))] == list(cases.values())
+
+
+def test_near_copies_with_repeated_or_missing_ids_stay_once(spark, texts):
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (3, texts[2])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()]
+    assert len(kept) == 3 and set(kept) == {(1, texts[0]), (None, texts[1]), (3, texts[2])}
