@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maintspend.llm import contamination, licenses, line_dedup, mixing, personal_data, quality, simhash, suffix_tree, toxicity, vector_search
+from maintspend.llm import (
+    clustering,
+    contamination,
+    language,
+    licenses,
+    line_dedup,
+    mixing,
+    personal_data,
+    quality,
+    simhash,
+    suffix_tree,
+    toxicity,
+    vector_search,
+)
 from maintspend.llm.words import held_out
 
 
@@ -109,3 +122,28 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return suffix_tree.score(docs, tree).select(
         "doc_id", hidden.alias("held_out"), "n_tokens", "n_known", F.lit(tree.total).cast("bigint").alias("train_tokens"),
         "base_score", "score")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document by filters that never see one third of them."""
+    docs = _table(spark, folder, "documents")
+    hidden = held_out(F.col("doc_id"), folds=3, fold=1)
+    model = language.fit(docs.filter(~hidden))
+    found = docs.select("doc_id", hidden.alias("held_out"), language.language_column(model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding of 64 components, with the spread of its cluster and of all.
+
+    ``centroid_sha256`` is a digest of the cluster's centre.
+    """
+    vectors = _table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), clustering.whole_vector(F.col("embedding"), size=64).alias("v"))
+    found, centroids = clustering.cluster_vectors(vectors, clusters=16, rounds=3)
+    spread = {r["cluster"]: r["spread"] for r in found.groupBy("cluster").agg(F.sum("distance").alias("spread")).collect()}
+    clusters = spark.createDataFrame(
+        [(i, spread.get(i, 0), sum(spread.values()), ",".join(map(str, c))) for i, c in enumerate(centroids.tolist())],
+        "cluster int, cluster_inertia bigint, inertia bigint, centre string")
+    return found.join(F.broadcast(clusters), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centre", 256).alias("centroid_sha256"))

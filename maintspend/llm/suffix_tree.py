@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from maintspend.llm.bit_table import bit_table, has_bit
 from maintspend.llm.sharing import shared
 from maintspend.llm.words import byte_texts, spaced_words
 from maintspend.session import checkpoint_dir
@@ -36,7 +37,6 @@ END = b""  # closes every text, and is the context of its first word
 MIN_CONTEXT = 10  # times a context must have been seen
 MIN_LISTED = 2  # times a next word must have been seen in its context
 COMMON = 1 << 20  # word groups seen at least once in COMMON tokens are looked up inside the tasks
-_FILTER_BITS = 27  # size (log2) of the bit tables that tell which groups are worth a shuffle
 _HELD_WORDS = 500_000  # word hashes that a task remembers at once
 _HELD_TOKENS = 1 << 21  # tokens whose word groups a task handles at once
 _PART_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base double, score double, others array<bigint>"
@@ -118,20 +118,6 @@ def _stored(table: DataFrame) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
-def _bit_table(groups: DataFrame) -> np.ndarray:
-    """One bit for the lower end of every ``key``. Hashes without their bit are in no row; a full table rules out less."""
-    bits = groups.groupBy(F.shiftright(F.col("key").bitwiseAND((1 << _FILTER_BITS) - 1), 6).alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, int(key & 63))")).alias("bits")).toArrow()
-    table = np.zeros(1 << _FILTER_BITS - 6, np.int64)
-    table[bits["at"].to_numpy()] = bits["bits"].to_numpy()
-    return table
-
-
-def _has_bit(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    low = keys.view(np.int64) & ((1 << _FILTER_BITS) - 1)
-    return table[low >> 6] >> (low & 63) & 1 == 1
-
-
 def train(texts: DataFrame, text_col: str = "text", depth: int = 2, min_gain: float = 0.02) -> SuffixTree:
     """The tree of contexts of up to ``depth`` words that diverge from the one above by ``min_gain`` nats a word."""
 
@@ -143,7 +129,7 @@ def train(texts: DataFrame, text_col: str = "text", depth: int = 2, min_gain: fl
             for _, _, x in _chunks(batches, 0):
                 *_, (_, keys, context, last) = word_groups(x, words)
                 if words > 1:
-                    use = _has_bit(known.value[0], context) & _has_bit(known.value[1], last)
+                    use = has_bit(known.value[0], context) & has_bit(known.value[1], last)
                     keys, context, last = keys[use], context[use], last[use]
                 _, first, n = np.unique(keys, return_index=True, return_counts=True)
                 yield pa.record_batch({"context": pa.array(context[first].view(np.int64)), "last": pa.array(last[first].view(np.int64)),
@@ -166,7 +152,7 @@ def train(texts: DataFrame, text_col: str = "text", depth: int = 2, min_gain: fl
     parts = [known.select("key", "n", F.log10("p").alias("base"), none.alias("listed"), none.alias("rest"))]
     for words in range(2, depth + 2):
         often = known.filter(F.col("n") >= MIN_CONTEXT)
-        listed = _stored(counted(words, _bit_table(often), _bit_table(known.filter(F.col("n") >= MIN_LISTED))) \
+        listed = _stored(counted(words, bit_table(often), bit_table(known.filter(F.col("n") >= MIN_LISTED))) \
             .filter(F.col("n") >= MIN_LISTED) \
             .join(known.select(F.col("key").alias("last"), F.col("p").alias("above")), "last"))
         left, left_above = (F.greatest(1 - c, F.lit(1e-12)) for c in (F.col("in_list") / F.col("times"), F.col("above")))
@@ -205,7 +191,7 @@ def score(docs: DataFrame, tree: SuffixTree, id_col: str = "doc_id", text_col: s
     is_common = F.col("n") * COMMON >= tree.total
     common = values.filter(is_common).toArrow().sort_by("key")  # COMMON rows at most for each length of groups
     others = values.filter(~is_common)
-    table = _bit_table(others)
+    table = bit_table(others)
     lookup = shared((*(common[c].to_numpy() for c in ("key", "known", "base", "score")), table))
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,7 +206,7 @@ def score(docs: DataFrame, tree: SuffixTree, id_col: str = "doc_id", text_col: s
                 for total, column in zip(sums, columns):
                     total += np.bincount(row[hit], column[place[hit]], len(ids))
                 group, row = group[~hit], row[~hit]
-                maybe = _has_bit(table, group)
+                maybe = has_bit(table, group)
                 rows.append(row[maybe])
                 wanted.append(group[maybe])
             rows, wanted = np.concatenate(rows), np.concatenate(wanted)
