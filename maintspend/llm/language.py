@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from maintspend.llm.sharing import shared
 
@@ -86,15 +85,18 @@ def _row_numbers(keys: np.ndarray) -> Iterator[np.ndarray]:
 
 def fit(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text",
         per_language: int = 2000, least_share: float = 2e-5) -> LanguageFilters:
-    """Learn from the texts of at most ``per_language`` documents of each language, chosen by a hash of their ids.
+    """Learn from the texts of about ``per_language`` documents of each language, chosen by a hash of their ids.
 
     A language's filter holds the n-grams that make up ``least_share`` of its text
     or more and were seen twice, so stray foreign words stay out. Documents without
     an id, a language or a letter teach nothing.
     """
-    nth = F.row_number().over(Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col))
-    named = docs.filter(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull()).select(id_col, lang_col)
-    chosen = named.withColumn("_nth", nth).filter(F.col("_nth") <= per_language).select(id_col, lang_col)
+    spark = docs.sparkSession
+    named = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")) \
+        .filter("id IS NOT NULL AND lang IS NOT NULL")
+    rates = [(r["lang"], per_language / r["count"]) for r in named.groupBy("lang").count().collect()]
+    chance = F.shiftrightunsigned(F.xxhash64("id"), 11) / (1 << 53)
+    chosen = named.join(F.broadcast(spark.createDataFrame(rates, "lang string, rate double")), "lang").filter(chance < F.col("rate"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,14 +108,13 @@ def fit(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_co
                     yield pa.record_batch({"lang": pa.array([name] * len(grams), pa.string()),
                                            "gram": pa.array(grams.view(np.int64)), "n": pa.array(n, pa.int64())})
 
-    texts = docs.select(id_col, lang_col, text_col).join(chosen, [id_col, lang_col], "left_semi")
-    grams = texts.select(lang_col, text_col).mapInArrow(counted, "lang string, gram bigint, n bigint") \
+    grams = chosen.select("lang", "text").mapInArrow(counted, "lang string, gram bigint, n bigint") \
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     sizes = {r["lang"]: r["total"] for r in grams.groupBy("lang").agg(F.sum("n").alias("total")).collect()}
     languages = sorted(sizes, key=lambda name: (-sizes[name], name))
     table = np.zeros((ROWS, max(1, -(-len(languages) // 64))), np.uint64)
     if languages:
-        known = docs.sparkSession.createDataFrame(
+        known = spark.createDataFrame(
             [(name, i, sizes[name] * least_share) for i, name in enumerate(languages)], "lang string, number int, least double")
         usual = grams.join(F.broadcast(known), "lang").filter((F.col("n") >= 2) & (F.col("n") >= F.col("least")))
         rows = F.explode(F.array(*[F.shiftrightunsigned("gram", 32 * i).bitwiseAND(ROWS - 1) for i in range(HASHES)]))
