@@ -274,9 +274,11 @@ FLATTEN_ITEMS_SQL = _flatten_sql()
 
 # Keep-last dedup over every delivery, in DuckDB SQL (for tests).
 DEDUP_KEEP_LAST_SQL = f"""
-WITH d AS ({_flatten_sql("maint_items", ", i.extracted_at, i.item_sk")})
-SELECT * EXCLUDE (item_sk) FROM d
-QUALIFY row_number() OVER (PARTITION BY order_id, item_id ORDER BY extracted_at DESC, item_sk DESC) = 1
+WITH d AS ({_flatten_sql("(SELECT * REPLACE (CAST(NULL AS TIMESTAMP) AS cancellation_ts), cancellation_ts AS gone FROM maint_items)",
+                         ", i.extracted_at, i.item_sk, i.gone")})
+, last AS (SELECT * FROM d
+           QUALIFY row_number() OVER (PARTITION BY order_id, item_id ORDER BY extracted_at DESC, item_sk DESC) = 1)
+SELECT * EXCLUDE (item_sk, gone) FROM last WHERE gone IS NULL
 """
 
 

@@ -424,8 +424,9 @@ def top_silent_merchants_text(spark: SparkSession, folder: str) -> DataFrame:
 # --- sync ----------------------------------------------------------------------
 
 def fresh_store(spark: SparkSession) -> ItemStore:
-    """A new, empty store under the session's shared checkpoint folder."""
-    return ItemStore(spark, f"{checkpoint_dir(spark).rstrip('/')}/maintspend-store-{uuid.uuid4().hex}")
+    """A new, empty store, located under the session's shared checkpoint folder."""
+    name = f"maintspend_{uuid.uuid4().hex}"
+    return ItemStore(spark, name, f"{checkpoint_dir(spark).rstrip('/')}/{name}")
 
 
 def table_extent(spark: SparkSession, folder: str) -> DataFrame:
@@ -437,7 +438,7 @@ def load_window(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_keep_last(spark: SparkSession, folder: str) -> DataFrame:
-    deliveries = _flatten(read_extracts(spark, folder), lineage=True, every_delivery=True)
+    deliveries = _flatten(read_extracts(spark, folder), lineage=True, every_delivery=True, keep_cancelled=True)
     return sync.dedup_keep_last(deliveries)
 
 
@@ -483,7 +484,7 @@ def sync_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 def sync_command_line(spark: SparkSession, folder: str) -> DataFrame:
     _, store = _stored_then(spark, folder, sync_job.DEFAULT_DAYS)
-    return sync_job.run(spark, sync_job.parse_arguments([folder, store.root, "--as-of", DEFAULT.as_of.isoformat()]))
+    return sync_job.run(spark, sync_job.parse_arguments([folder, store.name, "--as-of", DEFAULT.as_of.isoformat()]))
 
 
 def sync_plan(spark: SparkSession, folder: str) -> DataFrame:
@@ -499,15 +500,12 @@ def freshness_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Stored = items as delivered before the previous sync date; the batch = every
-    order with an item delivery since then, as it is now."""
+    order delivered since then, with its items, as it is now."""
     ex = read_extracts(spark, folder)
     cutoff = DEFAULT.previous_as_of
-    base = _flatten(as_of_extracts(ex, cutoff, strict=True))
-    touched = ex.items.filter(F.col("extracted_at") >= F.lit(cutoff).cast("timestamp")) \
-        .select("service_sk").distinct()
-    staging = _flatten(ex, lineage=True).join(touched, "service_sk", "left_semi").select(*ITEM_COLUMNS)
     store = fresh_store(spark)
-    store.replace_items(base)
+    store.replace_items(_flatten(as_of_extracts(ex, cutoff, strict=True)))
+    staging = sync.items_delivered_since(ex, cutoff).select(*ITEM_COLUMNS)
     return sync.merge_into_store(store, store.stage("staging", staging))
 
 

@@ -1,32 +1,28 @@
-"""The stored item table and its derived tables under one root folder.
-
-The item table is a set of month folders (Parquet, one folder per transaction
-month, plus one for undated rows) and a manifest that names, for every month,
-the folder holding its current rows. A sync writes only the months it changes
-into a new version folder and then adds a new manifest version that points the
-changed months there and keeps the others where they are; months that expire
-simply leave the manifest. Nothing is deleted or rewritten in place: a sync that
-dies half-way leaves the previous manifest current, so rerunning it gives the
-same table, and readers never see a half-written table. Derived tables
-(benchmarks, savings, header, sync log) get a new version on every sync, and a
-manifest of their own names the newest. Manifests also hold the columns of their
-table, so columns added by a later sync are read for all months (null where a
-month was written before) and an empty table keeps its columns.
+"""The stored tables of one deployment: a database of Spark tables.
+
+The item table is partitioned by transaction month. A sync overwrites only the
+months that it touches and drops months that hold nothing any more, so its cost
+follows the size of the change. Spark replaces a partition when all of its new
+rows are written; a sync that fails can be run again and gives the same table.
+Derived tables (benchmarks, savings, header, sync log) are replaced as a whole.
+
+Between applications the tables live in the metastore that the session is set up
+with; without one they last as long as the application.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import time
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from maintspend.session import checkpoint_dir
+
 ITEM_SCHEMA = T.StructType([
     T.StructField(name, dtype, True) for name, dtype in [
         ("order_id", T.StringType()), ("item_id", T.StringType()), ("customer_id", T.StringType()),
@@ -42,161 +38,115 @@ ITEM_SCHEMA = T.StructType([
     ]
 ])
 
-_MANIFEST_SCHEMA = T.StructType([
-    T.StructField("month", T.StringType(), True),
-    T.StructField("path", T.StringType(), True),
-    T.StructField("columns", T.StringType(), True),
-    T.StructField("version", T.StringType(), True),
-])
-
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
+MONTH = "tx_month"
+UNDATED = "undated"
 
-def month_key(ts_col: str = "tx_ts"):
-    """Month folder of a row: 'yyyy-MM' of its transaction time (null if undated)."""
-    return F.date_format(ts_col, "yyyy-MM")
 
-
-def _new_version() -> str:
-    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def month_key(ts_col: str = "tx_ts") -> Column:
+    """Partition of a row: 'yyyy-MM' of its transaction time, or 'undated'."""
+    return F.coalesce(F.date_format(ts_col, "yyyy-MM"), F.lit(UNDATED))
 
 
 class ItemStore:
-    """Tables of one deployment, rooted at ``root`` (shared storage)."""
+    """Tables of one deployment in the database ``name``, created if it is missing.
+
+    ``location`` puts a new database on storage of its own instead of the warehouse.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.name = name
+        at = f" LOCATION '{location}'" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{at}")
 
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+    def table(self, name: str) -> str:
+        return f"`{self.name}`.`{name}`"
 
     # -- item table ---------------------------------------------------------
-    def manifest(self) -> dict[str | None, str] | None:
-        """Current month → folder map; None before the first load. The manifest has
-        one row per month of the table, so it is small by construction."""
-        rows = self._latest("items")
-        return None if rows is None else {r["month"]: r["path"] for r in rows if r["path"]}
-
-    def _latest(self, table: str) -> list[Row] | None:
-        """Rows of the newest manifest version of ``table``; None if it was never written."""
-        try:
-            versions = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self.path(f"{table}_manifest"))
-        except AnalysisException as err:
-            if err.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
-        latest = versions.agg(F.max("version").alias("v")).first()["v"]
-        return versions.filter(F.col("version") == latest).collect() if latest else None
-
-    def item_schema(self) -> T.StructType:
-        """Columns of the item table: the standard ones and those added since."""
-        rows = self._latest("items")
-        return T.StructType.fromJson(json.loads(rows[0]["columns"])) if rows else ITEM_SCHEMA
-
     def has_items(self) -> bool:
-        return self.manifest() is not None
+        return self.has_table("items")
 
-    def _read_months(self, folders: Iterable[str]) -> DataFrame:
-        folders = sorted(set(folders))
-        if not folders:
-            return self.spark.createDataFrame([], self.item_schema())
-        return self.spark.read.schema(self.item_schema()).parquet(*folders)
+    def _create_items(self) -> None:
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ITEM_SCHEMA)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table('items')} ({columns}, {MONTH} string) "
+                       f"USING parquet PARTITIONED BY ({MONTH})")
+
+    def months(self) -> set[str]:
+        """Months that the item table has rows of; their number is bounded by the kept time span."""
+        if not self.has_items():
+            return set()
+        return {r["partition"].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.table('items')}").collect()}
 
     def items(self, start: dt.datetime | None = None, end: dt.datetime | None = None,
-              months: Iterable[str | None] | None = None) -> DataFrame:
-        """The current item table. With ``start`` / ``end`` only rows with
-        start <= tx_ts < end, and only the month folders that can hold them are
-        read; with ``months`` only those month folders (None = undated rows)."""
-        wanted = dict(self.manifest() or {})
+              months: Iterable[str] | None = None) -> DataFrame:
+        """The current item table, or its rows with start <= tx_ts < end, or those of
+        ``months``. Only partitions that can hold such rows are read."""
+        self._create_items()
+        rows = self.spark.table(self.table("items"))
         if months is not None:
-            keep = set(months)
-            wanted = {m: p for m, p in wanted.items() if m in keep}
-        if start is not None:
-            lo = start.strftime("%Y-%m")
-            wanted = {m: p for m, p in wanted.items() if m is not None and m >= lo}
-        if end is not None:
-            hi = end.strftime("%Y-%m")
-            wanted = {m: p for m, p in wanted.items() if m is not None and m <= hi}
-        rows = self._read_months(wanted.values())
+            rows = rows.filter(F.col(MONTH).isin(*months))
         if start is not None:
-            rows = rows.filter(F.col("tx_ts") >= F.lit(start).cast("timestamp"))
+            rows = rows.filter((F.col(MONTH) >= start.strftime("%Y-%m")) & (F.col("tx_ts") >= F.lit(start).cast("timestamp")))
         if end is not None:
-            rows = rows.filter(F.col("tx_ts") < F.lit(end).cast("timestamp"))
-        return rows
-
-    def _write_months(self, rows: DataFrame, version: str) -> dict[str | None, str]:
-        """Write ``rows`` into month folders of a new version; returns the folders
-        written (listed from the partition values, not by scanning the rows)."""
-        base = self.path(f"items/{version}")
-        (rows.withColumn("tx_month", month_key())
-         .sortWithinPartitions("tx_month")
-         .write.mode("errorifexists").partitionBy("tx_month").parquet(base))
-        try:
-            written = self.spark.read.schema("tx_month string").parquet(base) \
-                .select("tx_month").distinct().collect()
-        except AnalysisException as err:
-            if err.getCondition() == "PATH_NOT_FOUND":
-                return {}
-            raise
-        out = {}
-        for r in written:
-            folder = r["tx_month"] if r["tx_month"] is not None else _NULL_PARTITION
-            out[r["tx_month"]] = f"{base}/tx_month={folder}"
-        return out
-
-    def _publish(self, manifest: dict[str | None, str], version: str, schema: T.StructType,
-                 table: str = "items") -> None:
-        columns = T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields]).json()
-        rows = [(m, p, columns) for m, p in manifest.items()] or [(None, None, columns)]
-        self.spark.createDataFrame(rows, "month string, path string, columns string").coalesce(1) \
-            .write.mode("errorifexists").parquet(self.path(f"{table}_manifest/version={version}"))
+            rows = rows.filter((F.col(MONTH) <= end.strftime("%Y-%m")) & (F.col("tx_ts") < F.lit(end).cast("timestamp")))
+        return rows.drop(MONTH)
 
     def replace_items(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole item table (a full load)."""
-        version = _new_version()
-        self._publish(self._write_months(rows, version), version, rows.schema)
+        return self.replace_months(rows, self.months())
+
+    def replace_months(self, rows: DataFrame, touched: Iterable[str]) -> DataFrame:
+        """Replace the rows of the ``touched`` months, and of every month that ``rows`` have, by ``rows``.
+
+        Columns are matched by name: new ones are added to the table, and missing
+        ones are null. ``rows`` may come from the table itself.
+        """
+        self._create_items()
+        before = self.spark.table(self.table("items"))
+        added = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name not in before.columns]
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.table('items')} ADD COLUMNS ({', '.join(added)})")
+            before = self.spark.table(self.table("items"))
+        known = set(rows.columns)
+        columns = [F.col(f.name) if f.name in known else F.lit(None).cast(f.dataType).alias(f.name)
+                   for f in before.schema if f.name != MONTH]
+        written = Observation()
+        with self._only_written_partitions():
+            # Gathering the rows of a month saves small files; Spark splits months that are large.
+            rows.select(*columns, month_key().alias(MONTH)).hint("rebalance", F.col(MONTH)) \
+                .observe(written, F.collect_set(MONTH).alias("months")) \
+                .write.mode("overwrite").insertInto(self.table("items"))
+        for month in sorted(set(touched) - set(written.get["months"])):
+            self.spark.sql(f"ALTER TABLE {self.table('items')} DROP IF EXISTS PARTITION ({MONTH}='{month}')")
         return self.items()
 
-    def replace_months(self, rows: DataFrame, touched: Iterable[str | None],
-                       dropped: Iterable[str | None] = ()) -> DataFrame:
-        """Replace the rows of the ``touched`` months by ``rows`` (which must lie in
-        those months; a touched month without rows becomes empty) and remove the
-        ``dropped`` months. Other months keep their folders."""
-        version = _new_version()
-        written = self._write_months(rows, version)
-        gone = set(touched) | set(dropped)
-        manifest = {m: p for m, p in (self.manifest() or {}).items() if m not in gone}
-        manifest.update(written)
-        known = self.item_schema()
-        added = [f for f in rows.schema.fields if f.name not in known.names]
-        self._publish(manifest, version, T.StructType(known.fields + added))
-        return self.items()
+    @contextmanager
+    def _only_written_partitions(self) -> Iterator[None]:
+        """Overwriting a table leaves partitions alone that get no rows."""
+        setting = "spark.sql.sources.partitionOverwriteMode"
+        usual = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, "dynamic")
+        try:
+            yield
+        finally:
+            self.spark.conf.set(setting, usual)
 
     # -- derived tables ------------------------------------------------------
     def write_table(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace table ``name`` with ``df`` and return it as read back. Each write
-        is a new folder that the table's manifest names once it is complete, so
-        nothing is deleted and a failed write leaves the previous version in place."""
-        version = _new_version()
-        path = self.path(f"{name}/{version}")
-        df.write.mode("errorifexists").parquet(path)
-        self._publish({None: path}, version, df.schema, name)
+        """Replace table ``name`` with ``df``, which must not read from it, and return it as stored."""
+        df.write.mode("overwrite").format("parquet").saveAsTable(self.table(name))
         return self.read_table(name)
 
     def has_table(self, name: str) -> bool:
-        return self._latest(name) is not None
+        return self.spark.catalog.tableExists(self.table(name))
 
     def read_table(self, name: str) -> DataFrame:
-        """The newest version of table ``name``."""
-        rows = self._latest(name)
-        if rows is None:
+        if not self.has_table(name):
             raise ValueError(f"the store has no table {name!r}")
-        return self.spark.read.schema(T.StructType.fromJson(json.loads(rows[0]["columns"]))).parquet(rows[0]["path"])
+        return self.spark.table(self.table(name))
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
-        """Materialise ``df`` under a fresh staging folder and read it back; cuts the
-        lineage so that later steps read the staged rows instead of recomputing them."""
-        path = self.path(f"_staging/{name}-{uuid.uuid4().hex}")
-        df.write.mode("errorifexists").parquet(path)
+        """``df`` written to the shared checkpoint folder and read back, so that later steps don't compute it again."""
+        path = f"{checkpoint_dir(self.spark)}/{self.name}-{name}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)

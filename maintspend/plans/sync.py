@@ -2,8 +2,8 @@
 retention, the derived header, the sync log, freshness and source checks.
 
 A sync is one batch job: plan → read extracts as of ``as_of`` → flatten →
-keep the last delivery per (order_id, item_id) → merge → retention → write a
-new item-table version → rebuild header, log and pricing tables. Only the
+keep the last delivery per (order_id, item_id) → merge → retention → overwrite the
+months touched → rebuild header, log and pricing tables. Only the
 one-row extent of the stored table reaches Spark's driver (to build the plan).
 """
 
@@ -32,7 +32,7 @@ from maintspend.operators.flatten import (
 )
 from maintspend.operators.pricing import ref_labor, ref_part, ref_total, savings_per_item
 from maintspend.plans.instances import days_before
-from maintspend.plans.store import ItemStore, month_key
+from maintspend.plans.store import UNDATED, ItemStore, month_key
 from maintspend.sources.extracts import Extracts, as_of_extracts
 
 
@@ -55,9 +55,9 @@ def _ts(day: dt.date) -> Column:
     return F.lit(_midnight(day)).cast("timestamp")
 
 
-def window_predicate(part: LoadPart) -> Column:
-    """The part's date window as a half-open timestamp range on tx_ts (prunes partitions)."""
-    tx = F.col("tx_ts")
+def window_predicate(part: LoadPart, ts_col: str = "tx_ts") -> Column:
+    """The part's date window as a half-open timestamp range on ``ts_col`` (prunes partitions)."""
+    tx = F.col(ts_col)
     if part.mode == "FULL":
         return tx >= _ts(part.date_from)
     if part.mode == "GAP":
@@ -120,39 +120,70 @@ def plan_frame(spark: SparkSession, parts: list[LoadPart]) -> DataFrame:
 
 def dedup_keep_last(rows: DataFrame) -> DataFrame:
     """One row per (order_id, item_id) — nulls are values — keeping the greatest
-    extracted_at, then the greatest item_sk; exact copies count once. Idempotent."""
+    extracted_at, then the greatest item_sk; exact copies count once. Idempotent.
+
+    With a column ``item_cancelled``, keys whose kept row is cancelled are dropped:
+    an older delivery never comes back in place of a cancelled one.
+    """
     drop = [c for c in ("item_sk", "service_sk") if c in rows.columns]
     order = ["extracted_at"] + (["item_sk"] if "item_sk" in rows.columns else [])
-    return latest_per_key(rows, ["order_id", "item_id"], order, drop=drop)
+    last = latest_per_key(rows, ["order_id", "item_id"], order, drop=drop)
+    return last.filter(~F.col("item_cancelled")).drop("item_cancelled") if "item_cancelled" in rows.columns else last
+
+
+def window_extracts(ex: Extracts, parts: list[LoadPart]) -> Extracts:
+    """The deliveries of all items that had a transaction time in any part's window, and of their orders.
+
+    Whether an item is in a window depends on its newest delivery, but that one is
+    among these. Finding the items takes a filtered scan of two columns, so the logs
+    are reduced for what the sync loads and not for all they hold.
+    """
+    wanted = reduce(lambda a, b: a | b, [window_predicate(p, "transaction_ts") for p in parts])
+    touched = ex.items.filter(wanted).select("item_sk").distinct()
+    items = ex.items.join(touched, "item_sk", "left_semi")
+    return ex.replace(items=items, services=ex.services.join(items.select("service_sk").distinct(), "service_sk", "left_semi"))
 
 
 def fetch(ex: Extracts, as_of: dt.datetime, parts: list[LoadPart]) -> DataFrame:
     """Flattened items of the source as of ``as_of`` that fall in any part's window,
-    repeated keys reduced to their last delivery. One scan for all parts."""
-    flat = flatten_items(as_of_extracts(ex, as_of), lineage=True).filter(F.col("tx_ts").isNotNull())
+    repeated keys reduced to their last delivery."""
+    source = as_of_extracts(ex, as_of)
+    if all(p.mode != "FULL" for p in parts):
+        source = window_extracts(source, parts)
+    flat = flatten_items(source, lineage=True)
     wanted = reduce(lambda a, b: a | b, [window_predicate(p) for p in parts])
     return dedup_keep_last(flat.filter(wanted)).select(*ITEM_COLUMNS)
 
 
+def items_delivered_since(ex: Extracts, since: dt.datetime) -> DataFrame:
+    """Current flat items (with ``service_sk``) of every order of which an item or the order itself was delivered since then."""
+    bound = F.lit(since).cast("timestamp")
+    delivered = ex.items.filter(F.col("extracted_at") >= bound).select("service_sk") \
+        .union(ex.services.filter(F.col("updated_at") >= bound).select("service_sk")).distinct()
+    return flatten_items(ex, lineage=True).join(delivered, "service_sk", "left_semi")
+
+
 def merge_orders(stored: DataFrame, staging: DataFrame) -> DataFrame:
     """Replace every stored order that ``staging`` contains by its staged rows.
 
-    Items missing from a staged order disappear; a null staged order id removes
-    nothing; stored rows with a null order id stay (once, if a staged row equals
-    them). Columns are matched by name:
-    the result has the stored columns, then staging's new ones, with nulls where a
-    side lacks a column. Applying the same staging twice gives the same table.
+    Items missing from a staged order disappear. A null order id names no order: such
+    a stored row is replaced only by a staged row without order id that has the same
+    item_id (nulls equal). Columns are matched by name: the result has the stored
+    columns, then staging's new ones, with nulls where a side lacks a column.
+    Applying the same staging twice gives the same table.
     """
-    staged_ids = staging.filter(F.col("order_id").isNotNull()).select("order_id").distinct()
-    kept = stored.filter(F.col("order_id").isNotNull()) \
-        .join(staged_ids, "order_id", "left_anti").select(*stored.columns)
-    # Rows without an order id cannot be matched to an order: they stay, except
-    # that a stored row equal to a staged one counts once, so that merging the
-    # same batch again changes nothing.
-    staged_null = staging.filter(F.col("order_id").isNull()) \
-        .unionByName(stored.limit(0), allowMissingColumns=True).select(*stored.columns)
-    kept_null = stored.filter(F.col("order_id").isNull()).exceptAll(staged_null)
-    return kept.unionByName(kept_null).unionByName(staging, allowMissingColumns=True)
+    return stored.join(_replaced_keys(staging), _replaces(), "left_anti").unionByName(staging, allowMissingColumns=True)
+
+
+def _replaced_keys(staging: DataFrame) -> DataFrame:
+    """What the staged rows replace: whole orders, or single items where the order is unknown."""
+    return staging.select(F.col("order_id").alias("_order"), F.when(F.col("order_id").isNull(), F.col("item_id")).alias("_item")).distinct()
+
+
+def _replaces() -> Column:
+    """Whether a row and a row of ``_replaced_keys`` belong together."""
+    lone_item = F.when(F.col("order_id").isNull(), F.col("item_id"))
+    return F.col("order_id").eqNullSafe(F.col("_order")) & lone_item.eqNullSafe(F.col("_item"))
 
 
 def retention(items: DataFrame, as_of: dt.datetime, days: int) -> DataFrame:
@@ -161,14 +192,17 @@ def retention(items: DataFrame, as_of: dt.datetime, days: int) -> DataFrame:
     return items.filter(F.col("tx_ts").isNull() | (F.col("tx_ts") >= cutoff))
 
 
+def _expired(months: set[str], first_kept: str) -> set[str]:
+    return {m for m in months if m != UNDATED and m < first_kept}
+
+
 def expire_stored(store: ItemStore, as_of: dt.datetime, days: int) -> DataFrame:
-    """Apply ``retention`` to the stored item table: expired months leave it, and only
+    """Apply ``retention`` to the stored item table: expired months are dropped, and only
     the month that holds the limit is written anew. Returns the table."""
     first_kept = days_before(as_of, days).strftime("%Y-%m")
-    present = set(store.manifest() or {})
-    boundary = {first_kept} & present
-    expired = {m for m in present if m is not None and m < first_kept}
-    return store.replace_months(retention(store.items(months=boundary), as_of, days), boundary, expired)
+    boundary = {first_kept} & store.months()
+    return store.replace_months(retention(store.items(months=boundary), as_of, days),
+                                boundary | _expired(store.months(), first_kept))
 
 
 def quarantine_rejects(ex: Extracts, store: ItemStore) -> DataFrame:
@@ -226,29 +260,19 @@ def merge_into_store(store: ItemStore, staging: DataFrame, as_of: dt.datetime |
     and ``days`` also apply retention (expired months leave the table, the
     boundary month is rewritten). Returns the new stored table."""
     month = month_key()
-    staged_ids = staging.filter(F.col("order_id").isNotNull()).select("order_id").distinct()
-    old_months = store.items().join(staged_ids, "order_id", "left_semi").select(month.alias("m"))
+    old_months = store.items().join(_replaced_keys(staging), _replaces(), "left_semi").select(month.alias("m"))
     new_months = staging.select(month.alias("m"))
     # Months are bounded by the table's time span.
     touched = {r["m"] for r in old_months.union(new_months).distinct().collect()}
-    dropped: set[str | None] = set()
+    expired: set[str] = set()
     if as_of is not None and days is not None:
-        cutoff = days_before(as_of, days)
-        first_kept = cutoff.strftime("%Y-%m")
-        present = set((store.manifest() or {}).keys())
-        dropped = {m for m in present if m is not None and m < first_kept}
-        touched = (touched - dropped) | ({first_kept} & present)
-    before = store.items(months=touched)
-    merged = merge_orders(before, staging)
+        first_kept = days_before(as_of, days).strftime("%Y-%m")
+        expired = _expired(store.months() | touched, first_kept)
+        touched = (touched - expired) | ({first_kept} & store.months())
+    merged = merge_orders(store.items(months=touched), staging)
     if as_of is not None and days is not None:
         merged = retention(merged, as_of, days)
-        touched = {m for m in touched if m is None or m >= days_before(as_of, days).strftime("%Y-%m")}
-    # Rows outside the touched months must never reach a month folder that stays.
-    dated = [m for m in touched if m is not None]
-    in_touched = month.isin(*dated) if dated else F.lit(False)
-    if None in touched:
-        in_touched = in_touched | month.isNull()
-    return store.replace_months(merged.filter(in_touched), touched, dropped)
+    return store.replace_months(merged, touched | expired)
 
 
 def sync_incremental(ex: Extracts, store: ItemStore, as_of: dt.datetime, days: int) -> DataFrame:
@@ -361,11 +385,8 @@ WITH stored AS {_full_load_sql(prev_as_of, prev_start)}
 , fetched_items AS (SELECT * EXCLUDE (mn, mx) FROM fetched)
 , merged AS (
   SELECT * FROM stored
-  WHERE order_id IS NOT NULL
-    AND order_id NOT IN (SELECT order_id FROM fetched_items WHERE order_id IS NOT NULL)
-  UNION ALL
-  (SELECT * FROM stored WHERE order_id IS NULL
-   EXCEPT ALL SELECT * FROM fetched_items WHERE order_id IS NULL)
+  WHERE NOT EXISTS (SELECT 1 FROM fetched_items s WHERE s.order_id = stored.order_id
+                    OR (s.order_id IS NULL AND stored.order_id IS NULL AND s.item_id = stored.item_id))
   UNION ALL SELECT * FROM fetched_items)
 SELECT * FROM merged WHERE tx_ts IS NULL OR tx_ts >= TIMESTAMP '{start}'
 """
@@ -408,14 +429,15 @@ SELECT remote_max, local_max, new_rows,
          AND NOT (coalesce(remote_max > local_max, FALSE) OR (remote_max IS NOT NULL AND local_max IS NULL))
          AND remote_max IS NOT NULL AND local_max IS NOT NULL AND remote_max <= local_max AS pipeline_lag
 FROM r, lm"""
+# The staged batch holds every order with an item or order delivery on or after 2025-10-01.
+_NEW_ORDERS_SQL = """(SELECT service_sk FROM maint_items WHERE extracted_at >= TIMESTAMP '2025-10-01'
+                      UNION SELECT service_sk FROM maint_services WHERE updated_at >= TIMESTAMP '2025-10-01')"""
 MERGE_UPSERT_SQL = f"""
 WITH base AS ({_flatten_sql(current_items_sql("extracted_at < TIMESTAMP '2025-10-01'"), "",
                             current_orders_sql("updated_at < TIMESTAMP '2025-10-01'"))})
 , staging AS (SELECT * EXCLUDE (_sk) FROM ({_flatten_sql(extra=", i.service_sk AS _sk")})
-              WHERE _sk IN (SELECT service_sk FROM maint_items
-                            WHERE extracted_at >= TIMESTAMP '2025-10-01'))
+              WHERE _sk IN {_NEW_ORDERS_SQL})
 SELECT * FROM base
-WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM staging WHERE order_id IS NOT NULL)
-UNION ALL
-(SELECT * FROM base WHERE order_id IS NULL EXCEPT ALL SELECT * FROM staging WHERE order_id IS NULL)
+WHERE NOT EXISTS (SELECT 1 FROM staging s WHERE s.order_id = base.order_id
+                  OR (s.order_id IS NULL AND base.order_id IS NULL AND s.item_id = base.item_id))
 UNION ALL SELECT * FROM staging"""

@@ -1,6 +1,6 @@
 """Command line of the sync: ``python -m maintspend.sync_job EXTRACTS STORE [--days 150]``.
 
-Loads what the store at STORE lacks from the extract tables in EXTRACTS, keeps
+Loads what the database STORE lacks from the extract tables in EXTRACTS, keeps
 the last ``--days`` days, and writes rejected deliveries to the quarantine table.
 """
 
@@ -23,7 +23,7 @@ DEFAULT_DAYS = 150
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="python -m maintspend.sync_job", description=__doc__.split("\n\n")[1])
     parser.add_argument("extracts", help="folder or URL with one Parquet dataset per extract table")
-    parser.add_argument("store", help="folder or URL of the stored tables, on storage that all executors share")
+    parser.add_argument("store", help="database of the stored tables; created if it is missing")
     parser.add_argument("--days", type=int, default=DEFAULT_DAYS, help="days to keep (default: %(default)s)")
     parser.add_argument("--as-of", type=dt.datetime.fromisoformat, default=None,
                         help="sync as of this UTC time (default: now)")

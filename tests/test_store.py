@@ -21,7 +21,8 @@ from tests.test_rules import items_df
 
 @pytest.fixture
 def store(spark):
-    return ItemStore(spark, f"{checkpoint_dir(spark)}/store-{uuid.uuid4().hex}")
+    name = f"store_{uuid.uuid4().hex}"
+    return ItemStore(spark, name, f"{checkpoint_dir(spark)}/{name}")
 
 
 def item(order, number, day="2025-03-05", **more):
@@ -37,7 +38,7 @@ def test_merge_keeps_a_new_column(spark, store):
     assert {(r.item_id, r.odometer) for r in later.collect()} == {("a-1", None), ("b-2", 7.0), ("c-1", None)}
 
 
-def test_table_versions_replace_each_other(spark, store):
+def test_derived_tables_are_replaced(spark, store):
     first = spark.createDataFrame([(1,), (2,)], "n int")
     assert store.write_table("t", first).count() == 2
     assert store.write_table("t", first.limit(0)).collect() == [] and store.read_table("t").columns == ["n"]
@@ -47,6 +48,53 @@ def test_table_versions_replace_each_other(spark, store):
         store.read_table("unknown")
 
 
+def test_merge_rewrites_only_touched_months(spark, store):
+    assert not store.has_items() and store.items().count() == 0
+    store.replace_items(items_df(spark, [
+        item("A", 1, "2025-01-05"), item("A", 2, "2025-02-05"),  # an order over two months
+        item("B", 1, "2025-03-05"), item("C", 1, "2024-01-05"),  # C expires below
+        {"order_id": "D", "item_id": "1"}]))
+    assert store.months() == {"2024-01", "2025-01", "2025-02", "2025-03", "undated"}
+
+    def files(*months):
+        return set(store.items(months=months).inputFiles())
+    untouched = files("2025-03", "undated")
+    staging = items_df(spark, [item("A", 1, "2025-04-01", status="PENDING")])
+    for _ in range(2):  # merging again changes nothing
+        merged = sync.merge_into_store(store, staging, as_of=dt.datetime(2025, 12, 31), days=450)
+        assert store.months() == {"2025-03", "2025-04", "undated"} and files("2025-03", "undated") == untouched
+        assert {(r.order_id, r.item_id, r.status) for r in merged.collect()} == \
+            {("A", "A-1", "PENDING"), ("B", "B-1", "APPROVED"), ("D", "1", "APPROVED")} and merged.count() == 3
+
+
+def test_merge_after_a_failed_write_gives_the_same_table(spark, store, monkeypatch):
+    store.replace_items(items_df(spark, [item("A", 1), item("A", 2, "2025-04-05"), item("B", 1, "2025-04-06")]))
+    staging = items_df(spark, [item("A", 3)])
+    # The new rows are written, but the run ends before the emptied month is dropped.
+    plain = store.spark.sql
+    def stopped(text, *args, **kwargs):
+        if " DROP " in text:
+            raise RuntimeError("stopped")
+        return plain(text, *args, **kwargs)
+    moved = items_df(spark, [item("B", 1, "2025-05-01")])
+    monkeypatch.setattr(type(spark), "sql", lambda self, *args, **kwargs: stopped(*args, **kwargs))
+    sync.merge_into_store(store, staging)
+    with pytest.raises(RuntimeError):
+        sync.merge_into_store(store, moved)
+    monkeypatch.undo()
+    merged = sync.merge_into_store(store, moved)
+    assert {(r.item_id, str(r.tx_ts)[:7]) for r in merged.collect()} == {("A-3", "2025-03"), ("B-1", "2025-05")}
+    assert merged.count() == 2 and store.months() == {"2025-03", "2025-05"}
+
+
+def test_reads_a_time_range_from_its_months(spark, store):
+    store.replace_items(items_df(spark, [item("A", 1, "2025-11-30"), item("B", 1, "2025-12-02"), {"order_id": "C"}]))
+    recent = store.items(start=dt.datetime(2025, 12, 1))
+    assert [r.order_id for r in recent.collect()] == ["B"]
+    assert "tx_month" in recent._jdf.queryExecution().executedPlan().toString().split("PartitionFilters")[1].split("]")[0]
+    assert store.items(end=dt.datetime(2025, 12, 1)).count() == 1 and store.items().count() == 3
+
+
 def test_retention_in_the_store(spark, store):
     days = ["2024-12-31", "2025-03-01", "2025-03-10", "2025-04-01"]
     store.replace_items(items_df(spark, [item(d, 1, d) for d in days] + [{"order_id": "undated"}]))
@@ -76,7 +124,7 @@ def test_command_line_sync(spark, store, data_root):
     options = sync_job.parse_arguments(["in", "out"])
     assert (options.days, options.as_of) == (150, None)
     folder = os.path.join(data_root, "sf0.001")
-    arguments = [folder, store.root, "--days", "60", "--as-of", "2026-01-01"]
+    arguments = [folder, store.name, "--days", "60", "--as-of", "2026-01-01"]
     stored = sync_job.run(spark, sync_job.parse_arguments(arguments))
     assert stored.count() > 0 and stored.filter(F.col("tx_ts") < "2025-11-02").count() == 0
     rejects = sync.flatten_rejects(read_extracts(spark, folder))

@@ -1,19 +1,15 @@
 """Sync building blocks on hand-made rows (values invented for the tests): merge at
-order grain, keep-last dedup, retention, load plan and windows, sync log, store
-versions, and global numbering."""
+order grain, keep-last dedup, retention, load plan and windows, sync log and global numbering."""
 
 from __future__ import annotations
 
 import datetime as dt
-import os
-import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from maintspend.operators.ranking import number_rows, page_rows
 from maintspend.plans import sync
-from maintspend.plans.store import ItemStore
 from tests.helpers import ts
 from tests.test_rules import items_df
 
@@ -27,6 +23,7 @@ def test_merge_replaces_whole_orders_and_is_idempotent(spark):
         {"order_id": "A", "item_id": "1", "status": "PENDING", "tx_ts": ts("2025-01-01")},
         {"order_id": "A", "item_id": "2", "status": "PENDING", "tx_ts": ts("2025-01-01")},
         {"order_id": "B", "item_id": "1", "status": "APPROVED", "tx_ts": ts("2025-01-01")},
+        {"order_id": None, "item_id": "8", "status": "APPROVED", "tx_ts": ts("2025-01-01")},  # the same item without order
         {"order_id": None, "item_id": "9", "status": "APPROVED", "tx_ts": ts("2025-01-01")},
     ])
     staging = items_df(spark, [
@@ -73,6 +70,30 @@ def test_dedup_keep_last(spark):
     assert again.count() == 2
 
 
+def test_dedup_drops_items_whose_last_delivery_is_cancelled(spark):
+    rows = [("A", "1", ts("2025-01-01"), 1, False), ("A", "1", ts("2025-01-02"), 1, True),
+            ("A", "2", ts("2025-01-01"), 2, True), ("A", "2", ts("2025-01-02"), 2, False),
+            (None, "3", ts("2025-01-01"), 3, False), (None, "3", ts("2025-01-01"), 4, True)]
+    df = spark.createDataFrame(rows, "order_id string, item_id string, extracted_at timestamp, item_sk long, item_cancelled boolean")
+    assert [r.item_id for r in sync.dedup_keep_last(df).collect()] == ["2"]
+
+
+def test_incremental_fetch_equals_a_filter_over_everything(spark, make_extracts):
+    day = {n: ts(f"2025-05-{n:02}") for n in range(1, 29)}
+    items = [  # item 1 moved out of the window, 2 into it, 3 to another order, 4 stayed out, 5 was cancelled
+        (1, 10, day[20], day[20]), (1, 10, day[2], day[21]), (2, 10, day[2], day[5]), (2, 10, day[20], day[22]),
+        (3, 10, day[20], day[20]), (3, 11, day[20], day[23]), (4, 11, day[2], day[9]), (5, 11, day[20], day[20]), (5, 11, day[20], day[24])]
+    ex = make_extracts(
+        maint_items=[{"item_sk": i, "item_code": str(i), "service_sk": o, "transaction_ts": t, "extracted_at": e,
+                      "cancellation_ts": e if (i, e) == (5, day[24]) else None} for i, o, t, e in items],
+        maint_services=[{"service_sk": o, "order_code": f"o{o}", "customer_sk": 1, "merchant_sk": 1, "updated_at": u, "approval_ts": a}
+                        for o, u, a in ((10, day[1], None), (10, day[25], day[25]), (11, day[1], None))],
+        fleet_customers=[{"customer_sk": 1, "customer_code": 5}], customer_allowlist=[{"customer_code": 5, "active": True}])
+    parts = [sync.LoadPart(1, "GAP", dt.date(2025, 4, 1), dt.date(2025, 4, 3)), sync.LoadPart(2, "INCREMENTAL", dt.date(2025, 5, 10))]
+    got = sync.fetch(ex, dt.datetime(2025, 6, 1), parts)
+    assert {(r.order_id, r.item_id, r.status) for r in got.collect()} == {("o10", "2", "APPROVED"), ("o11", "3", "PENDING")}
+
+
 def test_retention_keeps_undated_and_is_idempotent(spark):
     df = items_df(spark, [{"order_id": "A", "item_id": "1", "tx_ts": ts("2024-10-07 23:59")},
                           {"order_id": "B", "item_id": "1", "tx_ts": ts("2024-10-08")},
@@ -114,30 +135,6 @@ def test_sync_metadata_row(spark):
     assert empty["records"] == 0 and empty["watermark"] == "2026-01-01"
 
 
-def test_store_merge_rewrites_only_touched_months(spark):
-    store = ItemStore(spark, os.path.join(tempfile.mkdtemp(prefix="store-"), "root"))
-    assert not store.has_items() and store.items().count() == 0
-    store.replace_items(items_df(spark, [
-        {"order_id": "A", "item_id": "1", "tx_ts": ts("2025-01-05")},
-        {"order_id": "A", "item_id": "2", "tx_ts": ts("2025-02-05")},   # order A spans two months
-        {"order_id": "B", "item_id": "1", "tx_ts": ts("2025-03-05")},
-        {"order_id": "C", "item_id": "1", "tx_ts": ts("2024-01-05")},   # expires below
-        {"order_id": "D", "item_id": "1", "tx_ts": None},
-    ]))
-    first = store.manifest()
-    assert set(first) == {"2024-01", "2025-01", "2025-02", "2025-03", None}
-    staging = items_df(spark, [{"order_id": "A", "item_id": "1", "status": "PENDING",
-                                "tx_ts": ts("2025-04-01")}])
-    sync.merge_into_store(store, staging, as_of=dt.datetime(2025, 12, 31), days=450)
-    after = store.manifest()
-    assert set(after) == {"2025-03", "2025-04", None}            # 2025-01/02 emptied, 2024-01 expired
-    assert after["2025-03"] == first["2025-03"] and after[None] == first[None]   # untouched: same folder
-    got = sorted((r["order_id"], r["item_id"], r["status"]) for r in store.items().collect()
-                 if r["order_id"] != "D")
-    assert got == [("A", "1", "PENDING"), ("B", "1", "APPROVED")]
-    assert store.items().count() == 3
-
-
 def test_number_rows_matches_a_single_sort(spark):
     df = spark.range(0, 5000, numPartitions=7).select(
         (F.col("id") % 97).alias("a"), (F.col("id") * 7919 % 5000).alias("b"))
@@ -147,15 +144,3 @@ def test_number_rows_matches_a_single_sort(spark):
     assert sorted(got) == [(i + 1, a, b) for i, (a, b) in enumerate(expected)]
     page = page_rows(df, order, 3, 10).collect()
     assert [r["position"] for r in page] == list(range(21, 31))
-
-
-def test_store_reads_a_time_range_from_month_folders(spark):
-    store = ItemStore(spark, os.path.join(tempfile.mkdtemp(prefix="store-"), "root"))
-    store.replace_items(items_df(spark, [
-        {"order_id": "A", "item_id": "1", "tx_ts": ts("2025-11-30 23:00")},
-        {"order_id": "B", "item_id": "1", "tx_ts": ts("2025-12-02")},
-        {"order_id": "C", "item_id": "1", "tx_ts": None}]))
-    recent = store.items(start=dt.datetime(2025, 12, 1))
-    assert [r["order_id"] for r in recent.collect()] == ["B"]
-    assert recent.inputFiles() and all("tx_month=2025-12" in f for f in recent.inputFiles())
-    assert store.items().count() == 3
