@@ -10,6 +10,7 @@ CORRECTIVE = "CORRECTIVE"
 PREVENTIVE = "PREVENTIVE"
 APPROVED = "APPROVED"
 CANCELLED = "CANCELLED"
+PENDING = "PENDING"
 
 # Placeholders written by the flatten when a lookup has no value.
 NO_PART = "SEM PEÇA"

@@ -23,34 +23,40 @@ MAX_EXPORT_ROWS = 300_000
 DEFAULT_EXPORT_ROWS = 10_000
 PREVIEW_ROWS = 30
 
-# Column headers of the export file, as users of the spreadsheet know them.
+# Column headers of the export file.
 BUSINESS_NAMES = {
-    "row_no": "Linha",
-    "order_id": "Número OS",
-    "item_id": "Item",
-    "customer_id": "Código Cliente",
-    "customer_name": "Cliente",
-    "customer_group": "Grupo Cliente",
-    "merchant": "Estabelecimento (EC)",
-    "region_code": "UF",
-    "asset_family": "Família",
-    "part_desc": "Descrição Peça",
-    "part_variant": "Complemento Peça",
-    "part": "Serviço/Peça (Linha)",
-    "labor_type": "Tipo MDO",
-    "kind": "Tipo de Manutenção",
-    "status": "Status O.S",
-    "quoted": "Valor Solicitado Bruto",
-    "approved": "Valor Aprovado Negociado",
-    "part_value": "Valor Peça",
-    "labor_value": "Valor MO",
-    "tx_ts": "Data/Hora Transação",
-    "approved_ts": "Data Aprovação",
-    "approver": "Aprovador",
-    "log_message": "Mensagem Log (Regramentos)",
-    "silent": "Aprovação Automática (SO)",
-    "origin": "Classificação de Análise",
-    "tx_text": "Data da Transação",
+    "row_no": "No.",
+    "order_id": "Service order",
+    "item_id": "Order item",
+    "customer_id": "Customer no.",
+    "customer_name": "Customer name",
+    "customer_group": "Customer group",
+    "merchant": "Workshop",
+    "region_code": "State",
+    "asset_family": "Vehicle class",
+    "part_desc": "Part (catalogue)",
+    "part_variant": "Part variant",
+    "part": "Part",
+    "labor_type": "Labour type",
+    "kind": "Kind of work",
+    "status": "Order status",
+    "quoted": "Quoted amount",
+    "approved": "Approved amount",
+    "part_value": "Part amount",
+    "labor_value": "Labour amount",
+    "tx_ts": "Transaction time",
+    "approved_ts": "Approval time",
+    "approver": "Approved by",
+    "log_message": "Approval note",
+    "silent": "Approved automatically",
+    "origin": "Repair or scheduled",
+    "tx_text": "Transaction date",
+    "plate": "Plate",
+    "manufacturer": "Maker",
+    "model": "Model",
+    "city": "City",
+    "model_year": "Model year",
+    "odometer": "Odometer",
 }
 
 
@@ -107,6 +113,15 @@ def finish_export(selected: DataFrame, folder: str) -> DataFrame:
     return rows
 
 
+def export_newest_first(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` below ``folder`` for users, newest first, in CSV files with a header line; returns the rows as written."""
+    rows.write.mode("errorifexists").parquet(f"{folder}/rows")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    stored.orderBy(*newest_first()).select(*[F.col(c).alias(BUSINESS_NAMES.get(c, c)) for c in rows.columns]) \
+        .write.mode("errorifexists").option("header", True).csv(f"{folder}/file")
+    return stored
+
+
 _EXPORT_ROWS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY tx_ts DESC NULLS LAST, order_id, item_id) AS BIGINT) AS row_no,
        *, CASE WHEN kind = 'CORRECTIVE' THEN 'CORRETIVA' ELSE 'PREVENTIVA' END AS origin,

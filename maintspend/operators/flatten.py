@@ -11,6 +11,8 @@ ones (vehicles, approval steps) fall back to shuffle joins when they get large.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,9 +55,10 @@ _ITEM_FIELDS = [
 ]
 
 
-def current_orders(services: DataFrame) -> DataFrame:
-    """Newest delivery of every order (by ``updated_at``), flatten columns only."""
-    return latest_per_key(services.select(*_ORDER_FIELDS), ["service_sk"], ["updated_at"])
+def current_orders(services: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """Newest delivery of every order (by ``updated_at``), flatten columns and ``more`` only."""
+    fields = list(dict.fromkeys([*_ORDER_FIELDS, *more]))
+    return latest_per_key(services.select(*fields), ["service_sk"], ["updated_at"])
 
 
 def current_items(items: DataFrame) -> DataFrame:
@@ -76,8 +79,8 @@ def last_approval_step(history: DataFrame) -> DataFrame:
     )
 
 
-def order_context(orders: DataFrame, ex: Extracts) -> DataFrame:
-    """Current orders of allow-listed customers with every order-level attribute."""
+def order_context(orders: DataFrame, ex: Extracts, more: Sequence[str] = ()) -> DataFrame:
+    """Current orders of allow-listed customers with every order-level attribute, and ``more`` columns of the orders."""
     # A semi join needs no distinct list: repeated allow-list rows match once.
     active = ex.allowlist.filter(F.col("active")).select("customer_code")
     customers = ex.customers.join(active, "customer_code", "left_semi").select(
@@ -123,18 +126,19 @@ def order_context(orders: DataFrame, ex: Extracts) -> DataFrame:
         F.coalesce("history_name", "manager_report", F.lit(AUTO_MESSAGE)).alias("log_message"),
         F.coalesce(F.col("first_name") == SCHEDULED_ACCOUNT, F.lit(False)).alias("_scheduled"),
         F.col("approver_name").isNull().alias("_no_approver"),
+        *more,
     )
 
 
 def flatten_items(ex: Extracts, lineage: bool = False, every_delivery: bool = False,
-                  keep_cancelled: bool = False) -> DataFrame:
+                  keep_cancelled: bool = False, order_columns: Sequence[str] = ()) -> DataFrame:
     """One flat row per current item of an allow-listed customer's current order.
 
     Items cancelled at item level are dropped, or with ``keep_cancelled`` kept
     and marked in ``item_cancelled``. With ``every_delivery`` each item delivery
     is flattened (against the current orders) instead of the newest one only.
     With ``lineage`` the columns ``item_sk``, ``service_sk`` and ``extracted_at``
-    are kept.
+    are kept, with ``order_columns`` those columns of the current order.
     """
     items = ex.items.select(*_ITEM_FIELDS) if every_delivery else current_items(ex.items)
     if not keep_cancelled:
@@ -142,7 +146,7 @@ def flatten_items(ex: Extracts, lineage: bool = False, every_delivery: bool = Fa
     parts = ex.parts.select("part_sk", "part_name")
     labors = ex.labors.select("labor_sk", "labor_name")
     it = items.join(parts, "part_sk", "left").join(labors, "labor_sk", "left")
-    flat = it.join(order_context(current_orders(ex.services), ex), "service_sk")
+    flat = it.join(order_context(current_orders(ex.services, order_columns), ex, order_columns), "service_sk")
     kind = F.when(F.col("is_preventive"), F.lit(PREVENTIVE)).otherwise(F.lit(CORRECTIVE))
     approved, part = F.col("price_approved"), F.col("part_price_approved")
     cols = [
@@ -166,6 +170,7 @@ def flatten_items(ex: Extracts, lineage: bool = False, every_delivery: bool = Fa
     ]
     if lineage:
         cols += LINEAGE_COLUMNS
+    cols += order_columns
     if keep_cancelled:
         cols.append(F.col("cancellation_ts").isNotNull().alias("item_cancelled"))
     return flat.select(*cols)

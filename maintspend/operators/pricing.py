@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maintspend.functions.columns import APPROVED
+from maintspend.functions.columns import APPROVED, PENDING
 from maintspend.operators.flatten import with_items
 
 LABOR_KEYS = ["labor_type", "region_code", "asset_family"]
@@ -211,6 +211,18 @@ def ref_part_lookup(part_bench: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def negotiation_worklist(items: DataFrame, total_bench: DataFrame) -> DataFrame:
+    """Pending items quoted above the median approved total of their labour type, region and asset family.
+
+    Items without a benchmark aren't listed. A tenth of a cent absorbs rounding noise.
+    """
+    pending = items.filter((F.col("status") == PENDING) & (F.col("quoted") > 0))
+    excess = F.col("quoted") - F.col("median_total")
+    return pending.join(total_bench.select(*LABOR_KEYS, "median_total", "p70_total"), LABOR_KEYS).filter(excess > 0.001).select(
+        "order_id", "item_id", "customer_name", "merchant", "part", "labor_type", "tx_ts", "quoted", "median_total", "p70_total",
+        excess.alias("excess"))
+
+
 def part_median(items: DataFrame) -> DataFrame:
     """Median approved value per upper-cased, trimmed part name."""
     return (
@@ -304,3 +316,9 @@ FROM req LEFT JOIN rp ON req.part_desc = rp.part_desc
 
 # The rebuilt savings table equals the savings of the stored items.
 PRICING_REBUILD_SQL = SAVINGS_PER_ITEM_SQL
+NEGOTIATION_WORKLIST_SQL = with_items(f"""
+, rt AS ({_REF_TOTAL_BODY})
+SELECT order_id, item_id, customer_name, merchant, part, labor_type, tx_ts, quoted, median_total, p70_total,
+       quoted - median_total AS excess
+FROM items JOIN rt USING (labor_type, region_code, asset_family)
+WHERE status = 'PENDING' AND quoted > 0 AND quoted - median_total > 0.001""")

@@ -24,6 +24,8 @@ from maintspend.operators import (
     pricing,
     refsets,
     review,
+    vehicles,
+    versions,
 )
 from maintspend.operators import evolution as evo
 from maintspend.operators.filters import ItemFilter
@@ -31,11 +33,12 @@ from maintspend.operators.flatten import ITEM_COLUMNS
 from maintspend.operators.flatten import flatten_items as _flatten
 from maintspend.operators import export
 from maintspend import sync_job
-from maintspend.plans import reports, sync
+from maintspend.plans import reconcile, reports, sync
 from maintspend.plans.instances import DEFAULT, days_before
 from maintspend.plans.store import ItemStore
 from maintspend.session import checkpoint_dir
 from maintspend.sources.extracts import Extracts, as_of_extracts, read_extracts
+from maintspend.streaming import usage
 
 
 def load(spark: SparkSession, folder: str) -> tuple[Extracts, DataFrame]:
@@ -566,3 +569,46 @@ def light_history(spark: SparkSession, folder: str) -> DataFrame:
 def leak_by_region(spark: SparkSession, folder: str) -> DataFrame:
     ex, items = load(spark, folder)
     return leak.leak_by_region(leak.scope_rows(items, ex.leak_parts), DEFAULT.leak_min_listed)
+
+
+# --- vehicles, versions, reconciliation --------------------------------------------
+
+def _vehicle_orders(ex: Extracts) -> DataFrame:
+    return _flatten(ex, lineage=True, order_columns=("vehicle_sk", "merchant_sk", "mileage"))
+
+
+def item_history(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.item_history(read_extracts(spark, folder).items)
+
+
+def repeat_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    return vehicles.repeat_repairs(_vehicle_orders(read_extracts(spark, folder)))
+
+
+def scheduled_service_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    ex = read_extracts(spark, folder)
+    return vehicles.scheduled_service_gaps(_vehicle_orders(ex), ex.vehicles, DEFAULT.as_of)
+
+
+def export_vehicle_items(spark: SparkSession, folder: str) -> DataFrame:
+    ex = read_extracts(spark, folder)
+    rows = vehicles.vehicle_items(_vehicle_orders(ex), ex.vehicles, ex.workshops)
+    return export.export_newest_first(rows, _export_folder(spark))
+
+
+def negotiation_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    items = load(spark, folder)[1]
+    return pricing.negotiation_worklist(items, pricing.ref_total(items))
+
+
+def store_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    ex, store = _stored_then(spark, folder, DEFAULT.sync_days)
+    sync.sync_incremental(ex, store, DEFAULT.as_of, DEFAULT.sync_days)
+    return reconcile.reconcile(ex, store, DEFAULT.as_of, DEFAULT.sync_days)
+
+
+def stream_usage_hours(spark: SparkSession, folder: str) -> DataFrame:
+    events = spark.readStream.schema(usage.EVENT_SCHEMA).parquet(f"{folder}/events*.parquet")
+    state = f"{checkpoint_dir(spark).rstrip('/')}/usage-{uuid.uuid4().hex}"
+    usage.start_usage_stream(events, state, only_available=True).awaitTermination()
+    return usage.usage_hours(spark, state)

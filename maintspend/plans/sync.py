@@ -34,6 +34,7 @@ from maintspend.operators.pricing import ref_labor, ref_part, ref_total, savings
 from maintspend.plans.instances import days_before
 from maintspend.plans.store import UNDATED, ItemStore, month_key
 from maintspend.sources.extracts import Extracts, as_of_extracts
+from maintspend.sources.text_extract import read_text_records, typed_records, unreadable_records
 
 
 @dataclass(frozen=True)
@@ -210,6 +211,16 @@ def quarantine_rejects(ex: Extracts, store: ItemStore) -> DataFrame:
     return store.write_table("quarantine", flatten_rejects(ex))
 
 
+def load_text_items(spark: SparkSession, path: str, store: ItemStore) -> DataFrame:
+    """Item deliveries from the CSV files in ``path``, typed, with the names of ``unreadable`` fields.
+
+    Records with such fields are also written to the table ``unreadable_items`` with their original text.
+    """
+    records = read_text_records(spark, path, "maint_items")
+    store.write_table("unreadable_items", unreadable_records(records, "maint_items"))
+    return typed_records(records, "maint_items")
+
+
 def preventive_header(items: DataFrame) -> DataFrame:
     """One header row per preventive item row (limits unknown at the source)."""
     return items.filter(F.col("kind") == "PREVENTIVE").select(
