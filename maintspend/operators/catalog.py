@@ -11,6 +11,7 @@ from pyspark.sql.window import Window
 from maintspend.functions.columns import CORRECTIVE, NO_LABOR, NO_PART, month_label
 from maintspend.operators.filters import in_month, parse_day
 from maintspend.operators.flatten import with_items
+from maintspend.operators.percentiles import exact_percentiles
 from maintspend.operators.ranking import top_rows
 
 
@@ -104,8 +105,9 @@ def value_range(items: DataFrame) -> DataFrame:
     """Min, max and median approved value (> 0) of corrective items; 0 / 50000 / 5000
     when there is none."""
     rows = _corrective(items).filter(F.col("approved") > 0)
-    agg = rows.agg(F.min("approved").alias("a"), F.max("approved").alias("b"),
-                   F.percentile("approved", 0.5).alias("c"), F.count(F.lit(1)).alias("n"))
+    bounds = rows.agg(F.min("approved").alias("a"), F.max("approved").alias("b"), F.count(F.lit(1)).alias("n"))
+    median = exact_percentiles(rows, [], "approved", {"c": 0.5}).select("c")
+    agg = bounds.unionByName(median, allowMissingColumns=True).agg(*[F.max(c).alias(c) for c in ("a", "b", "c", "n")])
     some = F.col("n") > 0
     return agg.select(
         F.when(some, F.col("a")).otherwise(F.lit(0.0)).alias("min_value"),

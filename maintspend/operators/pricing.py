@@ -4,19 +4,22 @@ Benchmarks are grouped aggregates with exact continuous percentiles (linear
 interpolation at position p·(n−1)). Spark's ``percentile`` keeps a value→count
 map per group and merges partial maps after the shuffle, so a hot group costs
 memory in its distinct values, not in its rows. ``approx=True`` swaps in
-``percentile_approx`` (bounded memory per group, stated rank error) for groups
-too large for an exact answer.
+``percentile_approx`` (bounded memory per group, stated rank error);
+``BenchmarkParams(large_groups=True)`` stays exact and spreads the values of a group
+over tasks, as the scheduled rebuild of the stored benchmarks does.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maintspend.functions.columns import APPROVED, PENDING
 from maintspend.operators.flatten import with_items
+from maintspend.operators.percentiles import exact_percentiles
 
 LABOR_KEYS = ["labor_type", "region_code", "asset_family"]
 PART_KEYS = ["part_desc", "part_variant", "region_code"]
@@ -32,6 +35,9 @@ class BenchmarkParams:
     min_samples: int = 3
     # percentile_approx accuracy: rank error at most n / accuracy.
     approx_accuracy: int = 10_000
+    # Find exact percentiles by distributed counts, so that no group's values meet in one task;
+    # takes more steps, which pays off for large tables.
+    large_groups: bool = False
 
 
 def _percentiles(value: str, approx: bool, accuracy: int) -> Column:
@@ -44,6 +50,15 @@ def _benchmark(
     rows: DataFrame, keys: list[str], value: str, suffix: str, params: BenchmarkParams,
     approx: bool, with_sum: bool = False,
 ) -> DataFrame:
+    if params.large_groups and not approx:
+        points = exact_percentiles(rows, keys, value, {f"median_{suffix}": 0.5, f"p70_{suffix}": 0.7}).drop("n")
+        sums = [F.sum(value).alias(f"sum_{suffix}")] if with_sum else []
+        totals = rows.groupBy(*keys).agg(F.avg(value).alias(f"mean_{suffix}"), *sums, F.count("*").alias("n")) \
+            .filter(F.col("n") >= params.min_samples)
+        same = reduce(lambda a, b: a & b, [F.col(f"t.{k}").eqNullSafe(F.col(f"p.{k}")) for k in keys])
+        return totals.alias("t").join(points.alias("p"), same).select(
+            *[f"t.{k}" for k in keys], f"median_{suffix}", f"p70_{suffix}", f"mean_{suffix}",
+            *([f"sum_{suffix}"] if with_sum else []), "n")
     aggs = [
         _percentiles(value, approx, params.approx_accuracy).alias("_q"),
         F.avg(value).alias(f"mean_{suffix}"),
@@ -85,21 +100,21 @@ def ref_total(items: DataFrame, params: BenchmarkParams = BenchmarkParams(),
     return _benchmark(rows, LABOR_KEYS, "approved", "total", params, approx, with_sum=True)
 
 
-def _blank_key(cols: list[str]) -> list[Column]:
-    """Join key where null and '' are the same value."""
-    return [F.coalesce(F.col(c), F.lit("")).alias(f"_k_{c}") for c in cols]
+def _blank_key(cols: list[str]) -> Column:
+    """Join key where null and '' are the same value.
+
+    One struct, unlike the columns that benchmarks are grouped by: so both sides of a join are
+    shuffled for the join alone, and Spark splits partitions of very frequent keys at run time.
+    """
+    return F.struct(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in cols])
 
 
-def _unique_on_blank_key(bench: DataFrame, keys: list[str], median: str) -> DataFrame:
+def _unique_on_blank_key(bench: DataFrame, keys: list[str], median: str, key: str) -> DataFrame:
     """One benchmark row per key once null and '' are merged (largest sample wins),
     so that a lookup can never double an item."""
-    best = F.max(F.struct(F.col("n"), F.col(median))).alias("_b")
-    return (
-        bench.select(*_blank_key(keys), "n", median)
-        .groupBy(*[f"_k_{c}" for c in keys])
-        .agg(best)
-        .select(*[f"_k_{c}" for c in keys], F.col(f"_b.{median}").alias(median))
-    )
+    blank = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in keys]
+    best = bench.select(*blank, "n", median).groupBy(*keys).agg(F.max(F.struct("n", median)).alias("_b"))
+    return best.select(_blank_key(keys).alias(key), F.col(f"_b.{median}").alias(median))
 
 
 def with_savings(items: DataFrame, labor_bench: DataFrame, part_bench: DataFrame) -> DataFrame:
@@ -113,17 +128,15 @@ def with_savings(items: DataFrame, labor_bench: DataFrame, part_bench: DataFrame
     # only known at run time: AQE turns these joins into broadcast joins from the
     # runtime statistics. Benchmarks read back from storage are broadcast by the
     # planner's file-size check.
-    lab = _unique_on_blank_key(labor_bench, LABOR_KEYS, "median_labor")
-    prt = _unique_on_blank_key(part_bench, PART_KEYS, "median_part")
+    lab = _unique_on_blank_key(labor_bench, LABOR_KEYS, "median_labor", "_labor_key")
+    prt = _unique_on_blank_key(part_bench, PART_KEYS, "median_part", "_part_key")
     eligible = (F.col("status") == APPROVED) & (
         (F.coalesce(F.col("labor_value"), F.lit(0.0)) > 0)
         | (F.coalesce(F.col("part_value"), F.lit(0.0)) > 0)
     )
-    base = items.select("*", *_blank_key(LABOR_KEYS + ["part_desc", "part_variant"]),
+    base = items.select("*", _blank_key(LABOR_KEYS).alias("_labor_key"), _blank_key(PART_KEYS).alias("_part_key"),
                         F.coalesce(eligible, F.lit(False)).alias("_saving"))
-    joined = base.join(lab, [f"_k_{c}" for c in LABOR_KEYS], "left").join(
-        prt, [f"_k_{c}" for c in PART_KEYS], "left"
-    )
+    joined = base.join(lab, "_labor_key", "left").join(prt, "_part_key", "left")
     zero = F.lit(0.0)
     lab_v = F.coalesce(F.col("labor_value"), zero)
     prt_v = F.coalesce(F.col("part_value"), zero)
@@ -203,10 +216,10 @@ def ref_labor_lookup(labor_bench: DataFrame, requests: DataFrame) -> DataFrame:
 
 def ref_part_lookup(part_bench: DataFrame, requests: DataFrame) -> DataFrame:
     """Median of the matching part group per request; null and '' variants match."""
-    bench = _unique_on_blank_key(part_bench, PART_KEYS, "median_part")
+    bench = _unique_on_blank_key(part_bench, PART_KEYS, "median_part", "_part_key")
     return (
-        requests.select(*PART_KEYS, *_blank_key(PART_KEYS))
-        .join(bench, [f"_k_{c}" for c in PART_KEYS], "left")
+        requests.select(*PART_KEYS, _blank_key(PART_KEYS).alias("_part_key"))
+        .join(bench, "_part_key", "left")
         .select(*PART_KEYS, "median_part")
     )
 

@@ -30,7 +30,7 @@ from maintspend.operators.flatten import (
     flatten_rejects,
     with_items,
 )
-from maintspend.operators.pricing import ref_labor, ref_part, ref_total, savings_per_item
+from maintspend.operators.pricing import BenchmarkParams, ref_labor, ref_part, ref_total, savings_per_item
 from maintspend.plans.instances import days_before
 from maintspend.plans.store import UNDATED, ItemStore, month_key
 from maintspend.sources.extracts import Extracts, as_of_extracts
@@ -241,10 +241,10 @@ def sync_metadata(fetched: DataFrame, as_of: dt.datetime, sync_type: str) -> Dat
 
 def pricing_rebuild(store: ItemStore) -> DataFrame:
     """Rewrite the three benchmarks, then the savings table from the new benchmarks."""
-    items = store.items()
-    labor = store.write_table("ref_labor", ref_labor(items))
-    part = store.write_table("ref_part", ref_part(items))
-    store.write_table("ref_total", ref_total(items))
+    items, params = store.items(), BenchmarkParams(large_groups=True)
+    labor = store.write_table("ref_labor", ref_labor(items, params))
+    part = store.write_table("ref_part", ref_part(items, params))
+    store.write_table("ref_total", ref_total(items, params))
     return store.write_table("savings_per_item", savings_per_item(items, labor, part))
 
 
