@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maintspend.functions.columns import (
@@ -79,6 +79,14 @@ def last_approval_step(history: DataFrame) -> DataFrame:
     )
 
 
+def order_status() -> Column:
+    """Status of an order from its decision times."""
+    return F.when(F.col("cancellation_ts").isNotNull(), "CANCELLED") \
+        .when(F.col("disapproval_ts").isNotNull(), "REJECTED") \
+        .when(F.col("approval_ts").isNotNull(), "APPROVED") \
+        .otherwise("PENDING")
+
+
 def order_context(orders: DataFrame, ex: Extracts, more: Sequence[str] = ()) -> DataFrame:
     """Current orders of allow-listed customers with every order-level attribute, and ``more`` columns of the orders."""
     # A semi join needs no distinct list: repeated allow-list rows match once.
@@ -117,10 +125,7 @@ def order_context(orders: DataFrame, ex: Extracts, more: Sequence[str] = ()) ->
         F.coalesce("ws_short", "corporate_name", F.lit(NO_MERCHANT)).alias("merchant"),
         F.coalesce("v_state", "ws_state", F.lit(NO_REGION)).alias("region_code"),
         F.coalesce("family_name", F.lit(NO_REGION)).alias("asset_family"),
-        F.when(F.col("cancellation_ts").isNotNull(), "CANCELLED")
-        .when(F.col("disapproval_ts").isNotNull(), "REJECTED")
-        .when(F.col("approval_ts").isNotNull(), "APPROVED")
-        .otherwise("PENDING").alias("status"),
+        order_status().alias("status"),
         F.col("approval_ts").alias("approved_ts"),
         F.coalesce("approver_name", F.lit(SYSTEM_APPROVER)).alias("approver"),
         F.coalesce("history_name", "manager_report", F.lit(AUTO_MESSAGE)).alias("log_message"),

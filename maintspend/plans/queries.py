@@ -37,8 +37,8 @@ from maintspend.plans import reconcile, reports, sync
 from maintspend.plans.instances import DEFAULT, days_before
 from maintspend.plans.store import ItemStore
 from maintspend.session import checkpoint_dir
-from maintspend.sources.extracts import Extracts, as_of_extracts, read_extracts
-from maintspend.streaming import usage
+from maintspend.sources.extracts import SCHEMAS, Extracts, as_of_extracts, read_extracts
+from maintspend.streaming import order_join, usage
 
 
 def load(spark: SparkSession, folder: str) -> tuple[Extracts, DataFrame]:
@@ -612,3 +612,12 @@ def stream_usage_hours(spark: SparkSession, folder: str) -> DataFrame:
     state = f"{checkpoint_dir(spark).rstrip('/')}/usage-{uuid.uuid4().hex}"
     usage.start_usage_stream(events, state, only_available=True).awaitTermination()
     return usage.usage_hours(spark, state)
+
+
+def stream_item_order_join(spark: SparkSession, folder: str) -> DataFrame:
+    ex = read_extracts(spark, folder)
+    items, orders = (spark.readStream.schema(SCHEMAS[t]).parquet(f"{folder}/{t}*.parquet") for t in ("maint_items", "maint_services"))
+    arrived = f"{checkpoint_dir(spark).rstrip('/')}/arrived-{uuid.uuid4().hex}"
+    for query in order_join.start_item_order_streams(items, orders, ex, arrived, only_available=True):
+        query.awaitTermination()
+    return order_join.store_arrived_items(spark, arrived, fresh_store(spark))
