@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import zlib
 from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -135,9 +136,24 @@ def train(texts: list[bytes], labels: np.ndarray, dimensions: int = 8, steps: in
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id",
         text_col: str = "text", per_class: int = 1500) -> ToxicityModel:
-    """Train on at most ``per_class`` documents of each label, chosen by a hash of their ids."""
-    rows = balanced_sample(docs.select(id_col, text_col), labels, id_col, label_col, per_class).collect()
-    return train([(r[text_col] or "").encode() for r in rows], np.array([r[label_col] for r in rows], int))
+    """Train on at most ``per_class`` documents of each label, chosen by a hash of their ids.
+
+    Training runs in one task, so the texts never reach Spark's driver, only the model does.
+    """
+    chosen = balanced_sample(docs.select(id_col, text_col), labels, id_col, label_col, per_class)
+
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [(label, text) for batch in batches for label, text in zip(batch.column(0).to_pylist(), byte_texts(batch.column(1)))]
+        model = train([text for _, text in rows], np.array([label for label, _ in rows], int))
+        yield pa.record_batch({name: pa.array([getattr(model, name).tobytes()]) for name in ("vectors", "softmax", "bias")})
+
+    # Sorting makes the model the same every time.
+    parts = chosen.select(F.col(label_col).cast("int"), text_col, id_col).repartition(1).sortWithinPartitions(id_col, text_col) \
+        .select(label_col, text_col).mapInArrow(trained, "vectors binary, softmax binary, bias binary").first()
+    if parts is None:
+        return train([], np.array([], int))
+    vectors, softmax, bias = (np.frombuffer(part) for part in parts)
+    return ToxicityModel(vectors.reshape(BUCKETS, -1), softmax.reshape(-1, 2), bias)
 
 
 def toxicity_column(model: ToxicityModel, text: Column) -> Column:
