@@ -15,15 +15,16 @@ import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from maintspend.llm.steps import freed_shuffles, stored
 from maintspend.session import checkpoint_dir
 
 # Arrays are unfolded by the "outer" generators throughout: for the others Spark adds a
 # filter on the array's size, which would compute the array a second time.
 
 _BUCKETS = 1 << 14  # counters for the rarity of word groups, shared by hash
-_BROADCAST_LINES = 2_000_000  # hashes of lines or groups (8 bytes each) that may be sent to every task
+_BROADCAST_BYTES = 32 << 20  # size of what may be sent to every task
+_ROUNDS = (32, 1)  # open lines are compared with one in so many of the earlier lines; the last round takes all
 
 
 def text_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -82,41 +83,46 @@ def _plausible(a: str, b: str, similarity: float):
         & (F.least(i, j) + F.least(n - i, m - j) >= similarity / (1 + similarity) * (n + m) - 1e-9)
 
 
-def _confirmed(pairs: DataFrame, lines: DataFrame, shingle: int, similarity: float) -> DataFrame:
+def _bounded(rows: DataFrame, row_bytes: int) -> DataFrame:
+    """``rows``, checkpointed already, to be sent to every task if they are few enough."""
+    return F.broadcast(rows) if rows.count() * row_bytes <= _BROADCAST_BYTES else rows
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Keys of the ``later`` lines of those pairs whose whole sets are similar enough."""
-    pairs = pairs.distinct().checkpoint()
-    wanted = pairs.select(F.explode_outer(F.array("earlier", "later")).alias("key")).distinct()
-    if pairs.count() <= _BROADCAST_LINES // 2:
-        wanted = F.broadcast(wanted)
-    sets = _groups(lines.join(wanted, "key", "left_semi"), shingle) \
-        .select("key", F.array_distinct("groups").alias("groups")).groupBy("key").agg(F.first("groups").alias("groups"))
     shared = F.size(F.array_intersect("groups_a", "groups_b"))
     either = F.size("groups_a") + F.size("groups_b") - shared
-    return pairs.join(sets.toDF("earlier", "groups_a"), "earlier").join(sets.toDF("later", "groups_b"), "later") \
+    return pairs.distinct().join(sets.toDF("earlier", "groups_a"), "earlier").join(sets.toDF("later", "groups_b"), "later") \
         .filter(shared >= similarity * either - 1e-9).select(F.col("later").alias("key")).distinct().checkpoint()
 
 
 def lines_with_earlier_match(known: DataFrame, lines: DataFrame, shingle: int, similarity: float) -> DataFrame:
     """Keys of the ``distinct_lines`` that match another one with an earlier first place.
 
-    Groups that occur in one prefix only are left out at once. Every line is then compared with the earliest line that it shares a group
-    with, which settles nearly all of a large set of near copies at one pair a
-    line. Only lines still open are then joined with all earlier ones.
+    Groups that occur in one prefix only are left out at once. Every line is then
+    compared with the earliest line that it shares a group with, which settles
+    nearly all of a large set of near copies at one pair a line. Lines still open
+    are compared with some of the earlier ones, then with
+    all of them; a line leaves as soon as it has matched.
     """
     entries = known.select("key", "first", "n", F.posexplode_outer("prefix").alias("at", "token"))
-    common = entries.groupBy("token").count().filter("count > 1").select("token").checkpoint()
-    if common.count() <= _BROADCAST_LINES:
-        common = F.broadcast(common)
-    entries = entries.join(common, "token", "left_semi")
     entry = F.struct("first", "key", "n", "at")
-    led = entries.select("token", entry.alias("b"), F.min(entry).over(Window.partitionBy("token")).alias("a"))
+    common = entries.groupBy("token").agg(F.count("*").alias("lines"), F.min(entry).alias("a")) \
+        .filter("lines > 1").select("token", "a").checkpoint()
+    led = entries.withColumn("b", entry).join(_bounded(common, 96), "token").checkpoint()
+    candidates = _bounded(led.select("key").distinct().checkpoint(), 16)
+    sets = stored(_groups(lines.join(candidates, "key", "left_semi"), shingle)
+                  .select("key", F.array_distinct("groups").alias("groups")).dropDuplicates(["key"]), "line-sets")
     settled = _confirmed(led.filter((F.col("a.key") != F.col("b.key")) & _plausible("a", "b", similarity))
-                         .select(F.col("a.key").alias("earlier"), F.col("b.key").alias("later")), lines, shingle, similarity)
-    a, b = entries.alias("a"), entries.join(settled, "key", "left_anti").alias("b")
-    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.first") < F.col("b.first"))
-                   & _plausible("a", "b", similarity)) \
-        .select(F.col("a.key").alias("earlier"), F.col("b.key").alias("later"))
-    return settled.union(_confirmed(pairs, lines, shingle, similarity))
+                         .select(F.col("a.key").alias("earlier"), F.col("b.key").alias("later")), sets, similarity)
+    entries = led.select("token", "b.*")
+    for one_in in _ROUNDS:
+        a, b = entries.filter(F.pmod("key", F.lit(one_in)) == 0).alias("a"), entries.join(settled, "key", "left_anti").alias("b")
+        pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.first") < F.col("b.first"))
+                       & _plausible("a", "b", similarity)) \
+            .select(F.col("a.key").alias("earlier"), F.col("b.key").alias("later"))
+        settled = settled.union(_confirmed(pairs, sets, similarity))
+    return settled
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
@@ -132,12 +138,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     checkpoint_dir(docs.sparkSession)
     lines = text_lines(docs, id_col, text_col)
     places = lines.select("key", F.struct("doc", "line").alias("place"))
-    known = distinct_lines(lines, shingle, similarity).checkpoint()
-    later = lines_with_earlier_match(known, lines, shingle, similarity)
-    # Of a line's places all but the first go, and the first too if another line came before it.
-    judged = known.join(later.withColumn("gone", F.lit(True)), "key", "left").filter("gone OR copies > 1") \
-        .select("key", F.when(F.col("gone").isNull(), F.col("first")).alias("stays"))
-    return places.join(judged, "key").filter(~F.col("place").eqNullSafe(F.col("stays"))).select("place.*")
+    with freed_shuffles(docs.sparkSession):
+        known = distinct_lines(lines, shingle, similarity).checkpoint()
+        later = lines_with_earlier_match(known, lines, shingle, similarity)
+        # Of a line's places all but the first go, and the first too if another line came before it.
+        judged = known.join(later.withColumn("gone", F.lit(True)), "key", "left").filter("gone OR copies > 1") \
+            .select("key", F.when(F.col("gone").isNull(), F.col("first")).alias("stays")).checkpoint()
+    return places.join(_bounded(judged, 48), "key").filter(~F.col("place").eqNullSafe(F.col("stays"))).select("place.*")
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
@@ -147,8 +154,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     All rows and other columns stay as they are; ``id_col`` has to be unique.
     """
     gone = repeated_lines(docs, id_col, text_col, shingle, similarity) \
-        .groupBy("doc").agg(F.sort_array(F.collect_list("line")).alias("removed_lines"))
-    marked = docs.drop("removed_lines").join(gone, F.col(id_col) == F.col("doc"), "left").drop("doc")
+        .groupBy(F.col("doc").alias(id_col)).agg(F.sort_array(F.collect_list("line")).alias("removed_lines"))
+    marked = docs.drop("removed_lines").join(gone, id_col, "left").select(*[c for c in docs.columns if c != "removed_lines"], "removed_lines")
     left = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("removed_lines", i)), "\n")
     return marked.withColumn(text_col, F.when(F.col("removed_lines").isNull(), F.col(text_col)).otherwise(left)) \
         .withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))

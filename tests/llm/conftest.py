@@ -26,8 +26,8 @@ def texts() -> list[str | None]:
 @pytest.fixture(scope="session")
 def docs(spark, texts):
     """The texts with ids from 0 and columns whose names an operator might use itself."""
-    rows = [(i, t, f"s{i % 3}" if i % 7 else None, i, 1.0) for i, t in enumerate(texts)]
-    return spark.createDataFrame(rows, "doc_id bigint, text string, source string, n bigint, key double").repartition(3)
+    rows = [(i, t, f"s{i % 3}" if i % 7 else None, i, 1.0, "x") for i, t in enumerate(texts)]
+    return spark.createDataFrame(rows, "doc_id bigint, text string, source string, n bigint, key double, doc string").repartition(3)
 
 
 @pytest.fixture(scope="session")
