@@ -24,7 +24,6 @@ from maintspend.session import checkpoint_dir
 
 _BUCKETS = 1 << 14  # counters for the rarity of word groups, shared by hash
 _BROADCAST_BYTES = 32 << 20  # size of what may be sent to every task
-_ROUNDS = (32, 1)  # open lines are compared with one in so many of the earlier lines; the last round takes all
 
 
 def text_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -88,11 +87,15 @@ def _bounded(rows: DataFrame, row_bytes: int) -> DataFrame:
     return F.broadcast(rows) if rows.count() * row_bytes <= _BROADCAST_BYTES else rows
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def _confirmed(pairs: DataFrame, lines: DataFrame, shingle: int, similarity: float) -> DataFrame:
     """Keys of the ``later`` lines of those pairs whose whole sets are similar enough."""
+    pairs = stored(pairs.distinct(), "line-pairs")
+    wanted = pairs.select(F.explode_outer(F.array("earlier", "later")).alias("key")).distinct().checkpoint()
+    sets = _groups(lines.join(_bounded(wanted, 16), "key", "left_semi"), shingle) \
+        .select("key", F.array_distinct("groups").alias("groups")).groupBy("key").agg(F.first("groups").alias("groups"))
     shared = F.size(F.array_intersect("groups_a", "groups_b"))
     either = F.size("groups_a") + F.size("groups_b") - shared
-    return pairs.distinct().join(sets.toDF("earlier", "groups_a"), "earlier").join(sets.toDF("later", "groups_b"), "later") \
+    return pairs.join(sets.toDF("earlier", "groups_a"), "earlier").join(sets.toDF("later", "groups_b"), "later") \
         .filter(shared >= similarity * either - 1e-9).select(F.col("later").alias("key")).distinct().checkpoint()
 
 
@@ -101,28 +104,20 @@ def lines_with_earlier_match(known: DataFrame, lines: DataFrame, shingle: int, s
 
     Groups that occur in one prefix only are left out at once. Every line is then
     compared with the earliest line that it shares a group with, which settles
-    nearly all of a large set of near copies at one pair a line. Lines still open
-    are compared with some of the earlier ones, then with
-    all of them; a line leaves as soon as it has matched.
+    nearly all of a large set of near copies at one pair a line. Only lines still
+    open are then joined with all earlier ones.
     """
     entries = known.select("key", "first", "n", F.posexplode_outer("prefix").alias("at", "token"))
-    entry = F.struct("first", "key", "n", "at")
-    common = entries.groupBy("token").agg(F.count("*").alias("lines"), F.min(entry).alias("a")) \
-        .filter("lines > 1").select("token", "a").checkpoint()
-    led = entries.withColumn("b", entry).join(_bounded(common, 96), "token").checkpoint()
-    candidates = _bounded(led.select("key").distinct().checkpoint(), 16)
-    sets = stored(_groups(lines.join(candidates, "key", "left_semi"), shingle)
-                  .select("key", F.array_distinct("groups").alias("groups")).dropDuplicates(["key"]), "line-sets")
-    settled = _confirmed(led.filter((F.col("a.key") != F.col("b.key")) & _plausible("a", "b", similarity))
-                         .select(F.col("a.key").alias("earlier"), F.col("b.key").alias("later")), sets, similarity)
-    entries = led.select("token", "b.*")
-    for one_in in _ROUNDS:
-        a, b = entries.filter(F.pmod("key", F.lit(one_in)) == 0).alias("a"), entries.join(settled, "key", "left_anti").alias("b")
-        pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.first") < F.col("b.first"))
-                       & _plausible("a", "b", similarity)) \
-            .select(F.col("a.key").alias("earlier"), F.col("b.key").alias("later"))
-        settled = settled.union(_confirmed(pairs, sets, similarity))
-    return settled
+    common = entries.groupBy("token").count().filter("count > 1").select("token").checkpoint()
+    entries = stored(entries.join(_bounded(common, 16), "token", "left_semi"), "line-entries")
+    earliest = entries.groupBy("token").agg(F.min(F.struct("first", "key", "n", "at")).alias("a"))
+    led = entries.alias("b").join(earliest, "token").filter((F.col("a.key") != F.col("b.key")) & _plausible("a", "b", similarity))
+    settled = _confirmed(led.select(F.col("a.key").alias("earlier"), F.col("b.key").alias("later")), lines, shingle, similarity)
+    a, b = entries.alias("a"), entries.join(settled, "key", "left_anti").alias("b")
+    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.first") < F.col("b.first"))
+                   & _plausible("a", "b", similarity)) \
+        .select(F.col("a.key").alias("earlier"), F.col("b.key").alias("later"))
+    return settled.union(_confirmed(pairs, lines, shingle, similarity))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
@@ -139,7 +134,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = text_lines(docs, id_col, text_col)
     places = lines.select("key", F.struct("doc", "line").alias("place"))
     with freed_shuffles(docs.sparkSession):
-        known = distinct_lines(lines, shingle, similarity).checkpoint()
+        known = stored(distinct_lines(lines, shingle, similarity), "distinct-lines")
         later = lines_with_earlier_match(known, lines, shingle, similarity)
         # Of a line's places all but the first go, and the first too if another line came before it.
         judged = known.join(later.withColumn("gone", F.lit(True)), "key", "left").filter("gone OR copies > 1") \

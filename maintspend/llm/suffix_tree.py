@@ -18,7 +18,6 @@ one join. Words and groups are known by 64-bit hashes.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,8 +29,8 @@ from pyspark.sql import functions as F
 
 from maintspend.llm.bit_table import bit_table, has_bit
 from maintspend.llm.sharing import shared
+from maintspend.llm.steps import stored
 from maintspend.llm.words import byte_texts, spaced_words
-from maintspend.session import checkpoint_dir
 
 END = b""  # closes every text, and is the context of its first word
 MIN_CONTEXT = 10  # times a context must have been seen
@@ -112,10 +111,7 @@ def word_groups(x: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.nd
 
 
 def _stored(table: DataFrame) -> DataFrame:
-    """``table`` written to the shared checkpoint folder and read again; hashes take far less room there than in a checkpoint."""
-    path = f"{checkpoint_dir(table.sparkSession)}/suffix-tree-{uuid.uuid4().hex}"
-    table.write.parquet(path)
-    return table.sparkSession.read.parquet(path)
+    return stored(table, "suffix-tree")
 
 
 def train(texts: DataFrame, text_col: str = "text", depth: int = 2, min_gain: float = 0.02) -> SuffixTree:
