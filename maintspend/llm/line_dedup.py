@@ -15,9 +15,8 @@ import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from maintspend.llm.steps import freed_shuffles
+from maintspend.llm.steps import freed_shuffles, stored
 from maintspend.session import checkpoint_dir
 
 # Arrays are unfolded by the "outer" generators throughout: for the others Spark adds a
@@ -66,35 +65,44 @@ def _ordered(grouped: DataFrame, ranks: str) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame, shingle: int, similarity: float) -> DataFrame:
-    """One row per different line: ``key``, its ``first`` place, ``copies``, the size ``n`` of its set and
-    the ``prefix``, those of its rarest groups of which it shares one with every match."""
+    """One row per different line: ``key``, its ``first`` place, ``copies``, the size ``n`` of its set, the
+    ``prefix``, those of its rarest groups of which it shares one with every match, and ``parity``.
+
+    Bit i of ``parity`` tells whether an odd number of the set's groups fall on i by their hash.
+    """
     sized = _ordered(_groups(lines, shingle), json.dumps(_rarity(lines, shingle))).withColumn("n", F.size("tokens"))
     prefix = F.slice("tokens", F.lit(1), (F.col("n") - F.ceil(F.col("n") * similarity - 1e-9) + 1).cast("int"))
-    return sized.select("key", F.struct("doc", "line").alias("place"), "n", prefix.alias("prefix")).groupBy("key") \
-        .agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.first("n").alias("n"),
-             F.first("prefix").alias("prefix"))
+    parity = F.expr("aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(1L, int(t & 63)))")
+    about = F.struct("n", prefix.alias("prefix"), parity.alias("parity"))
+    return sized.select("key", F.struct("doc", "line").alias("place"), about.alias("about")).groupBy("key") \
+        .agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.first("about").alias("about")) \
+        .select("key", "first", "copies", "about.*")
 
 
 def _plausible(a: str, b: str, similarity: float):
-    """Length and positional filter for two entries that share a group."""
+    """Length, positional and parity filter for two entries that share a group."""
     n, m, i, j = (F.col(f"{side}.{name}") for name in ("n", "at") for side in (a, b))
-    # Sets of sizes n and m match only with an overlap of similarity / (1 + similarity) * (n + m).
+    # Sets of sizes n and m match only with an overlap of similarity / (1 + similarity) * (n + m),
+    # so at most (1 - similarity) / (1 + similarity) * (n + m) groups are in one of them alone.
+    # Every parity bit that differs takes one such group.
     return (F.least(n, m) >= similarity * F.greatest(n, m) - 1e-9) \
-        & (F.least(i, j) + F.least(n - i, m - j) >= similarity / (1 + similarity) * (n + m) - 1e-9)
+        & (F.least(i, j) + F.least(n - i, m - j) >= similarity / (1 + similarity) * (n + m) - 1e-9) \
+        & (F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity")))
+           <= (1 - similarity) / (1 + similarity) * (n + m) + 1e-9)
 
 
 def _confirmed(pairs: DataFrame, lines: DataFrame, shingle: int, similarity: float) -> DataFrame:
     """Keys of the ``later`` lines of those pairs whose whole sets are similar enough."""
-    pairs = pairs.distinct().checkpoint()
-    wanted = pairs.select(F.explode_outer(F.array("earlier", "later")).alias("key")).distinct()
+    pairs = stored(pairs.distinct(), "line-pairs")
+    wanted = pairs.select("earlier").union(pairs.select("later")).distinct().toDF("key")
     if pairs.count() <= _BROADCAST_LINES // 2:
         wanted = F.broadcast(wanted)
-    sets = _groups(lines.join(wanted, "key", "left_semi"), shingle) \
-        .select("key", F.array_distinct("groups").alias("groups")).groupBy("key").agg(F.first("groups").alias("groups"))
+    found = lines.join(wanted, "key", "left_semi").groupBy("key").agg(F.min("content").alias("content"))
+    sets = _groups(found, shingle).select("key", F.array_distinct("groups").alias("groups"))
     shared = F.size(F.array_intersect("groups_a", "groups_b"))
     either = F.size("groups_a") + F.size("groups_b") - shared
-    return pairs.join(sets.toDF("earlier", "groups_a"), "earlier").join(sets.toDF("later", "groups_b"), "later") \
-        .filter(shared >= similarity * either - 1e-9).select(F.col("later").alias("key")).distinct().checkpoint()
+    return stored(pairs.join(sets.toDF("earlier", "groups_a"), "earlier").join(sets.toDF("later", "groups_b"), "later")
+                  .filter(shared >= similarity * either - 1e-9).select(F.col("later").alias("key")).distinct(), "matched-lines")
 
 
 def lines_with_earlier_match(known: DataFrame, lines: DataFrame, shingle: int, similarity: float) -> DataFrame:
@@ -104,20 +112,22 @@ def lines_with_earlier_match(known: DataFrame, lines: DataFrame, shingle: int, s
     with, which settles nearly all of a large set of near copies at one pair a
     line. Only lines still open are then joined with all earlier ones.
     """
-    entries = known.select("key", "first", "n", F.posexplode_outer("prefix").alias("at", "token"))
-    common = entries.groupBy("token").count().filter("count > 1").select("token").checkpoint()
+    entries = known.select("key", "first", "n", "parity", F.posexplode_outer("prefix").alias("at", "token"))
+    common = stored(entries.groupBy("token").count().filter("count > 1").select("token"), "common-groups")
     if common.count() <= _BROADCAST_LINES:
         common = F.broadcast(common)
-    entries = entries.join(common, "token", "left_semi")
-    entry = F.struct("first", "key", "n", "at")
-    led = entries.select("token", entry.alias("b"), F.min(entry).over(Window.partitionBy("token")).alias("a"))
-    settled = _confirmed(led.filter((F.col("a.key") != F.col("b.key")) & _plausible("a", "b", similarity))
-                         .select(F.col("a.key").alias("earlier"), F.col("b.key").alias("later")), lines, shingle, similarity)
-    a, b = entries.alias("a"), entries.join(settled, "key", "left_anti").alias("b")
-    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.first") < F.col("b.first"))
-                   & _plausible("a", "b", similarity)) \
-        .select(F.col("a.key").alias("earlier"), F.col("b.key").alias("later"))
-    return settled.union(_confirmed(pairs, lines, shingle, similarity))
+    entries = stored(entries.join(common, "token", "left_semi")
+                     .select("token", F.struct("first", "key", "n", "at", "parity").alias("entry")), "line-entries")
+    earliest = entries.groupBy("token").agg(F.min("entry").alias("a"))
+
+    def pairs(a: DataFrame, b: DataFrame) -> DataFrame:
+        return a.join(b, "token").filter((F.col("a.first") < F.col("b.first")) & _plausible("a", "b", similarity)) \
+            .select(F.col("a.key").alias("earlier"), F.col("b.key").alias("later"))
+
+    later = entries.withColumnRenamed("entry", "b")
+    settled = _confirmed(pairs(earliest, later), lines, shingle, similarity)
+    still_open = later.join(settled, F.col("b.key") == F.col("key"), "left_anti")
+    return settled.union(_confirmed(pairs(entries.withColumnRenamed("entry", "a"), still_open), lines, shingle, similarity))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
@@ -134,7 +144,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = text_lines(docs, id_col, text_col)
     places = lines.select("key", F.struct("doc", "line").alias("place"))
     with freed_shuffles(docs.sparkSession):
-        known = distinct_lines(lines, shingle, similarity).checkpoint()
+        known = stored(distinct_lines(lines, shingle, similarity), "distinct-lines")
         later = lines_with_earlier_match(known, lines, shingle, similarity)
     # Of a line's places all but the first go, and the first too if another line came before it.
     judged = known.join(later.withColumn("gone", F.lit(True)), "key", "left").filter("gone OR copies > 1") \
