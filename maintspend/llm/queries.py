@@ -116,10 +116,10 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document under a suffix tree learned from nine tenths of them."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    texts = suffix_tree.hashed_texts(_table(spark, folder, "documents"))
     hidden = held_out(F.col("doc_id"), folds=10, fold=0)
-    tree = suffix_tree.train(docs.filter(~hidden))
-    return suffix_tree.score(docs, tree).select(
+    tree = suffix_tree.train(texts.filter(~hidden))
+    return suffix_tree.score(texts, tree).select(
         "doc_id", hidden.alias("held_out"), "n_tokens", "n_known", F.lit(tree.total).cast("bigint").alias("train_tokens"),
         "base_score", "score")
 

@@ -1,9 +1,10 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
 The tree's nodes are contexts: the last word, the last two words and so on. A
-context is kept when it was seen often enough to tell and its next-word
-distribution diverges from that of the shorter context above it; each text
-position is scored in its longest kept context. A node lists the next words seen
+context is kept when it was seen often enough to tell, the shorter context above
+it is kept and its next-word distribution diverges from that one's; the tree ends
+where no longer context does. Each text position is scored in its longest kept
+context. A node lists the next words seen
 in it more than once; the rest of its mass goes to the distribution of the node
 above (Witten-Bell smoothing), and at the root to smoothed word frequencies, so
 every node is a proper distribution.
@@ -20,12 +21,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from maintspend.llm.bit_table import bit_table, has_bit
 from maintspend.llm.sharing import shared
@@ -38,7 +41,7 @@ MIN_LISTED = 2  # times a next word must have been seen in its context
 COMMON = 1 << 20  # word groups seen at least once in COMMON tokens are looked up inside the tasks
 _HELD_WORDS = 500_000  # word hashes that a task remembers at once
 _HELD_TOKENS = 1 << 21  # tokens whose word groups a task handles at once
-_PART_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base double, score double, others array<bigint>"
+_PART_SCHEMA = "doc_id bigint, version int, n_tokens bigint, n_known bigint, base double, score double, others array<bigint>"
 
 
 @dataclass
@@ -70,28 +73,40 @@ def group_key(context: np.ndarray, last: np.ndarray) -> np.ndarray:
     return key ^ (key >> np.uint64(29))
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
-    """Texts in groups: values of the first column, tokens per text, and word hashes with an end before the first text."""
+@F.arrow_udf(ArrayType(LongType()))
+def word_hashes(texts: pa.Array) -> pa.Array:
+    """Hashes of the words of every text and of the end that closes it; null is an empty text."""
     hashes = _Hashes()
-    ids, texts, size = [], [], 0
+    rows = []
+    for text in byte_texts(texts):
+        if len(hashes) > _HELD_WORDS:
+            hashes.clear()
+        words = spaced_words(text)
+        words.append(END)
+        rows.append(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
+    ends = np.append(0, np.cumsum([len(r) for r in rows])).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.empty(0, np.uint64)]).view(np.int64)))
 
-    def chunk():
-        return ids, np.array([len(t) for t in texts]), np.concatenate([np.array([hashes[END]], np.uint64), *texts])
 
+def hashed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id`` and ``words``, the ``word_hashes``, of all texts, stored for the many passes over them."""
+    return _stored(docs.select(F.col(id_col).cast("bigint").alias("doc_id"), word_hashes(text_col).alias("words")))
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows in groups, with the tokens per text and all word hashes, an end before the first text.
+
+    The last column holds the word hashes.
+    """
+    before = np.array([xxhash.xxh64_intdigest(END)], np.uint64)
     for batch in batches:
-        for row, text in enumerate(byte_texts(batch.column(column))):
-            if len(hashes) > _HELD_WORDS:
-                hashes.clear()
-            words = spaced_words(text)
-            words.append(END)
-            ids.append(batch.column(0)[row].as_py() if column else None)
-            texts.append(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
-            size += len(words)
-            if size >= _HELD_TOKENS:
-                yield chunk()
-                ids, texts, size = [], [], 0
-    if texts:
-        yield chunk()
+        words = batch.column(batch.num_columns - 1)
+        ends, values = words.offsets.to_numpy(), words.values.to_numpy().view(np.uint64)
+        start = 0
+        while start < len(batch):
+            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + _HELD_TOKENS, "right")) - 1)
+            yield batch.slice(start, stop - start), np.diff(ends[start:stop + 1]), np.append(before, values[ends[start]:ends[stop]])
+            start = stop
 
 
 def word_groups(x: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -114,15 +129,15 @@ def _stored(table: DataFrame) -> DataFrame:
     return stored(table, "suffix-tree")
 
 
-def train(texts: DataFrame, text_col: str = "text", depth: int = 2, min_gain: float = 0.02) -> SuffixTree:
-    """The tree of contexts of up to ``depth`` words that diverge from the one above by ``min_gain`` nats a word."""
+def train(texts: DataFrame, min_gain: float = 0.02) -> SuffixTree:
+    """The tree of contexts in ``hashed_texts`` that diverge from the one above by ``min_gain`` nats a word."""
 
     def counted(words: int, contexts: np.ndarray | None = None, lasts: np.ndarray | None = None) -> DataFrame:
         """How often each group of ``words`` was seen, leaving out most whose parts are too rare."""
         known = shared((contexts, lasts))
 
         def count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, _, x in _chunks(batches, 0):
+            for _, _, x in _chunks(batches):
                 *_, (_, keys, context, last) = word_groups(x, words)
                 if words > 1:
                     use = has_bit(known.value[0], context) & has_bit(known.value[1], last)
@@ -131,7 +146,7 @@ def train(texts: DataFrame, text_col: str = "text", depth: int = 2, min_gain: fl
                 yield pa.record_batch({"context": pa.array(context[first].view(np.int64)), "last": pa.array(last[first].view(np.int64)),
                                        "n": pa.array(n, pa.int64())})
 
-        return texts.select(text_col).mapInArrow(count_groups, "context bigint, last bigint, n bigint") \
+        return texts.select("words").mapInArrow(count_groups, "context bigint, last bigint, n bigint") \
             .groupBy("context", "last").agg(F.sum("n").alias("n"))
 
     @F.arrow_udf("bigint")
@@ -146,8 +161,10 @@ def train(texts: DataFrame, text_col: str = "text", depth: int = 2, min_gain: fl
     # Groups with the probability p of their last word after the words before it.
     known = seen.select(F.col("last").alias("key"), "n", ((F.col("n") + 0.1) / mass).alias("p"))
     parts = [known.select("key", "n", F.log10("p").alias("base"), none.alias("listed"), none.alias("rest"))]
-    for words in range(2, depth + 2):
+    contexts = None
+    for words in count(2):
         often = known.filter(F.col("n") >= MIN_CONTEXT)
+        candidates = often if contexts is None else often.join(contexts.select(F.col("context").alias("shorter")), "shorter", "left_semi")
         listed = _stored(counted(words, bit_table(often), bit_table(known.filter(F.col("n") >= MIN_LISTED))) \
             .filter(F.col("n") >= MIN_LISTED) \
             .join(known.select(F.col("key").alias("last"), F.col("p").alias("above")), "last"))
@@ -156,13 +173,15 @@ def train(texts: DataFrame, text_col: str = "text", depth: int = 2, min_gain: fl
         contexts = _stored(listed.groupBy("context").agg(
             F.sum("n").alias("in_list"), F.count("*").alias("kinds"), F.sum("above").alias("above"),
             F.sum(F.col("n") * F.log(F.col("n") / F.col("above"))).alias("surprise")) \
-            .join(often.select(F.col("key").alias("context"), F.col("n").alias("times")), "context") \
+            .join(candidates.select(F.col("key").alias("context"), F.col("n").alias("times")), "context") \
             .filter(gain >= min_gain) \
             .select("context", "times", (F.col("times") + F.col("kinds")).alias("all"),
                     ((F.col("times") - F.col("in_list") + F.col("kinds")) / (F.col("times") + F.col("kinds"))).alias("rest")))
+        if contexts.isEmpty():
+            break
         p = F.col("n") / F.col("all") + F.col("rest") * F.col("above")
         known = _stored(listed.join(contexts, "context", "left").select(
-            key_of("context", "last").alias("key"), "n", F.coalesce(p, "above").alias("p"),
+            key_of("context", "last").alias("key"), F.col("last").alias("shorter"), "n", F.coalesce(p, "above").alias("p"),
             F.log10(p / F.col("rest") / F.col("above")).alias("listed")))
         parts += [known.filter("listed IS NOT NULL").select("key", "n", none.alias("base"), "listed", none.alias("rest")),
                   contexts.select(F.col("context").alias("key"), F.col("times").alias("n"), none.alias("base"),
@@ -171,15 +190,16 @@ def train(texts: DataFrame, text_col: str = "text", depth: int = 2, min_gain: fl
     for part in parts[1:]:
         groups = groups.union(part)
     groups = _stored(groups.groupBy("key").agg(*[F.max(c).alias(c) for c in groups.columns[1:]]))
-    return SuffixTree(groups, depth, total, float(np.log10(0.1 / mass)))
+    return SuffixTree(groups, words - 2, total, float(np.log10(0.1 / mass)))
 
 
-def score(docs: DataFrame, tree: SuffixTree, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """log10 probability of every text under the tree and under word frequencies alone.
+def score(texts: DataFrame, tree: SuffixTree) -> DataFrame:
+    """log10 probability of all ``hashed_texts`` under the tree and under word frequencies alone.
 
     Returns ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (tokens
     seen in training), ``base_score`` and ``score``. Null texts are empty: just
-    an end. Rows repeated in full are returned once.
+    an end. Rows repeated in full are returned once; different texts under one id, or
+    without an id, have a row each.
     """
     depth = tree.depth
     values = tree.groups.select("key", "n", F.col("base").isNotNull().cast("int").alias("known"), F.coalesce("base", F.lit(0.0)).alias("base"),
@@ -192,7 +212,8 @@ def score(docs: DataFrame, tree: SuffixTree, id_col: str = "doc_id", text_col: s
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, *columns, table = lookup.value
-        for ids, size, x in _chunks(batches, 1):
+        for texts, size, x in _chunks(batches):
+            ids = texts.column(0)
             owner = np.repeat(np.arange(len(ids)), size)
             sums, rows, wanted = np.zeros((3, len(ids))), [], []
             for at, group, _, _ in word_groups(x, depth + 1):
@@ -208,15 +229,16 @@ def score(docs: DataFrame, tree: SuffixTree, id_col: str = "doc_id", text_col: s
             rows, wanted = np.concatenate(rows), np.concatenate(wanted)
             ends = np.append(0, np.cumsum(np.bincount(rows, minlength=len(ids))))
             yield pa.record_batch({
-                "doc_id": pa.array(ids, pa.int64()), "n_tokens": pa.array(size, pa.int64()), "n_known": pa.array(sums[0].astype(np.int64)),
+                "doc_id": ids, "version": texts.column(1), "n_tokens": pa.array(size, pa.int64()), "n_known": pa.array(sums[0].astype(np.int64)),
                 "base": pa.array(sums[1]), "score": pa.array(sums[2]),
                 "others": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(wanted[np.argsort(rows, kind="stable")]))})
 
-    parts = _stored(docs.select(F.col(id_col).cast("bigint"), F.col(text_col)).mapInArrow(partial, _PART_SCHEMA))
-    found = parts.select("doc_id", F.explode("others").alias("key")).join(others, "key")
-    both = parts.select("doc_id", "n_tokens", "n_known", "base", "score", F.lit(1).alias("copies")).union(
-        found.select("doc_id", F.lit(0), "known", "base", "score", F.lit(0)))
-    sums = both.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in both.columns[1:]])
+    # Rows of one id are told apart by a hash of their words.
+    parts = _stored(texts.select("doc_id", F.hash("words").alias("version"), "words").mapInArrow(partial, _PART_SCHEMA))
+    found = parts.select("doc_id", "version", F.explode("others").alias("key")).join(others, "key")
+    both = parts.select("doc_id", "version", "n_tokens", "base", "score", "n_known", F.lit(1).alias("copies")).union(
+        found.select("doc_id", "version", F.lit(0), "base", "score", "known", F.lit(0)))
+    sums = both.groupBy("doc_id", "version").agg(*[F.sum(c).alias(c) for c in both.columns[2:]])
     unseen = (F.col("n_tokens") - F.col("n_known")) * F.lit(tree.unseen)
     return sums.select("doc_id", *[(F.col(c) / F.col("copies")).cast("bigint").alias(c) for c in ("n_tokens", "n_known")],
                        ((F.col("base") + unseen) / F.col("copies")).alias("base_score"),

@@ -42,7 +42,8 @@ def test_suffix_tree_is_a_distribution_and_beats_frequencies(spark):
 
     rows = [(i, text(60)) for i in range(150)] + [(200, None), (201, "Unseen words\there"), (202, "")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    tree = suffix_tree.train(docs.filter("doc_id < 100"))
+    texts = suffix_tree.hashed_texts(docs)
+    tree = suffix_tree.train(texts.filter("doc_id < 100"))
     groups = {r.key: r for r in tree.groups.collect()}
 
     def row(words):
@@ -60,14 +61,14 @@ def test_suffix_tree_is_a_distribution_and_beats_frequencies(spark):
         p = [10 ** (row([w]).base + rest + sum(getattr(row([*c, w]), "listed", None) or 0 for c in above)) for w in letters]
         assert sum(p) + 10 ** (tree.unseen + rest) == pytest.approx(1)
     seen = Counter(w for i, t in rows if i < 100 for w in t.split() + [""])
-    got = {r.doc_id: r for r in suffix_tree.score(docs, tree).collect()}
+    got = {r.doc_id: r for r in suffix_tree.score(texts, tree).collect()}
     for i, t in rows:
         tokens = (t or "").lower().split() + [""]
         base = sum(math.log10((seen[w] + 0.1) / (tree.total + 0.1 * (len(seen) + 1))) for w in tokens)
         assert (got[i].n_tokens, got[i].n_known) == (len(tokens), sum(w in seen for w in tokens))
         assert got[i].base_score == pytest.approx(base)
         assert not 100 <= i < 150 or got[i].score > got[i].base_score + 10
-    again = {r.doc_id: r for r in suffix_tree.score(docs.union(docs), tree).collect()}
+    again = {r.doc_id: r for r in suffix_tree.score(texts.union(texts), tree).collect()}
     assert again[5].score == pytest.approx(got[5].score) and again[5].n_tokens == 61
 
 
@@ -77,10 +78,31 @@ def test_suffix_tree_learns_pairs_that_are_a_tiny_share_of_the_corpus(spark):
     rows = [(i, " ".join(rng.choices("abcdefgh", k=20_000)) + " salt lake") for i in range(30)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     asked = spark.createDataFrame([(1, "salt lake"), (2, "lake salt")], "doc_id bigint, text string")
-    got = {r.doc_id: r for r in suffix_tree.score(asked, suffix_tree.train(docs)).collect()}
+    got = {r.doc_id: r for r in suffix_tree.score(suffix_tree.hashed_texts(asked), suffix_tree.train(suffix_tree.hashed_texts(docs))).collect()}
     assert got[1].score > got[1].base_score + 3 and got[1].score > got[2].score + 3
 
 
+def test_suffix_tree_keeps_contexts_as_long_as_they_tell(spark):
+    rng = random.Random(3)
+    follow = {a + b + c: rng.choice("abcd") for a in "abcd" for b in "abcd" for c in "abcd"}
+
+    def text(n):
+        words = rng.choices("abcd", k=3)
+        while len(words) < n:
+            words.append(follow["".join(words[-3:])] if rng.random() < 0.8 else rng.choice("abcd"))
+        return " ".join(words)
+
+    rows = [(i, text(300)) for i in range(100)] + [(1000, text(300)), (1000, " ".join(rng.choices("abcd", k=300))), (None, "a b c")]
+    texts = suffix_tree.hashed_texts(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    tree = suffix_tree.train(texts.filter("doc_id < 100"))
+    assert tree.depth >= 3
+    # After three known words the next is right in 85 of 100 places: 0.27 a word, against 0.6 for a guess among four.
+    held_out, noise = sorted((r.score for r in suffix_tree.score(texts.filter("doc_id = 1000"), tree).collect()), reverse=True)
+    assert held_out > -0.37 * 300 and noise < held_out - 100
+    assert [r.n_tokens for r in suffix_tree.score(texts.filter("doc_id IS NULL"), tree).collect()] == [4]
+    assert suffix_tree.score(texts.limit(0), suffix_tree.train(texts.limit(0))).count() == 0
+
+
 def test_toxicity_finds_unseen_spellings(spark, texts):
     clean = [t for t in texts if t and len(t) < 5000]
     # "zzgrumble" and its variants stand for insults in these made-up texts.
