@@ -2,8 +2,7 @@
 
 The tree's nodes are contexts: the last word, the last two words and so on. A
 context is kept when it was seen often enough to tell, the shorter context above
-it is kept and its next-word distribution diverges from that one's; the tree ends
-where no longer context does. Each text position is scored in its longest kept
+it is kept and its next-word distribution diverges from that one's. Each text position is scored in its longest kept
 context. A node lists the next words seen
 in it more than once; the rest of its mass goes to the distribution of the node
 above (Witten-Bell smoothing), and at the root to smoothed word frequencies, so
@@ -21,7 +20,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -129,8 +127,11 @@ def _stored(table: DataFrame) -> DataFrame:
     return stored(table, "suffix-tree")
 
 
-def train(texts: DataFrame, min_gain: float = 0.02) -> SuffixTree:
-    """The tree of contexts in ``hashed_texts`` that diverge from the one above by ``min_gain`` nats a word."""
+def train(texts: DataFrame, depth: int = 3, min_gain: float = 0.02) -> SuffixTree:
+    """The tree of contexts in ``hashed_texts`` that diverge from the one above by ``min_gain`` nats a word.
+
+    Contexts have up to ``depth`` words; each length costs one more pass over the texts.
+    """
 
     def counted(words: int, contexts: np.ndarray | None = None, lasts: np.ndarray | None = None) -> DataFrame:
         """How often each group of ``words`` was seen, leaving out most whose parts are too rare."""
@@ -162,10 +163,10 @@ def train(texts: DataFrame, min_gain: float = 0.02) -> SuffixTree:
     known = seen.select(F.col("last").alias("key"), "n", ((F.col("n") + 0.1) / mass).alias("p"))
     parts = [known.select("key", "n", F.log10("p").alias("base"), none.alias("listed"), none.alias("rest"))]
     contexts = None
-    for words in count(2):
+    for words in range(2, depth + 2):
         often = known.filter(F.col("n") >= MIN_CONTEXT)
         candidates = often if contexts is None else often.join(contexts.select(F.col("context").alias("shorter")), "shorter", "left_semi")
-        listed = _stored(counted(words, bit_table(often), bit_table(known.filter(F.col("n") >= MIN_LISTED))) \
+        listed = _stored(counted(words, bit_table(often, spare=16), bit_table(known.filter(F.col("n") >= MIN_LISTED), spare=16)) \
             .filter(F.col("n") >= MIN_LISTED) \
             .join(known.select(F.col("key").alias("last"), F.col("p").alias("above")), "last"))
         left, left_above = (F.greatest(1 - c, F.lit(1e-12)) for c in (F.col("in_list") / F.col("times"), F.col("above")))
@@ -177,8 +178,6 @@ def train(texts: DataFrame, min_gain: float = 0.02) -> SuffixTree:
             .filter(gain >= min_gain) \
             .select("context", "times", (F.col("times") + F.col("kinds")).alias("all"),
                     ((F.col("times") - F.col("in_list") + F.col("kinds")) / (F.col("times") + F.col("kinds"))).alias("rest")))
-        if contexts.isEmpty():
-            break
         p = F.col("n") / F.col("all") + F.col("rest") * F.col("above")
         known = _stored(listed.join(contexts, "context", "left").select(
             key_of("context", "last").alias("key"), F.col("last").alias("shorter"), "n", F.coalesce(p, "above").alias("p"),
@@ -190,7 +189,7 @@ def train(texts: DataFrame, min_gain: float = 0.02) -> SuffixTree:
     for part in parts[1:]:
         groups = groups.union(part)
     groups = _stored(groups.groupBy("key").agg(*[F.max(c).alias(c) for c in groups.columns[1:]]))
-    return SuffixTree(groups, words - 2, total, float(np.log10(0.1 / mass)))
+    return SuffixTree(groups, depth, total, float(np.log10(0.1 / mass)))
 
 
 def score(texts: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -207,7 +206,7 @@ def score(texts: DataFrame, tree: SuffixTree) -> DataFrame:
     is_common = F.col("n") * COMMON >= tree.total
     common = values.filter(is_common).toArrow().sort_by("key")  # COMMON rows at most for each length of groups
     others = values.filter(~is_common)
-    table = bit_table(others)
+    table = bit_table(others, spare=32)
     lookup = shared((*(common[c].to_numpy() for c in ("key", "known", "base", "score")), table))
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
