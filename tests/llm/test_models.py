@@ -102,6 +102,23 @@ def test_suffix_tree_keeps_contexts_as_long_as_they_tell(spark):
     assert suffix_tree.score(texts.limit(0), suffix_tree.train(texts.limit(0))).count() == 0
 
 
+def test_suffix_tree_grows_past_three_words_and_ends(spark):
+    rng = random.Random(4)
+    follow = {f"{i:05b}": rng.choice("01") for i in range(32)}
+
+    def text(n):
+        words = rng.choices("01", k=5)
+        while len(words) < n:
+            words.append(follow["".join(words[-5:])] if rng.random() < 0.9 else rng.choice("01"))
+        return " ".join(words)
+
+    # Made-up words: the next one depends on the last five. The second text is the same passage in every row.
+    passage = " ".join(f"w{i}" for i in range(40))
+    for rows, lengths in (([(i, text(400)) for i in range(100)], range(5, 9)), ([(i, passage) for i in range(50)], range(1, 3))):
+        texts = suffix_tree.hashed_texts(spark.createDataFrame(rows, "doc_id bigint, text string"))
+        assert suffix_tree.train(texts).depth in lengths
+
+
 def test_toxicity_finds_unseen_spellings(spark, texts):
     clean = [t for t in texts if t and len(t) < 5000]
     # "zzgrumble" and its variants stand for insults in these made-up texts.
