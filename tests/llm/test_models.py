@@ -102,6 +102,17 @@ def test_suffix_tree_keeps_contexts_as_long_as_they_tell(spark):
     assert suffix_tree.score(texts.limit(0), suffix_tree.train(texts.limit(0))).count() == 0
 
 
+def test_word_hashes_of_many_texts(spark):
+    rng = random.Random(6)
+    # Made-up texts, more than are split at once.
+    texts = [None, "", " \t", "\u00a0Å b\x0bC\x1cd"] + [" " * (i % 3) + " ".join(rng.choices(["Ab", "ß", "c.", "D\n"], k=i % 7)) for i in range(2300)]
+    rows = suffix_tree.hashed_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        words = [*(texts[row.doc_id] or "").encode().lower().split(), b""]
+        assert np.frombuffer(row.words, np.uint64).tolist() == [xxhash.xxh64_intdigest(w) for w in words]
+
+
 def test_suffix_tree_grows_past_three_words_and_ends(spark):
     rng = random.Random(4)
     follow = {f"{i:05b}": rng.choice("01") for i in range(32)}
