@@ -33,22 +33,30 @@ def text_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         .withColumn("key", F.xxhash64("content"))
 
 
+def different_lines(lines: DataFrame) -> DataFrame:
+    """One row per different line: ``key``, its ``first`` place, how many ``copies`` there are, and its ``content``."""
+    return lines.groupBy("key").agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("copies"),
+                                    F.min("content").alias("content"))
+
+
+def _group(shingle: int) -> str:
+    """Hash of the group of ``shingle`` ``words`` from place ``i``."""
+    return f"xxhash64({', '.join(f'words[i + {k}]' for k in range(shingle))})"
+
+
 def _groups(lines: DataFrame, shingle: int) -> DataFrame:
     """Add ``groups``: hashes of the line's groups of ``shingle`` words; a shorter line is one group."""
-    hashed = lines.withColumn("words", F.transform(F.split("content", " "), lambda w: F.xxhash64(w)))
-    members = ", ".join(f"words[i + {k}]" for k in range(shingle))
-    return hashed.withColumn("groups", F.expr(f"""
+    return lines.withColumn("words", F.split("content", " ")).withColumn("groups", F.expr(f"""
         CASE WHEN size(words) < {shingle} THEN array(key)
-        ELSE transform(sequence(0, size(words) - {shingle}), i -> xxhash64({members})) END"""))
+        ELSE transform(sequence(0, size(words) - {shingle}), i -> {_group(shingle)}) END"""))
 
 
 def _rarity(lines: DataFrame, shingle: int) -> list[int]:
     """For each counter the rank of its count among all counts, from the rarest."""
     # Unfolding places rather than finished groups keeps the hashing in generated code.
-    group = f"xxhash64({', '.join(f'xxhash64(words[i + {k}])' for k in range(shingle))})"
     placed = lines.select("key", F.split("content", " ").alias("words")).select("key", "words", F.explode_outer(
         F.expr(f"sequence(0, greatest(size(words) - {shingle}, 0))")).alias("i"))
-    bucket = f"int(pmod(CASE WHEN size(words) < {shingle} THEN key ELSE {group} END, {_BUCKETS}))"
+    bucket = f"int((CASE WHEN size(words) < {shingle} THEN key ELSE {_group(shingle)} END) & {_BUCKETS - 1})"
     counts = placed.select(F.expr(bucket).alias("bucket")).groupBy("bucket").count().collect()
     by_count = {c: rank for rank, c in enumerate(sorted({r["count"] for r in counts}))}
     table = [0] * _BUCKETS
@@ -57,26 +65,24 @@ def _rarity(lines: DataFrame, shingle: int) -> list[int]:
     return table
 
 
-def _ordered(grouped: DataFrame, ranks: str) -> DataFrame:
+def _ordered(grouped: DataFrame, rarity: list[int]) -> DataFrame:
     """Add ``tokens``: the distinct groups as numbers that sort by rarity, then hash."""
+    ranks = json.dumps([rank << 48 for rank in rarity])
     return grouped.withColumn("ranks", F.from_json(F.lit(ranks), "array<bigint>")).withColumn("tokens", F.expr(f"""
         sort_array(array_distinct(transform(groups, g ->
-            shiftleft(coalesce(ranks[int(pmod(g, {_BUCKETS}))], 0L), 48) | (g & {(1 << 48) - 1}L))))""")).drop("ranks")
+            ranks[int(g & {_BUCKETS - 1})] | (g & {(1 << 48) - 1}L))))""")).drop("ranks")
 
 
-def distinct_lines(lines: DataFrame, shingle: int, similarity: float) -> DataFrame:
-    """One row per different line: ``key``, its ``first`` place, ``copies``, the size ``n`` of its set, the
+def line_sets(lines: DataFrame, shingle: int, similarity: float) -> DataFrame:
+    """``different_lines`` with, instead of their content, the size ``n`` of their set, the
     ``prefix``, those of its rarest groups of which it shares one with every match, and ``parity``.
 
     Bit i of ``parity`` tells whether an odd number of the set's groups fall on i by their hash.
     """
-    sized = _ordered(_groups(lines, shingle), json.dumps(_rarity(lines, shingle))).withColumn("n", F.size("tokens"))
+    sized = _ordered(_groups(lines, shingle), _rarity(lines, shingle)).withColumn("n", F.size("tokens"))
     prefix = F.slice("tokens", F.lit(1), (F.col("n") - F.ceil(F.col("n") * similarity - 1e-9) + 1).cast("int"))
     parity = F.expr("aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(1L, int(t & 63)))")
-    about = F.struct("n", prefix.alias("prefix"), parity.alias("parity"))
-    return sized.select("key", F.struct("doc", "line").alias("place"), about.alias("about")).groupBy("key") \
-        .agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.first("about").alias("about")) \
-        .select("key", "first", "copies", "about.*")
+    return sized.select("key", "first", "copies", "n", prefix.alias("prefix"), parity.alias("parity"))
 
 
 def _plausible(a: str, b: str, similarity: float):
@@ -97,8 +103,7 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, shingle: int, similarity: flo
     wanted = pairs.select("earlier").union(pairs.select("later")).distinct().toDF("key")
     if pairs.count() <= _BROADCAST_LINES // 2:
         wanted = F.broadcast(wanted)
-    found = lines.join(wanted, "key", "left_semi").groupBy("key").agg(F.min("content").alias("content"))
-    sets = _groups(found, shingle).select("key", F.array_distinct("groups").alias("groups"))
+    sets = _groups(lines.join(wanted, "key", "left_semi"), shingle).select("key", F.array_distinct("groups").alias("groups"))
     shared = F.size(F.array_intersect("groups_a", "groups_b"))
     either = F.size("groups_a") + F.size("groups_b") - shared
     return stored(pairs.join(sets.toDF("earlier", "groups_a"), "earlier").join(sets.toDF("later", "groups_b"), "later")
@@ -106,7 +111,7 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, shingle: int, similarity: flo
 
 
 def lines_with_earlier_match(known: DataFrame, lines: DataFrame, shingle: int, similarity: float) -> DataFrame:
-    """Keys of the ``distinct_lines`` that match another one with an earlier first place.
+    """Keys of the ``different_lines`` that match another one with an earlier first place; ``known`` are their ``line_sets``.
 
     Groups that occur in one prefix only are left out at once. Every line is then compared with the earliest line that it shares a group
     with, which settles nearly all of a large set of near copies at one pair a
@@ -144,8 +149,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = text_lines(docs, id_col, text_col)
     places = lines.select("key", F.struct("doc", "line").alias("place"))
     with freed_shuffles(docs.sparkSession):
-        known = stored(distinct_lines(lines, shingle, similarity), "distinct-lines")
-        later = lines_with_earlier_match(known, lines, shingle, similarity)
+        # Every later step needs a line only once, and none has to split the texts again.
+        different = stored(different_lines(lines), "different-lines")
+        known = stored(line_sets(different, shingle, similarity), "line-sets")
+        later = lines_with_earlier_match(known, different, shingle, similarity)
     # Of a line's places all but the first go, and the first too if another line came before it.
     judged = known.join(later.withColumn("gone", F.lit(True)), "key", "left").filter("gone OR copies > 1") \
         .select("key", F.when(F.col("gone").isNull(), F.col("first")).alias("stays"))

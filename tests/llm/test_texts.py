@@ -6,6 +6,7 @@ import re
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from maintspend.llm import contamination, licenses, line_dedup, personal_data, simhash
@@ -64,6 +65,18 @@ def test_repeated_lines_equal_brute_force(docs, no_docs, texts):
     assert line_dedup.remove_repeated_lines(no_docs).count() == 0
 
 
+def test_repeated_lines_read_texts_twice(spark, docs, texts):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    line_dedup.repeated_lines(docs.select("doc_id", counted("text").alias("text"))).collect()
+    assert read.value == 2 * len(texts)  # for the different lines, and for the places to return
+
+
 def test_contamination_equals_brute_force(spark, docs, no_docs, texts):
     long = plain(texts[3] + " " + texts[4])
     items = [(1, " ".join(long[2:20])), (2, "Word"), (10, " ".join(plain(texts[9])[:13])), (3, None), (4, "..."),
