@@ -5,13 +5,13 @@ interpolation at position p·(n−1)). Spark's ``percentile`` keeps a value→co
 map per group and merges partial maps after the shuffle, so a hot group costs
 memory in its distinct values, not in its rows. ``approx=True`` swaps in
 ``percentile_approx`` (bounded memory per group, stated rank error);
-``BenchmarkParams(large_groups=True)`` stays exact and spreads the values of a group
+``BenchmarkParams(large_groups=True)`` stays exact and spreads the values of a large group
 over tasks, as the scheduled rebuild of the stored benchmarks does.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -29,14 +29,16 @@ SAVINGS_COLUMNS = [
     "sav_part", "sav_total", "labor_above", "part_above",
 ]
 
+LARGE_GROUP = 100_000  # rows of a group whose values still fit one task with ease
+
 
 @dataclass(frozen=True)
 class BenchmarkParams:
     min_samples: int = 3
     # percentile_approx accuracy: rank error at most n / accuracy.
     approx_accuracy: int = 10_000
-    # Find exact percentiles by distributed counts, so that no group's values meet in one task;
-    # takes more steps, which pays off for large tables.
+    # Find exact percentiles of groups above LARGE_GROUP rows by distributed counts, so that their
+    # values don't meet in one task; takes more steps, which pays off for large tables.
     large_groups: bool = False
 
 
@@ -51,14 +53,19 @@ def _benchmark(
     approx: bool, with_sum: bool = False,
 ) -> DataFrame:
     if params.large_groups and not approx:
+        large = F.broadcast(rows.groupBy(*keys).count().filter(F.col("count") > LARGE_GROUP)).alias("l")
+        in_large = reduce(lambda a, b: a & b, [F.col(f"r.{k}").eqNullSafe(F.col(f"l.{k}")) for k in keys])
+        small = _benchmark(rows.alias("r").join(large, in_large, "left_anti"), keys, value, suffix,
+                           replace(params, large_groups=False), approx, with_sum)
+        rows = rows.alias("r").join(large, in_large, "left_semi")
         points = exact_percentiles(rows, keys, value, {f"median_{suffix}": 0.5, f"p70_{suffix}": 0.7}).drop("n")
         sums = [F.sum(value).alias(f"sum_{suffix}")] if with_sum else []
         totals = rows.groupBy(*keys).agg(F.avg(value).alias(f"mean_{suffix}"), *sums, F.count("*").alias("n")) \
             .filter(F.col("n") >= params.min_samples)
         same = reduce(lambda a, b: a & b, [F.col(f"t.{k}").eqNullSafe(F.col(f"p.{k}")) for k in keys])
-        return totals.alias("t").join(points.alias("p"), same).select(
+        return small.union(totals.alias("t").join(points.alias("p"), same).select(
             *[f"t.{k}" for k in keys], f"median_{suffix}", f"p70_{suffix}", f"mean_{suffix}",
-            *([f"sum_{suffix}"] if with_sum else []), "n")
+            *([f"sum_{suffix}"] if with_sum else []), "n"))
     aggs = [
         _percentiles(value, approx, params.approx_accuracy).alias("_q"),
         F.avg(value).alias(f"mean_{suffix}"),

@@ -37,14 +37,14 @@ def drifted_keys(stored: DataFrame, source: DataFrame) -> DataFrame:
         .filter((F.col("n_stored") != 1) | (F.col("n") != 2) | (F.col("least") != F.col("greatest"))).select(*KEY)
 
 
-def compare_items(stored: DataFrame, source: DataFrame) -> DataFrame:
-    """One row per key that differs; ``source`` has each key once.
+def compare_items(stored: DataFrame, source: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """One row per key that differs; ``source`` has each key once. ``keys`` are the ``drifted_keys`` if they are known.
 
     ``state`` is MISSING (only in the source), EXTRA (only stored) or CHANGED;
     ``changed`` lists the columns that differ in any stored row, ``approved_diff`` is
     the source's approved amount minus the stored one.
     """
-    keys = drifted_keys(stored, source)
+    keys = drifted_keys(stored, source) if keys is None else keys
     a, b = (table.select(*ITEM_COLUMNS).alias("t").join(keys.alias("k"), _same_key("t", "k"), "left_semi") for table in (stored, source))
     a, b = a.withColumn("here", F.lit(True)).alias("a"), b.withColumn("here", F.lit(True)).alias("b")
     differs = F.array_compact(F.array(*[F.when(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), F.lit(c)) for c in _COMPARED]))
@@ -67,10 +67,13 @@ def reconcile(ex: Extracts, store: ItemStore, as_of: dt.datetime, days: int) ->
 
     Returns the differences found; a second run finds none.
     """
-    source = store.stage("source", sync.fetch(ex, as_of, [sync.LoadPart(1, "FULL", days_before(as_of, days).date())]))
-    drift = store.write_table("drift", compare_items(store.items(), source))
+    source = sync.stage_fetched(store, "source", ex, as_of, [sync.LoadPart(1, "FULL", days_before(as_of, days).date())])
+    keys = store.stage("drifted-keys", drifted_keys(store.items(), source))
+    if keys.count() <= sync.BROADCAST_KEYS:  # then neither table has to be shuffled to find their rows
+        keys = F.broadcast(keys)
+    drift = store.write_table("drift", compare_items(store.items(), source, keys))
     month = month_key()
-    drifted = [table.alias("t").join(drift.alias("k"), _same_key("t", "k"), "left_semi").select(month.alias("m")) for table in (store.items(), source)]
+    drifted = [table.alias("t").join(keys.alias("k"), _same_key("t", "k"), "left_semi").select(month.alias("m")) for table in (store.items(), source)]
     touched = {r["m"] for r in drifted[0].union(drifted[1]).distinct().collect()}  # bounded by the kept time span
     if touched:
         store.replace_months(source.filter(month.isin(*touched)), touched)

@@ -36,6 +36,8 @@ from maintspend.plans.store import UNDATED, ItemStore, month_key
 from maintspend.sources.extracts import Extracts, as_of_extracts
 from maintspend.sources.text_extract import read_text_records, typed_records, unreadable_records
 
+BROADCAST_KEYS = 1_000_000  # keys of items that may be sent to every task
+
 
 @dataclass(frozen=True)
 class LoadPart:
@@ -145,15 +147,32 @@ def window_extracts(ex: Extracts, parts: list[LoadPart]) -> Extracts:
     return ex.replace(items=items, services=ex.services.join(items.select("service_sk").distinct(), "service_sk", "left_semi"))
 
 
-def fetch(ex: Extracts, as_of: dt.datetime, parts: list[LoadPart]) -> DataFrame:
-    """Flattened items of the source as of ``as_of`` that fall in any part's window,
-    repeated keys reduced to their last delivery."""
+def _in_windows(ex: Extracts, as_of: dt.datetime, parts: list[LoadPart]) -> DataFrame:
+    """Flattened items of the source as of ``as_of`` that fall in any part's window, with their lineage."""
     source = as_of_extracts(ex, as_of)
     if all(p.mode != "FULL" for p in parts):
         source = window_extracts(source, parts)
-    flat = flatten_items(source, lineage=True)
-    wanted = reduce(lambda a, b: a | b, [window_predicate(p) for p in parts])
-    return dedup_keep_last(flat.filter(wanted)).select(*ITEM_COLUMNS)
+    return flatten_items(source, lineage=True).filter(reduce(lambda a, b: a | b, [window_predicate(p) for p in parts]))
+
+
+def fetch(ex: Extracts, as_of: dt.datetime, parts: list[LoadPart]) -> DataFrame:
+    """Flattened items of the source as of ``as_of`` that fall in any part's window,
+    repeated keys reduced to their last delivery."""
+    return dedup_keep_last(_in_windows(ex, as_of, parts)).select(*ITEM_COLUMNS)
+
+
+def stage_fetched(store: ItemStore, name: str, ex: Extracts, as_of: dt.datetime, parts: list[LoadPart]) -> DataFrame:
+    """What ``fetch`` returns, stored for later steps.
+
+    Few keys repeat, so those are found first and only their rows are shuffled.
+    """
+    rows = store.stage(name, _in_windows(ex, as_of, parts)).withColumn("_key", F.xxhash64("order_id", "item_id"))
+    repeated = store.stage(f"{name}-repeated", rows.groupBy("_key").count().filter("count > 1").select("_key"))
+    if repeated.count() > BROADCAST_KEYS:
+        return store.stage(f"{name}-last", dedup_keep_last(rows.drop("_key")).select(*ITEM_COLUMNS))
+    once = rows.join(F.broadcast(repeated), "_key", "left_anti")
+    last = dedup_keep_last(rows.join(F.broadcast(repeated), "_key", "left_semi").drop("_key"))
+    return once.select(*ITEM_COLUMNS).union(last.select(*ITEM_COLUMNS))
 
 
 def items_delivered_since(ex: Extracts, since: dt.datetime) -> DataFrame:
@@ -259,7 +278,7 @@ def _finish(store: ItemStore, fetched: DataFrame, as_of: dt.datetime, sync_type:
 def sync_full_load(ex: Extracts, store: ItemStore, as_of: dt.datetime, days: int) -> DataFrame:
     """Replace the stored items by the last ``days`` days of the source as of ``as_of``."""
     parts = [LoadPart(1, "FULL", days_before(as_of, days).date())]
-    fetched = store.stage("fetched", fetch(ex, as_of, parts))
+    fetched = stage_fetched(store, "fetched", ex, as_of, parts)
     store.replace_items(fetched)
     return _finish(store, fetched, as_of, "FULL")
 
@@ -295,7 +314,7 @@ def sync_incremental(ex: Extracts, store: ItemStore, as_of: dt.datetime, days: i
     parts = plan_for(store.items(), as_of, days)
     if parts[0].mode == "FULL":
         return sync_full_load(ex, store, as_of, days)
-    fetched = store.stage("fetched", fetch(ex, as_of, parts))
+    fetched = stage_fetched(store, "fetched", ex, as_of, parts)
     merge_into_store(store, fetched, as_of, days)
     return _finish(store, fetched, as_of, "INCREMENTAL")
 

@@ -45,6 +45,17 @@ def test_benchmarks_of_large_groups_are_the_same(spark):
         assert rows_equal([tuple(r) for r in plain.collect()], [tuple(r) for r in large.collect()])
 
 
+def test_only_large_groups_take_distributed_counts(spark, monkeypatch):
+    monkeypatch.setattr(pricing, "LARGE_GROUP", 40)
+    items = items_df(spark, [{"order_id": str(i), "part_desc": "P" if i % 3 else f"P{i % 4}", "part_value": float(i % 7)} for i in range(300)])
+    plain, large = pricing.ref_part(items), pricing.ref_part(items, pricing.BenchmarkParams(large_groups=True))
+    assert plain.count() == 5 and rows_equal([tuple(r) for r in plain.collect()], [tuple(r) for r in large.collect()])
+    monkeypatch.setattr(pricing, "exact_percentiles", lambda rows, keys, *_: rows.groupBy(*keys).agg(
+        F.lit(0.0).alias("median_part"), F.lit(0.0).alias("p70_part"), F.count("*").alias("n")))
+    counted = pricing.ref_part(items, pricing.BenchmarkParams(large_groups=True))
+    assert [r.part_desc for r in counted.filter("median_part = 0").collect()] == ["P"]
+
+
 def test_a_frequent_key_is_split_where_benchmarks_are_not_broadcast(spark):
     items = spark.range(200_000).select(
         F.when(F.col("id") % 50 > 0, "Oil Filter").otherwise(F.concat(F.lit("P"), F.col("id") % 997)).alias("part_desc"), F.lit("V").alias("part_variant"),

@@ -38,6 +38,29 @@ def test_repair_leaves_no_difference(spark, data_root):
     assert store.read_table("savings_per_item").exceptAll(sync.savings_per_item(store.items())).count() == 0
 
 
+def test_only_repeated_keys_are_shuffled_for_their_last_delivery(spark, make_extracts, monkeypatch):
+    day = ts("2025-05-01")
+    ex = make_extracts(
+        customer_allowlist=[{"customer_code": 7, "active": True}], fleet_customers=[{"customer_sk": 1, "customer_code": 7}],
+        maint_services=[{"service_sk": i, "order_code": code, "customer_sk": 1, "updated_at": day} for i, code in enumerate(["A", "A", "B", None])],
+        maint_items=[{"item_sk": i, "service_sk": i % 4, "item_code": str(i // 4), "price_approved": float(i), "transaction_ts": day,
+                      "extracted_at": day} for i in range(12)])
+    parts = [sync.LoadPart(1, "FULL", day.date())]
+    wanted = sorted(map(str, sync.fetch(ex, DEFAULT.as_of, parts).collect()))
+    assert len(wanted) == 9
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        for most in (sync.BROADCAST_KEYS, 0):
+            monkeypatch.setattr(sync, "BROADCAST_KEYS", most)
+            got = sync.stage_fetched(queries.fresh_store(spark), "items", ex, DEFAULT.as_of, parts)
+            assert sorted(map(str, got.collect())) == wanted
+            assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_lenient_timestamps(spark):
     read = {"2025-01-31": ts("2025-01-31"), " 2025-01-31T10:20:30 ": ts("2025-01-31 10:20:30"), "2025-01-31 10:20": ts("2025-01-31 10:20"),
             "2025-01-31 10:20:30.5": ts("2025-01-31 10:20:30.500000")}
