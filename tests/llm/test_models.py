@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -113,6 +114,12 @@ def test_word_hashes_of_many_texts(spark):
         assert np.frombuffer(row.words, np.uint64).tolist() == [xxhash.xxh64_intdigest(w) for w in words]
 
 
+def test_suffix_tree_handles_few_tokens_at_once():
+    batch = pa.record_batch({"words": pa.array([bytes(8 * 1000)] * 2000, pa.binary())})
+    sizes = [len(x) - 1 for _, _, x in suffix_tree._chunks(iter([batch]))]
+    assert sum(sizes) == 2_000_000 and max(sizes) <= 1 << 19
+
+
 def test_suffix_tree_grows_past_three_words_and_ends(spark):
     rng = random.Random(4)
     follow = {f"{i:05b}": rng.choice("01") for i in range(32)}
