@@ -23,7 +23,8 @@ from maintspend.session import checkpoint_dir
 # filter on the array's size, which would compute the array a second time.
 
 _BUCKETS = 1 << 14  # counters for the rarity of word groups, shared by hash
-_BROADCAST_LINES = 2_000_000  # hashes of lines or groups (8 bytes each) that may be sent to every task
+_MARKS = 24  # log2 of the bits that tell tasks which lines or groups are wanted
+_MARKED = 2_000_000  # with more hashes than this the bits would rule out too little
 
 
 def text_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -39,6 +40,19 @@ def different_lines(lines: DataFrame) -> DataFrame:
                                     F.min("content").alias("content"))
 
 
+def _marked(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose hash in ``column`` is among those in the only column of ``wanted``, and a few others.
+
+    Every task gets a bit for each hash, in at most 2^18 numbers of 64 bits, however many hashes there are.
+    """
+    # Rare word groups have the lowest bits of their hashes in common, so others are used.
+    at, bit = f"shiftright({{}}, 26) & {(1 << _MARKS - 6) - 1}", "int(shiftright({}, 20) & 63)"
+    marks = wanted.toDF("_hash").groupBy(F.expr(at.format("_hash")).alias("_at")) \
+        .agg(F.bit_or(F.expr(f"shiftleft(1L, {bit.format('_hash')})")).alias("_marks"))
+    return rows.join(F.broadcast(marks), F.expr(at.format(column)) == F.col("_at")) \
+        .filter(F.getbit("_marks", F.expr(bit.format(column))) == 1).drop("_at", "_marks")
+
+
 def _group(shingle: int) -> str:
     """Hash of the group of ``shingle`` ``words`` from place ``i``."""
     return f"xxhash64({', '.join(f'words[i + {k}]' for k in range(shingle))})"
@@ -101,9 +115,8 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, shingle: int, similarity: flo
     """Keys of the ``later`` lines of those pairs whose whole sets are similar enough."""
     pairs = stored(pairs.distinct(), "line-pairs")
     wanted = pairs.select("earlier").union(pairs.select("later")).distinct().toDF("key")
-    if pairs.count() <= _BROADCAST_LINES // 2:
-        wanted = F.broadcast(wanted)
-    sets = _groups(lines.join(wanted, "key", "left_semi"), shingle).select("key", F.array_distinct("groups").alias("groups"))
+    paired = _marked(lines, "key", wanted) if pairs.count() <= _MARKED // 2 else lines.join(wanted, "key", "left_semi")
+    sets = _groups(paired, shingle).select("key", F.array_distinct("groups").alias("groups"))
     shared = F.size(F.array_intersect("groups_a", "groups_b"))
     either = F.size("groups_a") + F.size("groups_b") - shared
     return stored(pairs.join(sets.toDF("earlier", "groups_a"), "earlier").join(sets.toDF("later", "groups_b"), "later")
@@ -113,16 +126,14 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, shingle: int, similarity: flo
 def lines_with_earlier_match(known: DataFrame, lines: DataFrame, shingle: int, similarity: float) -> DataFrame:
     """Keys of the ``different_lines`` that match another one with an earlier first place; ``known`` are their ``line_sets``.
 
-    Groups that occur in one prefix only are left out at once. Every line is then compared with the earliest line that it shares a group
+    Nearly all groups that occur in one prefix only are left out at once. Every line is then compared with the earliest line that it shares a group
     with, which settles nearly all of a large set of near copies at one pair a
     line. Only lines still open are then joined with all earlier ones.
     """
     entries = known.select("key", "first", "n", "parity", F.posexplode_outer("prefix").alias("at", "token"))
     common = stored(entries.groupBy("token").count().filter("count > 1").select("token"), "common-groups")
-    if common.count() <= _BROADCAST_LINES:
-        common = F.broadcast(common)
-    entries = stored(entries.join(common, "token", "left_semi")
-                     .select("token", F.struct("first", "key", "n", "at", "parity").alias("entry")), "line-entries")
+    shared = _marked(entries, "token", common) if common.count() <= _MARKED else entries.join(common, "token", "left_semi")
+    entries = stored(shared.select("token", F.struct("first", "key", "n", "at", "parity").alias("entry")), "line-entries")
     earliest = entries.groupBy("token").agg(F.min("entry").alias("a"))
 
     def pairs(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -138,13 +138,15 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: st
         text_col: str = "text", per_class: int = 1500) -> ToxicityModel:
     """Train on at most ``per_class`` documents of each label, chosen by a hash of their ids.
 
-    Training runs in one task, so the texts never reach Spark's driver, only the model does.
+    Training runs in one task, so the texts never reach Spark's driver, only the model does, with
+    the vectors reduced to the one number per n-gram that scores depend on.
     """
     chosen = balanced_sample(docs.select(id_col, text_col), labels, id_col, label_col, per_class)
 
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [(label, text) for batch in batches for label, text in zip(batch.column(0).to_pylist(), byte_texts(batch.column(1)))]
         model = train([text for _, text in rows], np.array([label for label, _ in rows], int))
+        model = ToxicityModel(model.gram_scores()[:, None], np.array([[0.0, 1.0]]), model.bias)
         yield pa.record_batch({name: pa.array([getattr(model, name).tobytes()]) for name in ("vectors", "softmax", "bias")})
 
     # Sorting makes the model the same every time.

@@ -148,6 +148,7 @@ def test_toxicity_finds_unseen_spellings(spark, texts):
     scores = [r[0] for r in spark.createDataFrame([(t,) for t in asked], "text string").coalesce(1)
               .select(toxicity.toxicity_column(model, F.col("text"))).collect()]
     assert scores[0] < 0.5 < scores[1] and scores[2:] == [0, 0]
+    assert model.vectors.size == toxicity.BUCKETS  # one number per n-gram reaches Spark's driver
     none = toxicity.fit(table.select("doc_id", "text"), table.select("doc_id", "toxic").limit(0))
     assert table.filter(toxicity.toxicity_column(none, F.col("text")).between(0, 1)).count() == table.count()
 

@@ -77,6 +77,12 @@ def test_repeated_lines_read_texts_twice(spark, docs, texts):
     assert read.value == 2 * len(texts)  # for the different lines, and for the places to return
 
 
+def test_marked_rows_hold_all_wanted_and_few_others(spark):
+    rare = spark.range(200_000).select("id", F.shiftleft(F.xxhash64("id"), 14).alias("token"))  # alike in their lowest bits, as rare groups are
+    got = line_dedup._marked(rare, "token", rare.filter("id % 20 = 0").select("token"))
+    assert got.columns == ["id", "token"] and got.filter("id % 20 = 0").count() == 10_000 and got.count() < 10_500
+
+
 def test_contamination_equals_brute_force(spark, docs, no_docs, texts):
     long = plain(texts[3] + " " + texts[4])
     items = [(1, " ".join(long[2:20])), (2, "Word"), (10, " ".join(plain(texts[9])[:13])), (3, None), (4, "..."),
